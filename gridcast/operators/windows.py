@@ -87,9 +87,31 @@ def row_position(
         F.sum("_cnt").over(Window.partitionBy()).alias("_total"),
     )
     within = Window.partitionBy(day).orderBy(*order)
-    out = df.withColumn("_day", day).join(F.broadcast(offsets), "_day").withColumn(
+    out = df.withColumn("_day", day).join(offsets, "_day").withColumn(
         out_col, F.col("_offset") + F.row_number().over(within) - 1
     )
     if count_col:
         out = out.withColumn(count_col, F.col("_total"))
     return out.drop("_day", "_offset", "_total")
+
+
+def global_position(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    bucket,
+    out_col: str = "position",
+) -> DataFrame:
+    """0-based position of every row in a total order, without a single-task sort.
+
+    ``bucket`` is a column that is monotone in the order (for example the
+    minute of the time column). Rows are counted per bucket, a running sum over
+    that small table gives each bucket's offset, and a row number within the
+    bucket completes the position, so each task sorts one bucket only.
+    """
+    b = F.col(bucket) if isinstance(bucket, str) else bucket
+    d = df.withColumn("_bucket", b)
+    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.select("_bucket", (F.sum("_cnt").over(Window.orderBy("_bucket")) - F.col("_cnt")).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*order_cols)
+    return d.join(offsets, "_bucket").withColumn(out_col, F.col("_offset") + F.row_number().over(within) - 1).drop(
+        "_bucket", "_offset")

@@ -2,21 +2,257 @@
 
 Every job takes ``(spark, root)``: the session and the folder holding the raw
 Parquet tables. Parameters of a job (regions, time ranges, cutoffs) are keyword
-arguments with the workload's defaults.
+arguments with the workload's defaults. Jobs that write tables write under the
+session's shared checkpoint folder (``gridcast.session``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridcast.config import (
+    FORECAST_VARIANT, HORIZONS, LINEAR_TOP_K, MARKET_SIGNALS, MARKET_TEXT_SIGNALS, REGIONS,
+    SERIES_FEATURES, WEATHER_SIGNALS, WEATHER_TEXT_SIGNALS,
+)
+from gridcast.functions.calendar import calendar_columns
+from gridcast.functions.names import name_prefix, name_region, suffixed
+from gridcast.functions.numeric import nan_to_null, parse_decimal
+from gridcast.functions.timeparse import parse_time as parse_time_text
+from gridcast.operators import quality, regional, stats
+from gridcast.operators.interpolate import interpolate_cubic as _interpolate_cubic
+from gridcast.operators.resample import resample_to_grid, signal_avg as _signal_avg
+from gridcast.operators.splits import chrono_split as _chrono_split
+from gridcast.operators.splits import forecast_grid as _forecast_grid
+from gridcast.operators.splits import horizon_pairs as _horizon_pairs
+from gridcast.operators.windows import add_diffs as _add_diffs
+from gridcast.operators.windows import global_position
+from gridcast.operators.windows import time_shift as _time_shift
+from gridcast.plans.backtest import labelled_pairs
 from gridcast.plans.backtest import price_horizon_slice as _price_horizon_slice
-from gridcast.plans.series_features import FEATURE_TABLE_COLUMNS, series_feature_table as _series_feature_table
-from gridcast.sources.tables import read_table
+from gridcast.plans.series_features import FEATURE_TABLE_COLUMNS, complete_rows
+from gridcast.plans.series_features import series_feature_table as _series_feature_table
+from gridcast.session import run_folder
+from gridcast.sources import ingest
+from gridcast.sources.tables import distinct_events, read_table
+
+
+def _market(spark, root):
+    return read_table(spark, root, "market_events")
+
+
+def _weather(spark, root):
+    return read_table(spark, root, "weather_events")
+
+
+def _datasets(spark, root):
+    return read_table(spark, root, "datasets")
+
+
+# ---------------------------------------------------------------- ingest and scans
+
+def _ingest(spark, root, feed, clean_fn, path):
+    clean = clean_fn(read_table(spark, root, feed), _datasets(spark, root))
+    target = path or run_folder(spark, f"ingest_{feed}")
+    ingest.append_new_events(clean, target)
+    return spark.read.schema(clean.schema).parquet(target).select(*clean.columns)
+
+
+def ingest_market_events(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Clean electricity events into a table partitioned by dataset and day; returns the stored rows."""
+    return _ingest(spark, root, "market_events", ingest.clean_market_events, path)
+
+
+def ingest_weather_events(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Clean weather observations into a table partitioned by dataset and day; returns the stored rows."""
+    return _ingest(spark, root, "weather_events", ingest.clean_weather_events, path)
+
+
+def scan_signals(
+    spark: SparkSession,
+    root: str,
+    name: str = "electricity_NSW",
+    start: dt.datetime = dt.datetime(2025, 7, 1),
+    end: dt.datetime = dt.datetime(2025, 8, 1),
+    variant: str | None = None,
+) -> DataFrame:
+    """All signals of one dataset over ``[start, end)``, optionally one periodType variant."""
+    ev = _market(spark, root).where((F.col("ts") >= F.lit(start).cast("timestamp_ntz")) &
+                                    (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+    if variant is not None:
+        ev = ev.where(F.col("periodType") == F.lit(variant))
+    ids = _datasets(spark, root).where(F.col("name") == F.lit(name)).select("dataset_id")
+    ev = distinct_events(ev.join(ids, "dataset_id", "left_semi"))
+    return ev.select("event_id", "ts", "periodType", nan_to_null("price").alias("price"),
+                     nan_to_null("scheduledGeneration").alias("scheduledGeneration"))
+
+
+def list_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Signals each dataset actually holds, with the number of events carrying them."""
+    m = quality.delivered_signals(_market(spark, root), MARKET_SIGNALS, MARKET_TEXT_SIGNALS)
+    w = quality.delivered_signals(_weather(spark, root), WEATHER_SIGNALS, WEATHER_TEXT_SIGNALS)
+    return m.unionByName(w).select("dataset_id", "signal", "n_values")
+
+
+def signal_catalog_check(spark: SparkSession, root: str) -> DataFrame:
+    """Registered-but-empty and delivered-but-unregistered signals per dataset."""
+    return quality.catalog_diff(read_table(spark, root, "dataset_signals"), list_signals(spark, root))
+
+
+def select_variant(spark: SparkSession, root: str, variant: str = FORECAST_VARIANT) -> DataFrame:
+    """Electricity events of one periodType variant, values named with the variant suffix."""
+    ev = distinct_events(_market(spark, root)).where(F.col("periodType") == F.lit(variant))
+    return ev.select("event_id", "dataset_id", "ts",
+                     *[nan_to_null(s).alias(f"{s}_{variant}") for s in MARKET_SIGNALS])
+
+
+def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts of every distinct event timestamp."""
+    ts = _market(spark, root).select("ts").distinct()
+    return ts.select("ts", *[c.alias(n) for n, c in calendar_columns("ts").items()])
+
+
+def parse_series_name(spark: SparkSession, root: str) -> DataFrame:
+    """Prefix and region of each dataset name, and the region's price column name."""
+    d = _datasets(spark, root)
+    region = name_region("name")
+    return d.select("dataset_id", name_prefix("name").alias("prefix"), region.alias("region"),
+                    suffixed("price", region).alias("price_column"))
+
+
+def sort_by_time(spark: SparkSession, root: str, name: str = "electricity_NSW") -> DataFrame:
+    """One dataset's distinct events in time order (ties by event id), with positions."""
+    ids = _datasets(spark, root).where(F.col("name") == F.lit(name)).select("dataset_id")
+    ev = distinct_events(_market(spark, root).select("event_id", "dataset_id", "ts").join(ids, "dataset_id", "left_semi"))
+    minute = F.window("ts", "1 minute").start
+    return global_position(ev, ["ts", "event_id"], minute).select("event_id", "ts", F.col("position").cast("long"))
+
+
+# ---------------------------------------------------------------- data checks
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late events and the longest delay per feed, dataset and event day."""
+    return quality.late_arrivals({"market": _market(spark, root), "weather": _weather(spark, root)}).select(
+        "source", "dataset_id", "day", F.col("n_events").cast("long"), F.col("n_late").cast("long"),
+        "max_delay_seconds")
+
+
+def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows, distinct events and repeats per feed and dataset."""
+    return quality.repeat_counts({"market": _market(spark, root), "weather": _weather(spark, root)})
+
+
+def check_series(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch-cap check and hours with a price but no regional weather, per electricity dataset."""
+    return quality.fetch_check(_market(spark, root), _weather(spark, root), _datasets(spark, root))
+
+
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of empty hours inside each dataset's hourly grid, both feeds."""
+    occ = quality.occupied_buckets(_market(spark, root)).unionByName(
+        quality.occupied_buckets(_weather(spark, root))).distinct()
+    return quality.coverage_gaps(occ)
+
+
+def price_percentile_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile price per electricity dataset."""
+    return stats.percentile_profile(_market(spark, root))
+
+
+# ---------------------------------------------------------------- hourly series
+
+def signal_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each electricity signal over the distinct events at one dataset and timestamp."""
+    return _signal_avg(_market(spark, root), list(MARKET_SIGNALS)).select(
+        "dataset_id", "ts", *MARKET_SIGNALS, F.col("n_events").cast("long"))
+
+
+def resample_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free hourly means of price and generation per electricity dataset."""
+    return resample_to_grid(_market(spark, root), list(MARKET_SIGNALS)).select("dataset_id", "hour", *MARKET_SIGNALS)
+
+
+def hourly_signal_means(spark: SparkSession, root: str, variant: str = FORECAST_VARIANT) -> DataFrame:
+    """Long table of hourly means of every numeric signal, for all rows and the forecast variant."""
+    m = distinct_events(_market(spark, root))
+    m = m.withColumn("variant", F.explode(F.when(F.col("periodType") == F.lit(variant),
+                                                 F.array(F.lit("all"), F.lit(variant))).otherwise(F.array(F.lit("all")))))
+    mg = resample_to_grid(m, list(MARKET_SIGNALS), keys=("dataset_id", "variant"), dedupe=False)
+    wg = resample_to_grid(_weather(spark, root).withColumn("variant", F.lit("all")), list(WEATHER_SIGNALS),
+                          keys=("dataset_id", "variant"))
+    ml = mg.unpivot(["dataset_id", "variant", "hour"], list(MARKET_SIGNALS), "signal", "value")
+    wl = wg.unpivot(["dataset_id", "variant", "hour"], list(WEATHER_SIGNALS), "signal", "value")
+    return ml.unionByName(wl).select("dataset_id", "variant", "signal", "hour", "value")
+
+
+def _hourly_price(spark, root):
+    return resample_to_grid(_market(spark, root), ["price"], with_position=True)
+
+
+def add_diffs(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly price with its change from the previous hour and to the next hour."""
+    g = _add_diffs(_hourly_price(spark, root), {"price": "d_price"}, period=1)
+    g = _add_diffs(g, {"price": "d_price_next"}, period=-1)
+    return g.select("dataset_id", "hour", "price", "d_price", "d_price_next")
+
+
+def time_shift(spark: SparkSession, root: str, n: int = 1, fill: float | None = None) -> DataFrame:
+    """Hourly price moved ``n`` rows earlier; only the vacated last rows take ``fill``."""
+    g = _time_shift(_hourly_price(spark, root), ["price"], n, fill, suffix="_shifted")
+    return g.select("dataset_id", "hour", "price", "price_shifted")
+
 
+def interpolate_cubic(spark: SparkSession, root: str, trailing: str = "cubic") -> DataFrame:
+    """Hourly generation with inner and trailing gaps filled by a local cubic."""
+    g = resample_to_grid(_market(spark, root), {"value": F.col("scheduledGeneration")}, with_position=True)
+    return _interpolate_cubic(g, "value", trailing=trailing).select("dataset_id", "hour", "value", "filled")
+
+
+def weather_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per weather dataset, the hourly six measures and their hour-to-hour diffs."""
+    g = resample_to_grid(_weather(spark, root), list(WEATHER_SIGNALS), out_col="ts")
+    g = _add_diffs(g, list(WEATHER_SIGNALS), time_col="ts")
+    cols = [c for s in WEATHER_SIGNALS for c in (s, f"d_{s}")]
+    return g.select("dataset_id", "ts", *cols)
+
+
+def compare_series(
+    spark: SparkSession,
+    root: str,
+    first: tuple[str, str, str, bool] = ("market_events", "electricity_NSW", "price", False),
+    second: tuple[str, str, str, bool] = ("weather_events", "weather_NSW", "temperature", True),
+    start: dt.datetime = dt.datetime(2025, 7, 1),
+    end: dt.datetime = dt.datetime(2025, 7, 15),
+) -> DataFrame:
+    """Two hourly series side by side over an inclusive range, each optionally differenced.
+
+    Each series is ``(table, dataset name, signal, difference?)``. Differencing
+    happens after the range filter. Equal ``start`` and ``end`` is an error
+    case and returns no rows.
+    """
+    d = _datasets(spark, root)
+    frames = []
+    for i, (table, name, signal, diff) in enumerate((first, second), start=1):
+        ids = d.where(F.col("name") == F.lit(name)).select("dataset_id")
+        ev = read_table(spark, root, table).join(ids, "dataset_id", "left_semi").withColumn("_s", F.lit(1))
+        g = resample_to_grid(ev, {"v": F.col(signal)}, keys=("_s",), out_col="ts", with_position=True)
+        g = g.where(F.col("ts").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+        if diff:
+            g = _add_diffs(g, {"v": "dv"}, keys=("_s",), time_col="ts").withColumn("v", F.col("dv"))
+        frames.append(g.select("ts", F.col("v").alias(f"value_{i}")))
+    out = frames[0].join(frames[1], "ts", "full_outer")
+    if start == end:
+        out = out.where(F.lit(False))
+    return out.select("ts", "value_1", "value_2")
+
+
+# ---------------------------------------------------------------- per-series features
 
 def market_features(spark: SparkSession, root: str) -> DataFrame:
     """The per-series hourly feature table, with grid positions."""
-    return _series_feature_table(read_table(spark, root, "market_events"))
+    return _series_feature_table(_market(spark, root))
 
 
 def series_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +260,158 @@ def series_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return market_features(spark, root).select(*FEATURE_TABLE_COLUMNS)
 
 
+def row_position(spark: SparkSession, root: str) -> DataFrame:
+    """Position of every hourly row in its series and the series length."""
+    return market_features(spark, root).select("dataset_id", "ts", F.col("position").cast("long"),
+                                               F.col("n_rows").cast("long"))
+
+
+def chrono_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train, validation, test and inference parts of each hourly series."""
+    f = market_features(spark, root).select("dataset_id", "ts", "position", "n_rows")
+    return _chrono_split(f).select("dataset_id", "ts", F.col("position").cast("long"), "split")
+
+
+def horizon_pairs(spark: SparkSession, root: str, horizons: int = HORIZONS) -> DataFrame:
+    """Origin hours paired with label hours 1-24 rows later, inside each part."""
+    f = market_features(spark, root).select("dataset_id", "ts", "position", "n_rows")
+    p = _horizon_pairs(f, time_col="ts", horizons=horizons)
+    return p.select("dataset_id", "split", F.col("horizon").cast("int"), F.col("ts").alias("origin_ts"), "label_ts")
+
+
+def forecast_grid(spark: SparkSession, root: str, horizons: int = HORIZONS) -> DataFrame:
+    """The 24 hourly forecast times after each series' inference row."""
+    last = market_features(spark, root).where(F.col("position") == F.col("n_rows") - 1).select(
+        "dataset_id", F.col("ts").alias("origin_ts"))
+    return _forecast_grid(last, horizons=horizons).select("dataset_id", F.col("horizon").cast("int"), "origin_ts", "ts")
+
+
+def latest_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' latest hour with all nine features present, and those features."""
+    c = complete_rows(market_features(spark, root))
+    latest = c.groupBy("dataset_id").agg(F.max_by(F.struct("ts", *SERIES_FEATURES), F.col("ts")).alias("r"))
+    return latest.select("dataset_id", "r.*")
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """The nine ordered features of each complete hourly row as one double array."""
+    c = complete_rows(market_features(spark, root))
+    return c.select("dataset_id", "ts", F.array(*[F.col(f).cast("double") for f in SERIES_FEATURES]).alias("features"))
+
+
+def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the hourly rows that have the target and all nine features."""
+    return complete_rows(market_features(spark, root), ("price", *SERIES_FEATURES)).select("dataset_id", "ts")
+
+
+def select_features(
+    spark: SparkSession,
+    root: str,
+    name: str = "electricity_SA",
+    columns=("d_price", "scheduledGeneration", "d_scheduledGeneration"),
+) -> DataFrame:
+    """A named list of one region's feature columns plus the calendar columns."""
+    ids = _datasets(spark, root).where(F.col("name") == F.lit(name)).select("dataset_id")
+    ev = _market(spark, root).join(ids, "dataset_id", "left_semi")
+    return _series_feature_table(ev).select("ts", *columns, "hour", "dayofweek")
+
+
+def horizon_corr(spark: SparkSession, root: str, horizons: int = HORIZONS) -> DataFrame:
+    """Correlation of each feature with the price h hours later, on fitting rows, per series and horizon."""
+    pairs = labelled_pairs(market_features(spark, root), list(SERIES_FEATURES), "price", horizons)
+    fit = pairs.where(F.col("pair") == "fit").withColumns({f: F.col(f).cast("double") for f in SERIES_FEATURES})
+    return stats.grouped_corr(fit, ["dataset_id", "horizon"], list(SERIES_FEATURES), "label").select(
+        "dataset_id", F.col("horizon").cast("int"), "feature", "n", "corr")
+
+
+def top_features(spark: SparkSession, root: str, k: int = LINEAR_TOP_K, absolute: bool = False) -> DataFrame:
+    """The top-k features per series and horizon by signed correlation with the future price."""
+    return stats.top_features(horizon_corr(spark, root), k, absolute=absolute).select(
+        "dataset_id", "horizon", "feature", "corr", F.col("rank").cast("int"))
+
+
 def price_horizon_slice(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and horizon 1-24: a price-on-price line and its test error."""
     return _price_horizon_slice(market_features(spark, root))
+
+
+# ---------------------------------------------------------------- regional tables
+
+def join_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The four hot regions' hourly price and generation on the NSW hours."""
+    return regional.hot_region_electricity(_market(spark, root), _datasets(spark, root))
+
+
+def split_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The four regional price targets, in region order, on the NSW hours."""
+    return regional.hot_region_electricity(_market(spark, root), _datasets(spark, root), signals=("price",))
+
+
+def join_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Regional weather left-joined onto the hourly electricity table."""
+    return regional.electricity_with_weather(_market(spark, root), _weather(spark, root), _datasets(spark, root))
+
+
+def label_by_region(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
+    """The hot regions' hourly weather means pivoted into region-suffixed columns."""
+    long = regional.regional_series(_weather(spark, root), _datasets(spark, root), "weather", list(WEATHER_SIGNALS), regions)
+    cols = [("weather", r, s) for r in regions for s in WEATHER_SIGNALS]
+    return regional.pivot_regions(long, cols)
+
+
+def align_on_time(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
+    """Hours where both the regional features and the price targets are complete."""
+    feats = join_sources(spark, root)
+    targets = split_targets(spark, root)
+    fcols = [f"{s}_{r}" for r in regions for s in ("price", "temperature", "windSpeed")]
+    tcols = [f"price_{r}" for r in regions]
+    return regional.align_on_time(feats, targets, fcols, tcols)
+
+
+def corr_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of the joined regional hourly columns."""
+    wide = join_regions(spark, root)
+    return stats.corr_matrix(wide, [c for c in wide.columns if c != "ts"])
+
+
+def holiday_flags(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
+    """Whether each hour of the hot regions' electricity series falls on a regional holiday."""
+    long = regional.regional_series(_market(spark, root), _datasets(spark, root), "electricity", ["price"], regions)
+    return regional.holiday_flags(long.select("region", "ts"), read_table(spark, root, "holidays"), regions)
+
+
+def holiday_code_check(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
+    """Holiday rows whose region code applies nowhere."""
+    return regional.invalid_holiday_rows(read_table(spark, root, "holidays"), regions).select(
+        "region", "holiday_date", "name")
+
+
+def signal_records(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
+    """Each hour of the targets table as a record: its time and a signal-to-value map."""
+    t = split_targets(spark, root)
+    m = F.create_map(*[x for r in regions for x in (F.lit(f"price_{r}"), F.col(f"price_{r}").cast("double"))])
+    return t.select(F.col("ts").alias("t"), m.alias("values"))
+
+
+# ---------------------------------------------------------------- CSV exports
+
+def _csv_data_lines(spark, root):
+    lines = read_table(spark, root, "signal_csv_lines").where(F.col("line_no") > 1)
+    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
+    return lines.where(F.col("line") != "")
+
+
+def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Every measure field of the CSV export lines, read as a finite number or NULL."""
+    lines = _csv_data_lines(spark, root)
+    fields = lines.select("file_name", "line_no", F.posexplode(F.split("line", ",", -1)).alias("pos", "raw"))
+    fields = fields.where(F.col("pos") >= 1)
+    return fields.select("file_name", "line_no", F.col("pos").cast("int").alias("field_no"), "raw",
+                         parse_decimal(F.trim("raw")).alias("value"))
+
+
+def parse_time(spark: SparkSession, root: str) -> DataFrame:
+    """The time text of every CSV export line, parsed day first."""
+    lines = _csv_data_lines(spark, root)
+    raw = F.substring_index("line", ",", 1)
+    return lines.select("file_name", "line_no", raw.alias("raw"), parse_time_text(raw).alias("ts"))

@@ -58,13 +58,16 @@ def top_features(
     keys: Sequence[str] = ("dataset_id", "horizon"),
     absolute: bool = False,
     exclude: Sequence[str] = (),
+    digits: int = 10,
 ) -> DataFrame:
     """Keep the ``k`` features with the highest correlation per group, ranked 1..k.
 
-    Ranking is by signed correlation unless ``absolute``; NULL correlations rank
-    last and ties break by feature name, so the choice is deterministic.
+    Ranking is by signed correlation unless ``absolute``, rounded to
+    ``digits`` places so that floating-point noise cannot reorder equal
+    correlations; NULL correlations rank last and ties break by feature name,
+    so the choice is deterministic.
     """
-    score = F.abs("corr") if absolute else F.col("corr")
+    score = F.bround(F.abs("corr") if absolute else F.col("corr"), digits)
     w = Window.partitionBy(*keys).orderBy(score.desc_nulls_last(), F.col("feature"))
     c = corr.where(~F.col("feature").isin(list(exclude))) if exclude else corr
     return c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

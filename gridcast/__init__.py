@@ -7,4 +7,12 @@ Every operator is a function from DataFrames to a DataFrame, so Catalyst plans t
 whole job and the rows stay on the executors.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (model fits, stream batches) are pickled
+# with their code, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["config"]

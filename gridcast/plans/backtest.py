@@ -88,3 +88,89 @@ def price_horizon_slice(features: DataFrame, horizons: int = HORIZONS) -> DataFr
         "slope",
         F.when(F.col("n_train") >= 2, F.col("test_mse")).alias("test_mse"),
     )
+
+
+def usable_pairs(features: DataFrame, feature_cols, horizons: int = HORIZONS) -> DataFrame:
+    """Fitting and test pairs whose features at the origin and label are all present."""
+    pairs = labelled_pairs(features, list(feature_cols), "price", horizons).where(F.col("pair").isNotNull())
+    cond = F.col("label").isNotNull()
+    for c in feature_cols:
+        cond = cond & F.col(c).isNotNull()
+    return pairs.where(cond)
+
+
+def selected_features(features: DataFrame, feature_cols, k: int, horizons: int = HORIZONS) -> DataFrame | None:
+    """Per series and horizon, the top-k features by signed correlation on fitting pairs.
+
+    None when ``k`` covers every feature, since the ranking then selects all.
+    """
+    if k >= len(feature_cols):
+        return None
+    from gridcast.operators.stats import grouped_corr, top_features
+
+    fit = labelled_pairs(features, list(feature_cols), "price", horizons).where(F.col("pair") == "fit")
+    fit = fit.withColumns({c: F.col(c).cast("double") for c in feature_cols})
+    corr = grouped_corr(fit, ["dataset_id", "horizon"], list(feature_cols), "label")
+    top = top_features(corr, k)
+    return top.groupBy("dataset_id", "horizon").agg(F.collect_list("feature").alias("features"))
+
+
+def linear_models(features: DataFrame, feature_cols, k: int, horizons: int = HORIZONS) -> DataFrame:
+    """One least-squares model per series and horizon from the usable fitting pairs."""
+    from gridcast.models.linear import fit_linear
+
+    pairs = usable_pairs(features, feature_cols, horizons)
+    fit = pairs.where(F.col("pair") == "fit")
+    return fit_linear(fit, ["dataset_id", "horizon"], list(feature_cols), "label",
+                      selected_features(features, feature_cols, k, horizons))
+
+
+def scored_test_pairs(features: DataFrame, models: DataFrame, feature_cols, horizons: int = HORIZONS) -> DataFrame:
+    """Usable test pairs with the prediction of their series' model (NULL model gives NULL)."""
+    from gridcast.models.linear import linear_prediction
+
+    test = usable_pairs(features, feature_cols, horizons).where(F.col("pair") == "test")
+    test = test.join(models.select("dataset_id", "horizon", "intercept", "coef"), ["dataset_id", "horizon"], "left")
+    return test.withColumn("prediction", linear_prediction(list(feature_cols)))
+
+
+def backtest_summary(features: DataFrame, models: DataFrame, scored: DataFrame, horizons: int = HORIZONS) -> DataFrame:
+    """n_train, n_test and test MSE per series and horizon (NULL without a model or test pairs)."""
+    test = scored.groupBy("dataset_id", "horizon").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("_mse"),
+    )
+    out = series_horizons(features, horizons).join(models.select("dataset_id", "horizon", "n_train", "intercept"),
+                                                   ["dataset_id", "horizon"], "left")
+    out = out.join(test, ["dataset_id", "horizon"], "left")
+    return out.select(
+        "dataset_id", F.col("horizon").cast("int").alias("horizon"),
+        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
+        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
+        F.when(F.col("intercept").isNotNull(), F.col("_mse")).alias("test_mse"),
+    )
+
+
+def latest_complete(features: DataFrame, feature_cols) -> DataFrame:
+    """Each series' latest row with every feature present (its forecast origin)."""
+    cond = F.lit(True)
+    for c in feature_cols:
+        cond = cond & F.col(c).isNotNull()
+    latest = features.where(cond).groupBy("dataset_id").agg(
+        F.max_by(F.struct("ts", *feature_cols), F.col("ts")).alias("r"))
+    return latest.select("dataset_id", "r.*")
+
+
+def linear_forecast(features: DataFrame, models: DataFrame, feature_cols, horizons: int = HORIZONS,
+                    step_minutes: int = 60) -> DataFrame:
+    """Predictions for horizons 1..H from each series' latest complete row and its per-horizon models."""
+    from gridcast.models.linear import linear_prediction
+
+    origin = latest_complete(features, feature_cols)
+    m = models.where(F.col("intercept").isNotNull())
+    f = origin.join(m, "dataset_id")
+    return f.select(
+        "dataset_id", F.col("horizon").cast("int").alias("horizon"),
+        F.timestamp_add("MINUTE", F.col("horizon") * step_minutes, F.col("ts")).alias("ts"),
+        linear_prediction(list(feature_cols)).alias("prediction"),
+    )

@@ -415,3 +415,76 @@ def parse_time(spark: SparkSession, root: str) -> DataFrame:
     lines = _csv_data_lines(spark, root)
     raw = F.substring_index("line", ",", 1)
     return lines.select("file_name", "line_no", raw.alias("raw"), parse_time_text(raw).alias("ts"))
+
+
+# ---------------------------------------------------------------- linear models
+
+def _linear(spark, root, k=LINEAR_TOP_K):
+    from gridcast.plans.backtest import linear_models
+
+    feats = market_features(spark, root)
+    return feats, linear_models(feats, SERIES_FEATURES, k)
+
+
+def backtest_linear(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
+    """Least-squares price model per series and horizon on the top-k features; test error."""
+    from gridcast.plans.backtest import backtest_summary, scored_test_pairs
+
+    feats, models = _linear(spark, root, k)
+    return backtest_summary(feats, models, scored_test_pairs(feats, models, SERIES_FEATURES))
+
+
+def forecast_linear(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
+    """Next 24 hourly prices per series from its latest complete feature row."""
+    from gridcast.plans.backtest import linear_forecast
+
+    feats, models = _linear(spark, root, k)
+    return linear_forecast(feats, models, SERIES_FEATURES)
+
+
+def predict_batch(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
+    """Every usable test origin scored by its per-horizon linear model, beside the actual price."""
+    from gridcast.plans.backtest import scored_test_pairs
+
+    feats, models = _linear(spark, root, k)
+    s = scored_test_pairs(feats, models, SERIES_FEATURES).where(F.col("intercept").isNotNull())
+    return s.select("dataset_id", F.col("horizon").cast("int"), F.col("ts").alias("origin_ts"),
+                    F.timestamp_add("HOUR", F.col("horizon"), F.col("ts")).alias("ts"), "prediction",
+                    F.col("label").alias("actual"))
+
+
+def model_store(spark: SparkSession, root: str, path: str | None = None, model: str = "linear_1") -> DataFrame:
+    """Save the one-feature price lines per series and horizon to a model table and reload them."""
+    from gridcast.sources.model_store import load_models, save_models
+
+    lines = price_horizon_slice(spark, root).select(
+        F.lit(model).alias("model"), "dataset_id", "horizon", "n_train", "intercept", "slope")
+    target = path or run_folder(spark, "model_store")
+    save_models(lines, target)
+    return load_models(spark, target).select("model", "dataset_id", F.col("horizon").cast("int"),
+                                             F.col("n_train").cast("long"), "intercept", "slope")
+
+
+# ---------------------------------------------------------------- publishing
+
+def _uploads(spark, root):
+    return (read_table(spark, root, "upload_batches"), read_table(spark, root, "upload_records"),
+            _datasets(spark, root), read_table(spark, root, "dataset_signals"))
+
+
+def publish_signals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append valid upload batches to the signal store; returns the appended entries."""
+    from gridcast.sources.signal_store import publish_batches
+
+    target = store or run_folder(spark, "signal_store")
+    out = publish_batches(*_uploads(spark, root), target)
+    return spark.read.parquet(f"{target}/records").select(
+        "batch_id", "target_dataset_id", "record_no", "t", "signal", "value") if out is not None else out
+
+
+def publish_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Upload batches that publishing rejects, with the reason and the unregistered names."""
+    from gridcast.sources.signal_store import batch_verdicts, record_entries, rejections
+
+    batches, records, datasets, signals = _uploads(spark, root)
+    return rejections(batch_verdicts(batches, record_entries(records), datasets, signals))

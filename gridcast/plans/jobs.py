@@ -488,3 +488,72 @@ def publish_rejections(spark: SparkSession, root: str) -> DataFrame:
 
     batches, records, datasets, signals = _uploads(spark, root)
     return rejections(batch_verdicts(batches, record_entries(records), datasets, signals))
+
+
+# ---------------------------------------------------------------- snapshots, incremental and streaming
+
+def write_snapshot(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Save the hourly regional price targets as a CSV snapshot and read it back."""
+    from gridcast.sources.snapshots import read_snapshot
+    from gridcast.sources.snapshots import write_snapshot as _write
+
+    targets = split_targets(spark, root)
+    target = path or run_folder(spark, "snapshot")
+    _write(targets, target)
+    return read_snapshot(spark, target, targets.schema)
+
+
+def stitch_snapshots(
+    spark: SparkSession,
+    root: str,
+    first: tuple = (("NSW", "QLD"), dt.datetime(2025, 6, 1), dt.datetime(2025, 9, 1)),
+    second: tuple = (("QLD", "SA"), dt.datetime(2025, 8, 25), dt.datetime(2025, 12, 1)),
+) -> DataFrame:
+    """Two saved snapshots with different regional price columns, appended by column name."""
+    from gridcast.sources.snapshots import read_snapshot, stitch_snapshots as _stitch
+    from gridcast.sources.snapshots import write_snapshot as _write
+
+    regions = sorted({*first[0], *second[0]}, key=list(REGIONS).index)
+    long = regional.regional_series(_market(spark, root), _datasets(spark, root), "electricity", ["price"], regions)
+    wide = regional.pivot_regions(long, [("electricity", r, "price") for r in regions])
+    folder = run_folder(spark, "snapshots")
+    snaps = {}
+    for label, (cols, lo, hi) in zip(("A", "B"), (first, second)):
+        names = [f"price_{r}" for r in cols]
+        any_value = F.lit(False)
+        for n in names:
+            any_value = any_value | F.col(n).isNotNull()
+        snap = wide.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")) &
+                          any_value).select("ts", *names)
+        _write(snap, f"{folder}/{label}")
+        snaps[label] = read_snapshot(spark, f"{folder}/{label}", snap.schema)
+    return _stitch(snaps).select("snapshot", "ts", *[f"price_{r}" for r in regions])
+
+
+def hourly_means_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2025, 9, 1),
+                        folder: str | None = None) -> DataFrame:
+    """Hourly price table built from events ingested before ``cutoff``, then merged with later arrivals."""
+    from gridcast.streaming.incremental import upsert_hourly_means
+
+    return upsert_hourly_means(spark, _market(spark, root), cutoff, folder or run_folder(spark, "hourly_upsert")).select(
+        "dataset_id", "hour", "price", "n_events")
+
+
+def stream_hourly_means(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Hourly mean prices kept up to date from the electricity event stream."""
+    from gridcast.sources.tables import table_path
+    from gridcast.streaming.events_stream import event_stream, stream_hourly_means as _stream
+
+    out = folder or run_folder(spark, "hourly_stream")
+    return _stream(spark, event_stream(spark, table_path(root, "market_events")), out).select(
+        "dataset_id", "hour", "price", "n_events")
+
+
+def stream_ingest_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Electricity events ingested from a stream into the partitioned signal table, each once."""
+    from gridcast.sources.tables import table_path
+    from gridcast.streaming.events_stream import event_stream, stream_ingest_events as _stream
+
+    out = folder or run_folder(spark, "ingest_stream")
+    return _stream(spark, event_stream(spark, table_path(root, "market_events")), _datasets(spark, root),
+                   f"{out}/events", f"{out}/_checkpoint")

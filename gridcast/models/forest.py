@@ -1,0 +1,184 @@
+"""Random-forest regression fitted per group (for example series x horizon) in one Spark job.
+
+MLlib fits one model per job, which does not scale to thousands of small
+per-series models; here every group's rows meet in one ``applyInPandas``
+call, groups run in parallel across the cluster, and a group is bounded by
+the length of its hourly grid, not by the event volume.
+
+Learner: bagging with Poisson(1) bootstrap weights (as MLlib does), every
+feature a candidate at every split, variance-reduction splits on up to 32
+quantile bins per feature, trees grown level-wise to ``max_depth``. All trees
+of a chunk and all nodes of a level are processed together with ``bincount``,
+so the Python overhead is per level, not per node. Seeds derive from the forest
+seed and the group key, so refits repeat exactly.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+N_BINS = 32
+MAX_DEPTH = 8
+# Trees grown together: as many as keep (trees x rows) near this many cells.
+CHUNK_CELLS = 200_000
+
+
+def bin_edges(x: np.ndarray, n_bins: int = N_BINS) -> list[np.ndarray]:
+    """Per feature, up to ``n_bins - 1`` distinct quantile cut points of the fitting values."""
+    qs = np.linspace(0, 1, n_bins + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, j], qs)) for j in range(x.shape[1])]
+
+
+def to_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin index of each value: the number of cut points below it (so bin <= b means x <= edge b)."""
+    return np.stack([np.searchsorted(e, x[:, j], side="left") for j, e in enumerate(edges)], axis=1).astype(np.int64)
+
+
+def grow_trees(xb: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Generator,
+               max_depth: int = MAX_DEPTH, n_bins: int = N_BINS, min_leaf: float = 1.0):
+    """Grow ``n_trees`` regression trees; returns heap-indexed (feature, bin threshold, value) arrays."""
+    n, nf = xb.shape
+    size = 2 ** (max_depth + 1) - 1
+    feat = np.full((n_trees, size), -1, dtype=np.int64)
+    thr = np.zeros((n_trees, size), dtype=np.int64)
+    val = np.zeros((n_trees, size))
+    w = rng.poisson(1.0, (n_trees, n)).astype(float)
+    node = np.zeros((n_trees, n), dtype=np.int64)
+    fidx = np.arange(nf)
+    for depth in range(max_depth + 1):
+        base, width = 2 ** depth - 1, 2 ** depth
+        t_idx, r_idx = np.nonzero((node >= 0) & (w > 0))
+        if t_idx.size == 0:
+            break
+        # Dense ids of the nodes that exist at this level, so histograms grow
+        # with the rows present, not with the full width of the level.
+        nodes, inv = np.unique(t_idx * width + (node[t_idx, r_idx] - base), return_inverse=True)
+        k = nodes.size
+        ww, yy = w[t_idx, r_idx], y[r_idx]
+        cnt = np.bincount(inv, weights=ww, minlength=k)
+        tot = np.bincount(inv, weights=ww * yy, minlength=k)
+        nt, nh = nodes // width, base + nodes % width
+        val[nt, nh] = np.where(cnt > 0, tot / np.maximum(cnt, 1e-300), 0.0)
+        if depth == max_depth:
+            break
+        # Only nodes that can still split (two leaves' worth of weight) get histograms.
+        can = cnt >= 2 * min_leaf
+        feat[nt, nh] = -1
+        if can.any():
+            sel = np.flatnonzero(can)
+            dense = np.full(k, -1, dtype=np.int64)
+            dense[sel] = np.arange(sel.size)
+            keep = dense[inv] >= 0
+            kk, ri, wk = dense[inv[keep]], r_idx[keep], ww[keep]
+            ks = sel.size
+            hkey = ((kk[:, None] * nf + fidx[None, :]) * n_bins + xb[ri]).ravel()
+            cells = ks * nf * n_bins
+            hc = np.bincount(hkey, weights=np.repeat(wk, nf), minlength=cells).reshape(ks, nf, n_bins)
+            hs = np.bincount(hkey, weights=np.repeat(wk * yy[keep], nf), minlength=cells).reshape(ks, nf, n_bins)
+            cl = np.cumsum(hc, axis=2)[:, :, :-1]
+            sl = np.cumsum(hs, axis=2)[:, :, :-1]
+            cr = cnt[sel, None, None] - cl
+            sr = tot[sel, None, None] - sl
+            ok = (cl >= min_leaf) & (cr >= min_leaf)
+            score = np.full(cl.shape, -np.inf)
+            np.divide(sl * sl, cl, out=score, where=ok)
+            score += np.where(ok, sr * sr / np.where(ok, cr, 1.0), 0.0)
+            flat = score.reshape(ks, -1)
+            best = flat.argmax(axis=1)
+            parent = tot[sel] ** 2 / cnt[sel]
+            gain = flat[np.arange(ks), best] - parent
+            split = gain > 1e-12 * (np.abs(parent) + 1.0)
+            feat[nt[sel], nh[sel]] = np.where(split, best // (n_bins - 1), -1)
+            thr[nt[sel], nh[sel]] = best % (n_bins - 1)
+        tt, rr = np.nonzero(node >= 0)
+        h = node[tt, rr]
+        f = feat[tt, h]
+        left = xb[rr, np.maximum(f, 0)] <= thr[tt, h]
+        node[tt, rr] = np.where(f >= 0, np.where(left, 2 * h + 1, 2 * h + 2), -1)
+    return feat, thr, val
+
+
+def tree_predictions(trees, xb: np.ndarray) -> np.ndarray:
+    """Per-tree predictions, shape (trees, rows)."""
+    feat, thr, val = trees
+    n_trees, m = feat.shape[0], xb.shape[0]
+    t = np.repeat(np.arange(n_trees)[:, None], m, axis=1)
+    r = np.repeat(np.arange(m)[None, :], n_trees, axis=0)
+    h = np.zeros((n_trees, m), dtype=np.int64)
+    depth = int(np.log2(feat.shape[1] + 1)) - 1
+    for _ in range(depth):
+        f = feat[t, h]
+        left = xb[r, np.maximum(f, 0)] <= thr[t, h]
+        h = np.where(f >= 0, np.where(left, 2 * h + 1, 2 * h + 2), h)
+    return val[t, h]
+
+
+def group_seed(seed: int, *key) -> int:
+    """A stable 64-bit seed from the forest seed and a group key."""
+    digest = hashlib.sha256(repr((seed, *key)).encode()).digest()
+    return int.from_bytes(digest[:8], "little")
+
+
+def forest_scores(x_fit: np.ndarray, y_fit: np.ndarray, x_score: np.ndarray, n_trees: int, seed: int,
+                  max_depth: int = MAX_DEPTH, n_bins: int = N_BINS, chunk: int | None = None) -> np.ndarray:
+    """Per-tree predictions (trees, rows) of a forest fitted on ``x_fit, y_fit``."""
+    chunk = chunk or max(1, min(n_trees, CHUNK_CELLS // max(1, len(y_fit))))
+    edges = bin_edges(x_fit, n_bins)
+    xb_fit, xb_score = to_bins(x_fit, edges), to_bins(x_score, edges)
+    rng = np.random.default_rng(seed)
+    out = []
+    for start in range(0, n_trees, chunk):
+        k = min(chunk, n_trees - start)
+        out.append(tree_predictions(grow_trees(xb_fit, y_fit, k, rng, max_depth, n_bins), xb_score))
+    return np.concatenate(out, axis=0)
+
+
+def score_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    features: Sequence[str],
+    label: str = "label",
+    role_col: str = "role",
+    row_id: str = "origin_ts",
+    n_trees: int = 1000,
+    seed: int = 42,
+    interval: float = 95.0,
+    max_depth: int = MAX_DEPTH,
+    min_rows: int = 2,
+) -> DataFrame:
+    """Fit a forest per group on its ``role == 'fit'`` rows and score its other rows.
+
+    Returns ``group, role, row_id, label, prediction, lower, upper``: the mean
+    tree prediction and the ``(100 - interval) / 2`` and ``100 - (100 - interval) / 2``
+    percentiles of the per-tree predictions (linear interpolation). Groups
+    with fewer than ``min_rows`` fitting rows are not scored.
+    """
+    fields = [rows.schema[g] for g in group]
+    schema = T.StructType([*fields, T.StructField(role_col, T.StringType()), rows.schema[row_id],
+                           T.StructField(label, T.DoubleType()), T.StructField("prediction", T.DoubleType()),
+                           T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType())])
+    lo_q, hi_q = (100.0 - interval) / 2.0, 100.0 - (100.0 - interval) / 2.0
+    feats = list(features)
+
+    def fit_and_score(pdf: pd.DataFrame) -> pd.DataFrame:
+        fit = pdf[pdf[role_col] == "fit"]
+        score = pdf[pdf[role_col] != "fit"]
+        if len(fit) < min_rows or score.empty:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        key = tuple(pdf.iloc[0][g] for g in group)
+        per_tree = forest_scores(fit[feats].to_numpy(float), fit[label].to_numpy(float), score[feats].to_numpy(float),
+                                 n_trees, group_seed(seed, *[str(k) for k in key]), max_depth)
+        out = score[[*group, role_col, row_id, label]].copy()
+        out["prediction"] = per_tree.mean(axis=0)
+        out["lower"] = np.percentile(per_tree, lo_q, axis=0)
+        out["upper"] = np.percentile(per_tree, hi_q, axis=0)
+        return out
+
+    cols = [*group, role_col, row_id, label, *feats]
+    return rows.select(*cols).groupBy(*group).applyInPandas(fit_and_score, schema)

@@ -174,3 +174,46 @@ def linear_forecast(features: DataFrame, models: DataFrame, feature_cols, horizo
         F.timestamp_add("MINUTE", F.col("horizon") * step_minutes, F.col("ts")).alias("ts"),
         linear_prediction(list(feature_cols)).alias("prediction"),
     )
+
+
+def forest_rows(features: DataFrame, feature_cols, horizons: int = HORIZONS) -> DataFrame:
+    """Fitting pairs, test pairs and forecast origins of every (series, horizon), tagged by ``role``.
+
+    Origins are each series' latest complete feature row, repeated per
+    horizon; their label is unknown.
+    """
+    pairs = usable_pairs(features, feature_cols, horizons).select(
+        "dataset_id", "horizon", F.col("pair").alias("role"), F.col("ts").alias("origin_ts"),
+        F.col("label").cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in feature_cols])
+    origin = latest_complete(features, feature_cols).withColumn(
+        "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons)))).select(
+        "dataset_id", "horizon", F.lit("origin").alias("role"), F.col("ts").alias("origin_ts"),
+        F.lit(None).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in feature_cols])
+    return pairs.unionByName(origin)
+
+
+def forest_scores(features: DataFrame, feature_cols, n_trees: int, seed: int, horizons: int = HORIZONS,
+                  interval: float = 95.0) -> DataFrame:
+    """Per (series, horizon) forests fitted on the fitting pairs; every test pair and origin scored."""
+    from gridcast.models.forest import score_groups
+
+    rows = forest_rows(features, feature_cols, horizons)
+    return score_groups(rows, ["dataset_id", "horizon"], list(feature_cols), n_trees=n_trees, seed=seed,
+                        interval=interval)
+
+
+def forest_summary(features: DataFrame, feature_cols, scores: DataFrame, horizons: int = HORIZONS) -> DataFrame:
+    """n_train, n_test and test MSE of the forests per series and horizon."""
+    pairs = usable_pairs(features, feature_cols, horizons)
+    counts = pairs.groupBy("dataset_id", "horizon").agg(
+        F.count(F.when(F.col("pair") == "fit", F.lit(1))).alias("n_train"),
+        F.count(F.when(F.col("pair") == "test", F.lit(1))).alias("n_test"))
+    err = scores.where(F.col("role") == "test").groupBy("dataset_id", "horizon").agg(
+        F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("_mse"))
+    out = series_horizons(features, horizons).join(counts, ["dataset_id", "horizon"], "left").join(
+        err, ["dataset_id", "horizon"], "left")
+    return out.select(
+        "dataset_id", F.col("horizon").cast("int").alias("horizon"),
+        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
+        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
+        F.when(F.col("n_train") >= 2, F.col("_mse")).alias("test_mse"))

@@ -557,3 +557,38 @@ def stream_ingest_events(spark: SparkSession, root: str, folder: str | None = No
     out = folder or run_folder(spark, "ingest_stream")
     return _stream(spark, event_stream(spark, table_path(root, "market_events")), _datasets(spark, root),
                    f"{out}/events", f"{out}/_checkpoint")
+
+
+# ---------------------------------------------------------------- random forests
+
+def _forest(spark, root, n_trees, seed, k=None):
+    from gridcast.config import FOREST_TOP_K
+    from gridcast.plans.backtest import forest_scores
+
+    feats = market_features(spark, root)
+    cols = list(SERIES_FEATURES)[: (k or FOREST_TOP_K)]
+    return feats, cols, forest_scores(feats, cols, n_trees, seed)
+
+
+def backtest_forest(spark: SparkSession, root: str, n_trees: int = 1000, seed: int = 42) -> DataFrame:
+    """Random-forest price model per series and horizon on the selected features; test error."""
+    from gridcast.plans.backtest import forest_summary
+
+    feats, cols, scores = _forest(spark, root, n_trees, seed)
+    return forest_summary(feats, cols, scores)
+
+
+def forecast_forest(spark: SparkSession, root: str, n_trees: int = 1000, seed: int = 42) -> DataFrame:
+    """Next 24 hourly prices per series: each horizon's forest applied to the latest complete row."""
+    _, _, scores = _forest(spark, root, n_trees, seed)
+    o = scores.where(F.col("role") == "origin")
+    return o.select("dataset_id", F.col("horizon").cast("int"),
+                    F.timestamp_add("HOUR", F.col("horizon"), F.col("origin_ts")).alias("ts"), "prediction")
+
+
+def prediction_interval(spark: SparkSession, root: str, n_trees: int = 1000, seed: int = 42,
+                        interval: float = 95.0) -> DataFrame:
+    """A percentile interval from the per-tree predictions of every forest test prediction."""
+    _, _, scores = _forest(spark, root, n_trees, seed)
+    t = scores.where(F.col("role") == "test")
+    return t.select("dataset_id", F.col("horizon").cast("int"), "origin_ts", "lower", "upper")

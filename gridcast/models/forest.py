@@ -21,6 +21,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 N_BINS = 32
@@ -151,9 +152,13 @@ def score_groups(
     interval: float = 95.0,
     max_depth: int = MAX_DEPTH,
     min_rows: int = 2,
+    selected: DataFrame | None = None,
 ) -> DataFrame:
     """Fit a forest per group on its ``role == 'fit'`` rows and score its other rows.
 
+    ``selected`` (optional) gives per group a ``features`` array: the group's
+    forest then uses only those of ``features``.
+
     Returns ``group, role, row_id, label, prediction, lower, upper``: the mean
     tree prediction and the ``(100 - interval) / 2`` and ``100 - (100 - interval) / 2``
     percentiles of the per-tree predictions (linear interpolation). Groups
@@ -172,7 +177,11 @@ def score_groups(
         if len(fit) < min_rows or score.empty:
             return pd.DataFrame(columns=[f.name for f in schema.fields])
         key = tuple(pdf.iloc[0][g] for g in group)
-        per_tree = forest_scores(fit[feats].to_numpy(float), fit[label].to_numpy(float), score[feats].to_numpy(float),
+        use = feats
+        if "_features" in pdf.columns and pdf["_features"].iloc[0] is not None:
+            chosen = set(pdf["_features"].iloc[0])
+            use = [f for f in feats if f in chosen] or feats
+        per_tree = forest_scores(fit[use].to_numpy(float), fit[label].to_numpy(float), score[use].to_numpy(float),
                                  n_trees, group_seed(seed, *[str(k) for k in key]), max_depth)
         out = score[[*group, role_col, row_id, label]].copy()
         out["prediction"] = per_tree.mean(axis=0)
@@ -181,4 +190,7 @@ def score_groups(
         return out
 
     cols = [*group, role_col, row_id, label, *feats]
-    return rows.select(*cols).groupBy(*group).applyInPandas(fit_and_score, schema)
+    data = rows.select(*cols)
+    if selected is not None:
+        data = data.join(selected.select(*group, F.col("features").alias("_features")), list(group), "left")
+    return data.groupBy(*group).applyInPandas(fit_and_score, schema)

@@ -1,0 +1,183 @@
+"""Neural layers for the data-parallel trainer: forward and backward passes in NumPy.
+
+A network is a trunk of layers and one or more heads (each ending in one
+output unit); the output is the heads side by side. Inputs to convolutional and
+recurrent networks are the ordered feature vector read as a sequence of length
+``n_features`` with one channel. Convolutions are causal: position ``t`` sees
+inputs ``t - k + 1 .. t`` only.
+
+Each layer is a dict spec; ``init`` builds its parameters, ``forward`` returns
+the output and a cache, ``backward`` the input gradient and parameter
+gradients.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _glorot(rng, fan_in, fan_out, shape):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, size=shape)
+
+
+def out_shape(spec: dict, shape: tuple) -> tuple:
+    kind = spec["kind"]
+    if kind == "dense":
+        return (spec["units"],)
+    if kind == "conv":
+        return (shape[0], spec["filters"])
+    if kind == "pool":
+        return (shape[0] // 2, shape[1])
+    if kind == "flatten":
+        return (int(np.prod(shape)),)
+    if kind == "gru":
+        return (spec["units"],)
+    return shape
+
+
+def init(spec: dict, shape: tuple, rng) -> dict:
+    kind = spec["kind"]
+    if kind == "dense":
+        n_in = shape[0]
+        return {"W": _glorot(rng, n_in, spec["units"], (n_in, spec["units"])), "b": np.zeros(spec["units"])}
+    if kind == "conv":
+        k, c, f = spec["kernel"], shape[1], spec["filters"]
+        return {"W": _glorot(rng, k * c, f, (k * c, f)), "b": np.zeros(f)}
+    if kind == "gru":
+        c, u = shape[1], spec["units"]
+        return {"Wx": _glorot(rng, c, 3 * u, (c, 3 * u)), "Wh": _glorot(rng, u, 3 * u, (u, 3 * u)), "b": np.zeros(3 * u)}
+    return {}
+
+
+def _act(kind, z, alpha=0.0):
+    if kind == "relu":
+        return np.maximum(z, 0.0)
+    if kind == "leaky":
+        return np.where(z > 0, z, alpha * z)
+    return z
+
+
+def _act_grad(kind, z, alpha=0.0):
+    if kind == "relu":
+        return (z > 0).astype(z.dtype)
+    if kind == "leaky":
+        return np.where(z > 0, 1.0, alpha)
+    return np.ones_like(z)
+
+
+def _sigmoid(z):
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+def forward(spec: dict, p: dict, x: np.ndarray, train: bool, rng):
+    kind = spec["kind"]
+    if kind == "dense":
+        return x @ p["W"] + p["b"], x
+    if kind in ("relu", "leaky"):
+        a = spec.get("alpha", 0.0)
+        return _act(kind, x, a), x
+    if kind == "dropout":
+        if not train or spec["rate"] <= 0:
+            return x, None
+        keep = (rng.random(x.shape) >= spec["rate"]) / (1.0 - spec["rate"])
+        return x * keep, keep
+    if kind == "conv":
+        k = spec["kernel"]
+        n, length, c = x.shape
+        xp = np.concatenate([np.zeros((n, k - 1, c)), x], axis=1)
+        cols = np.stack([xp[:, i:i + length, :] for i in range(k)], axis=2).reshape(n, length, k * c)
+        return cols @ p["W"] + p["b"], (cols, x.shape)
+    if kind == "pool":
+        n, length, c = x.shape
+        m = length // 2
+        xr = x[:, : 2 * m, :].reshape(n, m, 2, c)
+        arg = xr.argmax(axis=2)
+        return xr.max(axis=2), (arg, x.shape)
+    if kind == "flatten":
+        return x.reshape(x.shape[0], -1), x.shape
+    if kind == "gru":
+        return _gru_forward(spec, p, x)
+    raise ValueError(kind)
+
+
+def backward(spec: dict, p: dict, cache, g: np.ndarray):
+    kind = spec["kind"]
+    if kind == "dense":
+        x = cache
+        return g @ p["W"].T, {"W": x.T @ g, "b": g.sum(axis=0)}
+    if kind in ("relu", "leaky"):
+        return g * _act_grad(kind, cache, spec.get("alpha", 0.0)), {}
+    if kind == "dropout":
+        return (g if cache is None else g * cache), {}
+    if kind == "conv":
+        cols, shape = cache
+        n, length, c = shape
+        k = spec["kernel"]
+        gw = cols.reshape(-1, cols.shape[-1]).T @ g.reshape(-1, g.shape[-1])
+        gcols = (g @ p["W"].T).reshape(n, length, k, c)
+        gxp = np.zeros((n, length + k - 1, c))
+        for i in range(k):
+            gxp[:, i:i + length, :] += gcols[:, :, i, :]
+        return gxp[:, k - 1:, :], {"W": gw, "b": g.sum(axis=(0, 1))}
+    if kind == "pool":
+        arg, shape = cache
+        n, length, c = shape
+        m = length // 2
+        gx = np.zeros((n, m, 2, c))
+        idx_n, idx_m, idx_c = np.meshgrid(np.arange(n), np.arange(m), np.arange(c), indexing="ij")
+        gx[idx_n, idx_m, arg, idx_c] = g
+        out = np.zeros(shape)
+        out[:, : 2 * m, :] = gx.reshape(n, 2 * m, c)
+        return out, {}
+    if kind == "flatten":
+        return g.reshape(cache), {}
+    if kind == "gru":
+        return _gru_backward(spec, p, cache, g)
+    raise ValueError(kind)
+
+
+def _gru_forward(spec, p, x):
+    """GRU over the sequence axis; returns the last hidden state. Candidate activation is ``spec['act']``."""
+    n, length, _ = x.shape
+    u = spec["units"]
+    act = spec.get("act", "tanh")
+    h = np.zeros((n, u))
+    steps = []
+    for t in range(length):
+        xt = x[:, t, :]
+        gx = xt @ p["Wx"] + p["b"]
+        gh = h @ p["Wh"]
+        z = _sigmoid(gx[:, :u] + gh[:, :u])
+        r = _sigmoid(gx[:, u:2 * u] + gh[:, u:2 * u])
+        a = gx[:, 2 * u:] + r * gh[:, 2 * u:]
+        hh = np.tanh(a) if act == "tanh" else _act(act, a)
+        h_new = z * h + (1 - z) * hh
+        steps.append((xt, h, z, r, a, hh, gh))
+        h = h_new
+    return h, steps
+
+
+def _gru_backward(spec, p, steps, g):
+    u = spec["units"]
+    act = spec.get("act", "tanh")
+    grads = {"Wx": np.zeros_like(p["Wx"]), "Wh": np.zeros_like(p["Wh"]), "b": np.zeros_like(p["b"])}
+    n = g.shape[0]
+    gx_seq = np.zeros((n, len(steps), p["Wx"].shape[0]))
+    dh = g
+    for t in range(len(steps) - 1, -1, -1):
+        xt, h, z, r, a, hh, gh = steps[t]
+        dhh = dh * (1 - z)
+        dz = dh * (h - hh)
+        da = dhh * ((1 - hh ** 2) if act == "tanh" else _act_grad(act, a))
+        dr = da * gh[:, 2 * u:]
+        dgz = dz * z * (1 - z)
+        dgr = dr * r * (1 - r)
+        dgx = np.concatenate([dgz, dgr, da], axis=1)
+        dgh = np.concatenate([dgz, dgr, da * r], axis=1)
+        grads["Wx"] += xt.T @ dgx
+        grads["Wh"] += h.T @ dgh
+        grads["b"] += dgx.sum(axis=0)
+        gx_seq[:, t, :] = dgx @ p["Wx"].T
+        dh = dh * z + dgh @ p["Wh"].T
+    return gx_seq, grads

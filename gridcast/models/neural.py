@@ -1,0 +1,365 @@
+"""Neural forecasting networks trained data-parallel on Spark.
+
+Training (local steps with weight averaging, as in Zinkevich et al. 2010 and
+McMahan et al. 2017, with Adam from Kingma and Ba 2015): the rows are hashed on
+their key over the partitions and cut from their lineage once. Each round
+broadcasts the current weights (one model per group, for example per
+horizon), every partition runs ``local_epochs`` epochs of mini-batch Adam on
+its own rows in ``mapInPandas`` (fresh moments each round), and the
+partitions' weights come back to be averaged by row count. Only weights and
+loss sums reach the driver; the rows never do. Seeds derive from the group, partition
+and round, so a run repeats.
+
+Inputs and targets are standardised with training-row statistics computed by
+Spark; predictions are returned in target units. The loss is the squared
+error (of standardised targets) summed over heads and averaged over rows.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import pickle
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gridcast.models import layers as L
+
+# ---------------------------------------------------------------- presets
+
+
+def _w(units: int, width: float) -> int:
+    return max(1, int(round(units * width)))
+
+
+def dense_net(n_heads: int = 4, width: float = 1.0) -> dict:
+    """Shared dense trunk, and per head three blocks (512,256,128), (128,64,32), (64,32,1)."""
+    head = []
+    for a, b, c in ((512, 256, 128), (128, 64, 32), (64, 32, 1)):
+        head += [{"kind": "dense", "units": _w(a, width)}, {"kind": "relu"}, {"kind": "dropout", "rate": 0.1},
+                 {"kind": "dense", "units": _w(b, width)}, {"kind": "relu"},
+                 {"kind": "dense", "units": 1 if c == 1 else _w(c, width)}, {"kind": "leaky", "alpha": 0.03}]
+    return {"input": "vector", "trunk": [{"kind": "dense", "units": _w(1024, width)}, {"kind": "relu"}],
+            "head": head, "n_heads": n_heads}
+
+
+def conv_multi_net(n_heads: int = 4, width: float = 1.0) -> dict:
+    """Causal convolution trunk, and per head two convolution blocks and a small dense stack."""
+    head = [{"kind": "conv", "filters": _w(32, width), "kernel": 3}, {"kind": "leaky", "alpha": 0.01},
+            {"kind": "dropout", "rate": 0.2}, {"kind": "pool"},
+            {"kind": "conv", "filters": _w(32, width), "kernel": 3}, {"kind": "leaky", "alpha": 0.01},
+            {"kind": "dropout", "rate": 0.2}, {"kind": "flatten"},
+            {"kind": "dense", "units": _w(32, width)}, {"kind": "leaky", "alpha": 0.03}, {"kind": "dropout", "rate": 0.2},
+            {"kind": "dense", "units": _w(16, width)}, {"kind": "leaky", "alpha": 0.03}, {"kind": "dense", "units": 1}]
+    trunk = [{"kind": "conv", "filters": _w(128, width), "kernel": 5}, {"kind": "leaky", "alpha": 0.01}, {"kind": "pool"}]
+    return {"input": "sequence", "trunk": trunk, "head": head, "n_heads": n_heads}
+
+
+def conv_single_net(width: float = 1.0) -> dict:
+    """Deeper causal convolution network for one target; five poolings need at least 32 inputs."""
+    trunk = [{"kind": "conv", "filters": _w(256, width), "kernel": 5}, {"kind": "leaky", "alpha": 0.01}, {"kind": "pool"}]
+    for f in (128, 64, 64, 32):
+        trunk += [{"kind": "conv", "filters": _w(f, width), "kernel": 3}, {"kind": "leaky", "alpha": 0.01},
+                  {"kind": "dropout", "rate": 0.1}, {"kind": "pool"}]
+    trunk += [{"kind": "flatten"}, {"kind": "dense", "units": _w(64, width)}, {"kind": "leaky", "alpha": 0.03},
+              {"kind": "dropout", "rate": 0.2}, {"kind": "dense", "units": _w(32, width)}, {"kind": "leaky", "alpha": 0.03}]
+    return {"input": "sequence", "trunk": trunk, "head": [{"kind": "dense", "units": 1}], "n_heads": 1}
+
+
+def gru_net(width: float = 1.0) -> dict:
+    """A GRU over the ordered inputs with a ReLU candidate, dropout and one output."""
+    return {"input": "sequence", "trunk": [{"kind": "gru", "units": _w(384, width), "act": "relu"},
+                                           {"kind": "dropout", "rate": 0.2}],
+            "head": [{"kind": "dense", "units": 1}], "n_heads": 1}
+
+
+# Training settings per family: learning rate, batch size, epochs.
+TRAINING = {
+    "dense": (2.4e-3, 96, 23),
+    "conv_multi": (2e-3, 72, 163),
+    "conv_single": (2e-3, 72, 186),
+    "gru": (1e-3, 72, 26),
+}
+
+# ---------------------------------------------------------------- network
+
+
+def init_params(net: dict, n_inputs: int, seed: int) -> dict:
+    rng = np.random.default_rng(seed)
+    shape = (n_inputs,) if net["input"] == "vector" else (n_inputs, 1)
+    trunk = []
+    for spec in net["trunk"]:
+        trunk.append(L.init(spec, shape, rng))
+        shape = L.out_shape(spec, shape)
+    heads = []
+    for _ in range(net["n_heads"]):
+        s, ps = shape, []
+        for spec in net["head"]:
+            ps.append(L.init(spec, s, rng))
+            s = L.out_shape(spec, s)
+        heads.append(ps)
+    return {"trunk": trunk, "heads": heads}
+
+
+def forward_net(net: dict, params: dict, x: np.ndarray, train: bool, rng):
+    h = x if net["input"] == "vector" else x[:, :, None]
+    tc = []
+    for spec, p in zip(net["trunk"], params["trunk"]):
+        h, c = L.forward(spec, p, h, train, rng)
+        tc.append(c)
+    outs, hcs = [], []
+    for hp in params["heads"]:
+        o, cs = h, []
+        for spec, p in zip(net["head"], hp):
+            o, c = L.forward(spec, p, o, train, rng)
+            cs.append(c)
+        outs.append(o.reshape(-1))
+        hcs.append(cs)
+    return np.stack(outs, axis=1), (tc, hcs)
+
+
+def backward_net(net: dict, params: dict, caches, gout: np.ndarray) -> dict:
+    tc, hcs = caches
+    g_trunk_out = 0.0
+    head_grads = []
+    for k, (hp, cs) in enumerate(zip(params["heads"], hcs)):
+        g = gout[:, k:k + 1]
+        grads = [None] * len(hp)
+        for i in range(len(hp) - 1, -1, -1):
+            g, grads[i] = L.backward(net["head"][i], hp[i], cs[i], g)
+        head_grads.append(grads)
+        g_trunk_out = g_trunk_out + g
+    g = g_trunk_out
+    trunk_grads = [None] * len(params["trunk"])
+    for i in range(len(params["trunk"]) - 1, -1, -1):
+        g, trunk_grads[i] = L.backward(net["trunk"][i], params["trunk"][i], tc[i], g)
+    return {"trunk": trunk_grads, "heads": head_grads}
+
+
+def loss_and_grads(net: dict, params: dict, x: np.ndarray, y: np.ndarray, train: bool, rng):
+    """Squared error summed over heads, averaged over rows, and its gradients."""
+    out, caches = forward_net(net, params, x, train, rng)
+    diff = out - y
+    loss = float(np.mean(np.sum(diff ** 2, axis=1)))
+    return loss, backward_net(net, params, caches, 2.0 * diff / x.shape[0])
+
+
+def flat(params: dict) -> list[np.ndarray]:
+    out = []
+    for p in params["trunk"]:
+        out += [p[k] for k in sorted(p)]
+    for hp in params["heads"]:
+        for p in hp:
+            out += [p[k] for k in sorted(p)]
+    return out
+
+
+def adam_step(params: dict, grads: dict, m: list, v: list, t: int, lr: float, b1=0.9, b2=0.999, eps=1e-7) -> int:
+    t += 1
+    for i, (p, g) in enumerate(zip(flat(params), flat(grads))):
+        m[i] = b1 * m[i] + (1 - b1) * g
+        v[i] = b2 * v[i] + (1 - b2) * g * g
+        mh = m[i] / (1 - b1 ** t)
+        vh = v[i] / (1 - b2 ** t)
+        p -= lr * mh / (np.sqrt(vh) + eps)
+    return t
+
+
+def step_decay(lr0: float, epoch: int, drop: float = 0.5, every: int = 15) -> float:
+    """``lr0 * drop ** floor((1 + epoch) / every)``."""
+    return lr0 * drop ** math.floor((1 + epoch) / every)
+
+
+def predict(net: dict, params: dict, x: np.ndarray) -> np.ndarray:
+    out, _ = forward_net(net, params, x, False, None)
+    return out
+
+
+def _seed(*parts) -> int:
+    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8], "little")
+
+
+# ---------------------------------------------------------------- data-parallel training
+
+
+def _position_stats(rows: DataFrame, group: str, col: str, split_col: str) -> dict:
+    t = rows.where(F.col(split_col) == "train").select(group, F.posexplode(col).alias("_i", "_x"))
+    s = t.groupBy(group, "_i").agg(F.avg("_x").alias("mu"), F.stddev_pop("_x").alias("sd"))
+    out: dict = {}
+    for r in s.collect():
+        mu, sd = out.setdefault(r[group], ({}, {}))
+        mu[r["_i"]], sd[r["_i"]] = r["mu"], (r["sd"] if r["sd"] and r["sd"] > 0 else 1.0)
+    return {g: (np.array([mu[i] for i in sorted(mu)]), np.array([sd[i] for i in sorted(sd)])) for g, (mu, sd) in out.items()}
+
+
+def input_stats(rows: DataFrame, group: str, x_col: str, split_col: str, y_col: str = "y") -> dict:
+    """Per group, mean and standard deviation of every input and target position over training rows.
+
+    One small aggregation per column; the result is one row per group and
+    position (bounded by the model's width, not by the data).
+    """
+    xs = _position_stats(rows, group, x_col, split_col)
+    ys = _position_stats(rows, group, y_col, split_col)
+    return {g: (*xs[g], *ys[g]) for g in xs if g in ys}
+
+
+def train_network(
+    rows: DataFrame,
+    net: dict,
+    epochs: int,
+    batch_size: int,
+    lr: float,
+    group: str = "horizon",
+    key_col: str = "origin_ts",
+    x_col: str = "x",
+    y_col: str = "y",
+    split_col: str = "split",
+    local_epochs: int = 4,
+    partitions: int | None = None,
+    seed: int = 0,
+    decay: dict | None = None,
+    warm_start: bool = False,
+    initial: dict | None = None,
+):
+    """Train one network per group; returns ``(models, stats, history)``.
+
+    ``rows`` holds ``group, key_col, x_col (array<double>), y_col
+    (array<double>), split_col`` with splits 'train' and 'validation'.
+    ``history`` is a DataFrame of training and validation loss per group and
+    epoch. With ``warm_start`` the groups are trained one after another (in
+    sorted order), each starting from the previous group's trained weights;
+    by default they train independently and in parallel. ``initial`` maps a
+    group to starting weights.
+    """
+    spark: SparkSession = rows.sparkSession
+    rows = rows.where(F.col(split_col).isin("train", "validation")).select(group, key_col, x_col, y_col, split_col)
+    stats = input_stats(rows, group, x_col, split_col)
+    groups = sorted(stats)
+    n_rows = rows.where(F.col(split_col) == "train").count()
+    if partitions is None:
+        partitions = max(1, min(spark.sparkContext.defaultParallelism, n_rows // max(1, 8 * batch_size)))
+    data = rows.repartition(partitions, F.xxhash64(group, key_col)).checkpoint()
+    n_in = len(next(iter(stats.values()))[0]) if stats else 0
+    if warm_start and len(groups) > 1:
+        models, hists, prev = {}, None, None
+        for g in groups:
+            one = data.where(F.col(group) == F.lit(g))
+            start = {g: pickle.loads(pickle.dumps(prev))} if prev is not None else None
+            m1, _, h1 = train_network(one, net, epochs, batch_size, lr, group, key_col, x_col, y_col, split_col,
+                                      local_epochs, partitions, seed, decay, False, start)
+            models[g] = prev = m1[g]
+            hists = h1 if hists is None else hists.unionByName(h1)
+        return models, stats, hists
+    state = {}
+    for g in groups:
+        state[g] = (initial or {}).get(g) or init_params(net, n_in, _seed(seed, str(g)))
+    history = []
+    rounds = math.ceil(epochs / local_epochs)
+    out_schema = T.StructType([T.StructField("g", T.StringType()), T.StructField("n", T.LongType()),
+                               T.StructField("blob", T.BinaryType()), T.StructField("losses", T.BinaryType())])
+    for rnd in range(rounds):
+        first = rnd * local_epochs
+        n_ep = min(local_epochs, epochs - first)
+        bc = spark.sparkContext.broadcast(pickle.dumps((state, stats)))
+
+        def local(batches, bc=bc, first=first, n_ep=n_ep, rnd=rnd):
+            import pyspark
+
+            st, sts = pickle.loads(bc.value)
+            pdf = pd.concat(list(batches), ignore_index=True)
+            part = pyspark.TaskContext.get().partitionId()
+            for g, sub in pdf.groupby(group):
+                key = g.item() if hasattr(g, "item") else g
+                if key not in st:
+                    continue
+                params = pickle.loads(pickle.dumps(st[key]))
+                m = [np.zeros_like(a) for a in flat(params)]
+                v = [np.zeros_like(a) for a in flat(params)]
+                t = 0
+                mu, sd, ymu, ysd = sts[key]
+                sub = sub.sort_values(key_col)
+                tr, va = sub[sub[split_col] == "train"], sub[sub[split_col] == "validation"]
+                xt = (np.stack(tr[x_col].to_numpy()) - mu) / sd if len(tr) else np.zeros((0, len(mu)))
+                yt = (np.stack(tr[y_col].to_numpy()) - ymu) / ysd if len(tr) else np.zeros((0, net["n_heads"]))
+                xv = (np.stack(va[x_col].to_numpy()) - mu) / sd if len(va) else None
+                yv = (np.stack(va[y_col].to_numpy()) - ymu) / ysd if len(va) else None
+                rng = np.random.default_rng(_seed(seed, str(key), part, rnd))
+                losses = []
+                for e in range(n_ep):
+                    rate = step_decay(lr, first + e, **decay) if decay else lr
+                    tot = 0.0
+                    for s in range(0, len(tr), batch_size):
+                        xb, yb = xt[s:s + batch_size], yt[s:s + batch_size]
+                        loss, grads = loss_and_grads(net, params, xb, yb, True, rng)
+                        t = adam_step(params, grads, m, v, t, rate)
+                        tot += loss * len(xb)
+                    vl = float(np.mean(np.sum((predict(net, params, xv) - yv) ** 2, axis=1))) if xv is not None else None
+                    losses.append((first + e, tot, len(tr), None if vl is None else vl * len(va), 0 if xv is None else len(va)))
+                yield pd.DataFrame({"g": [str(key)], "n": [len(tr)], "blob": [pickle.dumps(params)],
+                                    "losses": [pickle.dumps(losses)]})
+
+        results = data.mapInPandas(local, out_schema).collect()
+        bc.destroy()
+        by_group: dict = {}
+        for r in results:
+            by_group.setdefault(r["g"], []).append(r)
+        for g in groups:
+            parts = [r for r in by_group.get(str(g), []) if r["n"] > 0]
+            if not parts:
+                continue
+            total = sum(r["n"] for r in parts)
+            unpacked = [pickle.loads(r["blob"]) for r in parts]
+            params0 = unpacked[0]
+            weights = [r["n"] / total for r in parts]
+            flats = [flat(u) for u in unpacked]
+            for i, arr in enumerate(flat(params0)):
+                arr[...] = sum(w * f[i] for w, f in zip(weights, flats))
+            state[g] = params0
+            epochs_seen: dict = {}
+            for r in parts:
+                for ep, tl, tn, vl, vn in pickle.loads(r["losses"]):
+                    acc = epochs_seen.setdefault(ep, [0.0, 0, 0.0, 0])
+                    acc[0] += tl
+                    acc[1] += tn
+                    acc[2] += vl or 0.0
+                    acc[3] += vn
+            for ep, (tl, tn, vl, vn) in sorted(epochs_seen.items()):
+                history.append((g, ep, tl / tn if tn else None, vl / vn if vn else None))
+    models = {g: state[g] for g in groups}
+    hist = spark.createDataFrame(history, T.StructType([
+        T.StructField(group, rows.schema[group].dataType), T.StructField("epoch", T.IntegerType()),
+        T.StructField("train_loss", T.DoubleType()), T.StructField("val_loss", T.DoubleType())]))
+    return models, stats, hist
+
+
+def score(rows: DataFrame, net: dict, models: dict, stats: dict, group: str = "horizon", x_col: str = "x",
+          keep: Sequence[str] = ()) -> DataFrame:
+    """Add ``prediction`` (array, one value per head) to every row of a group with a model."""
+    spark = rows.sparkSession
+    bc = spark.sparkContext.broadcast(pickle.dumps((models, stats)))
+    schema = T.StructType([*[rows.schema[c] for c in (group, *keep)],
+                           T.StructField("prediction", T.ArrayType(T.DoubleType()))])
+
+    def run(batches):
+        ms, sts = pickle.loads(bc.value)
+        for pdf in batches:
+            out = []
+            for g, sub in pdf.groupby(group):
+                key = g.item() if hasattr(g, "item") else g
+                if key not in ms:
+                    continue
+                mu, sd, ymu, ysd = sts[key]
+                x = (np.stack(sub[x_col].to_numpy()) - mu) / sd
+                p = predict(net, ms[key], x) * ysd + ymu
+                o = sub[[group, *keep]].copy()
+                o["prediction"] = list(p)
+                out.append(o)
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return rows.select(group, *keep, x_col).mapInPandas(run, schema)

@@ -193,13 +193,18 @@ def forest_rows(features: DataFrame, feature_cols, horizons: int = HORIZONS) ->
 
 
 def forest_scores(features: DataFrame, feature_cols, n_trees: int, seed: int, horizons: int = HORIZONS,
-                  interval: float = 95.0) -> DataFrame:
-    """Per (series, horizon) forests fitted on the fitting pairs; every test pair and origin scored."""
+                  interval: float = 95.0, k: int | None = None) -> DataFrame:
+    """Per (series, horizon) forests fitted on the fitting pairs; every test pair and origin scored.
+
+    With ``k`` below the number of features, each group's forest uses its
+    top-k features by signed correlation with the label on fitting pairs.
+    """
     from gridcast.models.forest import score_groups
 
     rows = forest_rows(features, feature_cols, horizons)
+    chosen = selected_features(features, feature_cols, k, horizons) if k else None
     return score_groups(rows, ["dataset_id", "horizon"], list(feature_cols), n_trees=n_trees, seed=seed,
-                        interval=interval)
+                        interval=interval, selected=chosen)
 
 
 def forest_summary(features: DataFrame, feature_cols, scores: DataFrame, horizons: int = HORIZONS) -> DataFrame:

@@ -1,0 +1,77 @@
+"""Backtest every model family on the four-region training table and publish the winner's forecast.
+
+Families: least squares (top 19 features per target and horizon), random
+forest (top 21), and the dense, multi-head convolutional, single-target
+convolutional and recurrent networks. Each family reports a test MSE per
+target and horizon; per target the family with the lowest unweighted mean
+MSE over horizons wins (ties go to the earlier family), and its 24-hour
+forecast from the latest complete row is returned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridcast.config import FOREST_SEED, FOREST_TOP_K, FOREST_TREES, LINEAR_TOP_K, REGIONS
+from gridcast.operators import metrics
+from gridcast.plans import backtest as bt
+from gridcast.plans import neural_backtest as nb
+from gridcast.plans.training_table import CALENDAR, feature_names, per_target
+
+FAMILY_ORDER = ("linear", "forest", "dense", "conv_multi", "conv_single", "gru")
+
+
+def family_results(
+    grid: DataFrame,
+    regions: Sequence[str] = REGIONS,
+    families: Sequence[str] = FAMILY_ORDER,
+    single_target: str = "price_SA",
+    width: float = 0.125,
+    epochs: int | None = None,
+    n_trees: int = FOREST_TREES,
+) -> tuple[DataFrame, DataFrame]:
+    """``(errors, forecasts)``: ``model, dataset_id, horizon, mse`` and ``model, dataset_id, horizon, ts, prediction``."""
+    feats = [*feature_names(regions), *CALENDAR]
+    series = per_target(grid, regions)
+    errors, forecasts = [], []
+    if "linear" in families:
+        models = bt.linear_models(series, feats, LINEAR_TOP_K)
+        summ = bt.backtest_summary(series, models, bt.scored_test_pairs(series, models, feats))
+        errors.append(summ.select(F.lit("linear").alias("model"), "dataset_id", "horizon", F.col("test_mse").alias("mse")))
+        forecasts.append(bt.linear_forecast(series, models, feats).withColumn("model", F.lit("linear")))
+    if "forest" in families:
+        scores = bt.forest_scores(series, feats, n_trees, FOREST_SEED, k=FOREST_TOP_K)
+        summ = bt.forest_summary(series, feats, scores)
+        errors.append(summ.select(F.lit("forest").alias("model"), "dataset_id", "horizon", F.col("test_mse").alias("mse")))
+        o = scores.where(F.col("role") == "origin")
+        forecasts.append(o.select("dataset_id", F.col("horizon").cast("int"),
+                                  F.timestamp_add("HOUR", F.col("horizon"), F.col("origin_ts")).alias("ts"),
+                                  "prediction", F.lit("forest").alias("model")))
+    targets = nb.price_targets(regions)
+    for fam in ("dense", "conv_multi", "conv_single", "gru"):
+        if fam not in families:
+            continue
+        tg = targets if fam in ("dense", "conv_multi") else [single_target]
+        report, _ = nb.backtest(grid, fam, tg, width=width, epochs=epochs, local_epochs=8)
+        errors.append(report.select("model", F.col("target").alias("dataset_id"), "horizon", F.col("test_mse").alias("mse")))
+        forecasts.append(report.where(F.col("forecast").isNotNull()).select(
+            F.col("target").alias("dataset_id"), "horizon", F.col("forecast_ts").alias("ts"),
+            F.col("forecast").alias("prediction"), "model"))
+    err = errors[0]
+    for e in errors[1:]:
+        err = err.unionByName(e)
+    fc = forecasts[0]
+    for f in forecasts[1:]:
+        fc = fc.unionByName(f)
+    return err, fc
+
+
+def forecast_best(grid: DataFrame, **kw) -> DataFrame:
+    """Per target, the winning family's forecast: ``target, model, horizon, ts, prediction``."""
+    err, fc = family_results(grid, **kw)
+    board = metrics.leaderboard(err, keys=("model", "dataset_id"))
+    best = metrics.best_forecast(board, fc, FAMILY_ORDER)
+    return best.select(F.col("dataset_id").alias("target"), "model", "horizon", "ts", "prediction")

@@ -1,0 +1,98 @@
+"""Backtests of the neural families on the four-region training table.
+
+Samples pair the 36 ordered inputs at origin ``i`` with the price targets at
+``i + h`` (by grid position, so the horizon is in hours), inside one
+chronological part; one network per horizon is trained on the train part with
+the validation part for its loss curve, scored on the test part, and applied
+to the latest complete row for the forecast. Targets are keyed by name, never
+by output position.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridcast.config import HORIZONS, NEURAL_INPUTS, REGIONS
+from gridcast.models import neural
+from gridcast.operators.splits import SPLITS, part_range, split_bounds
+
+FAMILIES = {
+    "dense": lambda targets, width: neural.dense_net(len(targets), width),
+    "conv_multi": lambda targets, width: neural.conv_multi_net(len(targets), width),
+    "conv_single": lambda targets, width: neural.conv_single_net(width),
+    "gru": lambda targets, width: neural.gru_net(width),
+}
+
+
+def samples(grid: DataFrame, targets: Sequence[str], inputs: Sequence[str] = NEURAL_INPUTS,
+            horizons: int = HORIZONS) -> DataFrame:
+    """``horizon, origin_ts, split, x, y`` for every complete origin and label inside one part."""
+    x_ok = F.lit(True)
+    for c in inputs:
+        x_ok = x_ok & F.col(c).isNotNull()
+    y_ok = F.lit(True)
+    for t in targets:
+        y_ok = y_ok & F.col(t).isNotNull()
+    g = grid.withColumns(split_bounds("n_rows"))
+    pos = F.col("position")
+    part = None
+    hi = None
+    for name in SPLITS:
+        lo_c, hi_c = part_range(name)
+        inside = (pos >= lo_c) & (pos < hi_c)
+        part = F.when(inside, F.lit(name)) if part is None else part.when(inside, F.lit(name))
+        hi = F.when(inside, hi_c) if hi is None else hi.when(inside, hi_c)
+    origins = g.where(x_ok).select(
+        F.col("ts").alias("origin_ts"), "position", part.alias("split"), hi.alias("_hi"),
+        F.array(*[F.col(c).cast("double") for c in inputs]).alias("x")).where(F.col("split").isNotNull())
+    origins = origins.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons))))
+    origins = origins.where(F.col("position") + F.col("horizon") < F.col("_hi"))
+    labels = grid.where(y_ok).select(F.col("position").alias("_lp"),
+                                     F.array(*[F.col(t).cast("double") for t in targets]).alias("y"))
+    s = origins.join(labels, origins["position"] + origins["horizon"] == labels["_lp"])
+    return s.select(F.col("horizon").cast("int").alias("horizon"), "origin_ts", "split", "x", "y")
+
+
+def backtest(grid: DataFrame, family: str, targets: Sequence[str], width: float = 1.0, epochs: int | None = None,
+             local_epochs: int = 4, seed: int = 0, horizons: int = HORIZONS, inputs: Sequence[str] = NEURAL_INPUTS):
+    """Train one ``family`` network per horizon; returns ``(report, history)``.
+
+    ``report``: per target and horizon the row-wise test MSE, the number of
+    test rows and the forecast from the latest complete row. ``history``: loss
+    per horizon and epoch.
+    """
+    net = FAMILIES[family](targets, width)
+    lr, batch, default_epochs = neural.TRAINING[family]
+    rows = samples(grid, targets, inputs, horizons)
+    models, stats, history = neural.train_network(rows, net, epochs or default_epochs, batch, lr,
+                                                  local_epochs=local_epochs, seed=seed)
+    test = rows.where(F.col("split") == "test")
+    scored = neural.score(test.select("horizon", "origin_ts", "x", "y"), net, models, stats, keep=("origin_ts",))
+    scored = scored.join(test.select("horizon", "origin_ts", "y"), ["horizon", "origin_ts"])
+    names = F.array(*[F.lit(t) for t in targets])
+    per_target = scored.select("horizon", F.posexplode(F.arrays_zip(names.alias("target"), "prediction", "y")).alias("_k", "v"))
+    err = per_target.groupBy("horizon", F.col("v.target").alias("target")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_test"),
+        F.avg(F.pow(F.col("v.prediction") - F.col("v.y"), 2)).alias("test_mse"))
+    x_ok = F.lit(True)
+    for c in inputs:
+        x_ok = x_ok & F.col(c).isNotNull()
+    last = grid.where(x_ok).agg(F.max_by(F.struct("ts", F.array(*[F.col(c).cast("double") for c in inputs]).alias("x")),
+                                         F.col("ts")).alias("r")).select("r.ts", "r.x")
+    origin = last.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons)))).withColumn(
+        "horizon", F.col("horizon").cast("int"))
+    fc = neural.score(origin, net, models, stats, keep=("ts",))
+    fc = fc.select("horizon", F.timestamp_add("HOUR", F.col("horizon"), F.col("ts")).alias("forecast_ts"),
+                   F.posexplode(F.arrays_zip(names.alias("target"), "prediction")).alias("_k", "v"))
+    fc = fc.select("horizon", "forecast_ts", F.col("v.target").alias("target"), F.col("v.prediction").alias("forecast"))
+    report = err.join(fc, ["horizon", "target"], "full_outer").select(
+        F.lit(family).alias("model"), "target", "horizon", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
+        "test_mse", "forecast_ts", "forecast")
+    return report, history.withColumn("model", F.lit(family))
+
+
+def price_targets(regions: Sequence[str] = REGIONS) -> list[str]:
+    return [f"price_{r}" for r in regions]

@@ -50,6 +50,7 @@ def solve_min_norm(n: int, mx, my, cxx_upper, cxy, k: int, mask=None, min_rows:
             idx += 1
     b = np.asarray(cxy, dtype=float)
     m = np.ones(k, dtype=bool) if mask is None else np.asarray(mask, dtype=bool)
+    m = m & (np.diag(c) > 0)
     beta = np.zeros(k)
     if m.any():
         sub = c[np.ix_(m, m)]

@@ -35,3 +35,8 @@ def parse_time(text) -> Column:
         _part(t, q, 1), _part(t, q, 2), _part(t, q, 3), _part(t, q, 4), _part(t, q, 5), _part(t, q, 6)
     )
     return F.when(t.rlike(p), day_first).when(t.rlike(q), iso)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a Python datetime, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -56,8 +56,15 @@ def error_metrics(
 
 
 def error_report(metrics: DataFrame, group: Sequence[str] = GROUP, digits: int = 3) -> DataFrame:
-    """MSE and relative error rounded half to even to ``digits`` places."""
-    return metrics.select(*group, F.bround("mse", digits).alias("mse"), F.bround("rel_error", digits).alias("rel_error"))
+    """MSE and relative error rounded half to even to ``digits`` places.
+
+    Values are first rounded to 9 places, so floating-point noise in the sums
+    cannot move an exact tie (such as 0.0625) to either side.
+    """
+    def r(c):
+        return F.bround(F.bround(c, 9), digits)
+
+    return metrics.select(*group, r("mse").alias("mse"), r("rel_error").alias("rel_error"))
 
 
 def leaderboard(metrics: DataFrame, keys: Sequence[str] = ("model", "dataset_id")) -> DataFrame:

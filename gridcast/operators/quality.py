@@ -124,24 +124,25 @@ def fetch_check(
 
     An hour lacks weather when no row of any weather dataset of the same region
     falls in it; a dataset without a region, or whose region has no weather
-    dataset, lacks weather in every price hour.
+    dataset, lacks weather in every price hour. One chain: events are counted
+    per (dataset, hour) with a has-price flag, the weather hours are joined
+    onto those small rows, and one grouping yields both results, so the
+    events are scanned and de-duplicated once.
     """
     regions = datasets.select("dataset_id", name_region("name").alias("region"))
     ev = distinct_events(market_events.select("event_id", "dataset_id", "ts", "price"))
-    counts = ev.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_events"))
-    price_hours = ev.where(has_value("price", True)).select(
-        "dataset_id", bucket_start("ts", step_minutes).alias("hour")
-    ).distinct().join(regions, "dataset_id", "left")
+    per_hour = ev.groupBy("dataset_id", bucket_start("ts", step_minutes).alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(has_value("price", True).cast("int")).alias("_p"))
     weather_hours = weather_events.select("dataset_id", bucket_start("ts", step_minutes).alias("hour")).distinct().join(
-        regions, "dataset_id"
-    ).where(F.col("region").isNotNull()).select("region", "hour").distinct()
-    lacking = price_hours.join(weather_hours, ["region", "hour"], "left_anti").groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("n_hours_without_weather")
-    )
-    out = counts.join(lacking, "dataset_id", "left")
+        regions, "dataset_id").where(F.col("region").isNotNull()).select("region", "hour").distinct().withColumn(
+        "_w", F.lit(True))
+    d = per_hour.join(regions, "dataset_id", "left").join(weather_hours, ["region", "hour"], "left")
+    out = d.groupBy("dataset_id").agg(
+        F.sum("_n").alias("n_events"),
+        F.count(F.when((F.col("_p") == 1) & F.col("_w").isNull(), F.lit(1))).alias("n_hours_without_weather"))
     return out.select(
         "dataset_id",
         F.col("n_events").cast("long"),
         (F.col("n_events") > cap).alias("over_cap"),
-        F.coalesce("n_hours_without_weather", F.lit(0)).cast("long").alias("n_hours_without_weather"),
+        F.col("n_hours_without_weather").cast("long"),
     )

@@ -8,15 +8,16 @@ to its last bucket; an empty bucket is NULL, never zero.
 Plan shape: the raw rows are shuffled once, hashed on the event id to drop
 repeats (skew-proof: a hot dataset spreads over every task). The per-timestamp
 and per-bucket means then run as partial and final aggregates, so only
-pre-aggregated rows cross the later shuffles. The grid is generated from one row
-per series and joined to the bucket means.
+pre-aggregated rows cross the later shuffles. The grid is filled in from the
+occupied buckets themselves (each emits the empty steps up to the next one),
+so the events are scanned once and no join is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import STEP_MINUTES
@@ -115,6 +116,49 @@ def regular_grid(
     return b.select(*cols)
 
 
+def fill_grid(
+    buckets: DataFrame,
+    signals: Sequence[str],
+    keys: Sequence[str],
+    step_minutes: int = STEP_MINUTES,
+    bucket_col: str = "hour",
+    with_position: bool = False,
+) -> DataFrame:
+    """Expand occupied buckets into each series' gap-free grid, in one pass.
+
+    Every occupied bucket emits itself and the empty steps up to the next
+    occupied bucket of its series (found with ``lead``); the empty steps carry
+    NULL signals. The first and last bucket come from window aggregates over
+    the same partition, so the grid needs no second scan of the events and no
+    join. A window partition holds one series' occupied buckets, bounded by
+    its time span.
+    """
+    order = Window.partitionBy(*keys).orderBy(bucket_col)
+    whole = Window.partitionBy(*keys)
+    step = F.lit(step_minutes)
+    d = buckets.withColumns({
+        "_next": F.lead(bucket_col).over(order),
+        "_first": F.min(bucket_col).over(whole),
+        "_last": F.max(bucket_col).over(whole),
+    })
+    gap = F.when(F.col("_next").isNull(), F.lit(0)).otherwise(
+        (F.timestamp_diff("MINUTE", F.col(bucket_col), F.col("_next")) / step).cast("long") - 1)
+    d = d.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), gap.cast("long"))))
+    out = d.select(
+        *keys,
+        F.timestamp_add("MINUTE", F.col("_k") * step, F.col(bucket_col)).alias(bucket_col),
+        *[F.when(F.col("_k") == 0, F.col(s)).alias(s) for s in signals],
+        "_first", "_last",
+    )
+    if with_position:
+        out = out.withColumns({
+            "position": (F.timestamp_diff("MINUTE", F.col("_first"), F.col(bucket_col)) / step).cast("long"),
+            "n_rows": (F.timestamp_diff("MINUTE", F.col("_first"), F.col("_last")) / step).cast("long") + 1,
+        })
+        return out.select(*keys, bucket_col, "position", "n_rows", *signals)
+    return out.select(*keys, bucket_col, *signals)
+
+
 def resample_to_grid(
     events: DataFrame,
     signals,
@@ -134,5 +178,6 @@ def resample_to_grid(
     exprs = _signal_exprs(signals)
     per_ts = signal_avg(events, exprs, keys, time_col, count_col=None, dedupe=dedupe)
     buckets = bucket_means(per_ts, list(exprs), keys, time_col, step_minutes, out_col)
-    grid = regular_grid(grid_bounds(buckets, keys, out_col), keys, step_minutes, out_col, with_position)
-    return grid.join(buckets, on=[*keys, out_col], how="left")
+    grid = fill_grid(buckets, list(exprs), keys, step_minutes, out_col, with_position)
+    cols = [*keys, out_col, *(["position", "n_rows"] if with_position else []), *exprs]
+    return grid.select(*cols)

@@ -20,6 +20,7 @@ from gridcast.config import (
 from gridcast.functions.calendar import calendar_columns
 from gridcast.functions.names import name_prefix, name_region, suffixed
 from gridcast.functions.numeric import nan_to_null, parse_decimal
+from gridcast.functions.timeparse import ntz_literal
 from gridcast.functions.timeparse import parse_time as parse_time_text
 from gridcast.operators import quality, regional, stats
 from gridcast.operators.interpolate import interpolate_cubic as _interpolate_cubic
@@ -79,8 +80,8 @@ def scan_signals(
     variant: str | None = None,
 ) -> DataFrame:
     """All signals of one dataset over ``[start, end)``, optionally one periodType variant."""
-    ev = _market(spark, root).where((F.col("ts") >= F.lit(start).cast("timestamp_ntz")) &
-                                    (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+    ev = _market(spark, root).where((F.col("ts") >= ntz_literal(start)) &
+                                    (F.col("ts") < ntz_literal(end)))
     if variant is not None:
         ev = ev.where(F.col("periodType") == F.lit(variant))
     ids = _datasets(spark, root).where(F.col("name") == F.lit(name)).select("dataset_id")
@@ -238,7 +239,7 @@ def compare_series(
         ids = d.where(F.col("name") == F.lit(name)).select("dataset_id")
         ev = read_table(spark, root, table).join(ids, "dataset_id", "left_semi").withColumn("_s", F.lit(1))
         g = resample_to_grid(ev, {"v": F.col(signal)}, keys=("_s",), out_col="ts", with_position=True)
-        g = g.where(F.col("ts").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+        g = g.where(F.col("ts").between(ntz_literal(start), ntz_literal(end)))
         if diff:
             g = _add_diffs(g, {"v": "dv"}, keys=("_s",), time_col="ts").withColumn("v", F.col("dv"))
         frames.append(g.select("ts", F.col("v").alias(f"value_{i}")))
@@ -523,7 +524,7 @@ def stitch_snapshots(
         any_value = F.lit(False)
         for n in names:
             any_value = any_value | F.col(n).isNotNull()
-        snap = wide.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")) &
+        snap = wide.where((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") < ntz_literal(hi)) &
                           any_value).select("ts", *names)
         _write(snap, f"{folder}/{label}")
         snaps[label] = read_snapshot(spark, f"{folder}/{label}", snap.schema)

@@ -131,6 +131,8 @@ def forest_scores(x_fit: np.ndarray, y_fit: np.ndarray, x_score: np.ndarray, n_t
     """Per-tree predictions (trees, rows) of a forest fitted on ``x_fit, y_fit``."""
     chunk = chunk or max(1, min(n_trees, CHUNK_CELLS // max(1, len(y_fit))))
     edges = bin_edges(x_fit, n_bins)
+    # Histograms only need as many bins as the features actually use.
+    n_bins = max(2, max(len(e) for e in edges) + 1)
     xb_fit, xb_score = to_bins(x_fit, edges), to_bins(x_score, edges)
     rng = np.random.default_rng(seed)
     out = []

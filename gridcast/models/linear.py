@@ -23,9 +23,72 @@ from pyspark.sql import types as T
 RCOND = 1e-12
 
 
-def moment_stats(rows: DataFrame, group: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
-    """Per group: n, feature means, label mean, covariance matrix (row-major) and feature-label covariances."""
+def _partial_moments(rows: DataFrame, group: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
+    """Per group, co-moments merged from per-partition partial moments (for many features).
+
+    Each partition reduces its rows of a group to (n, means, centred
+    cross-product matrix); the partials of a group are merged with the
+    pairwise update of Chan, Golub and LeVeque, so a group never gathers its
+    rows in one place.
+    """
+    k = len(features)
+    cols = [*features, label]
+    key_fields = [rows.schema[g] for g in group]
+    part_schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),
+                                T.StructField("mean", T.ArrayType(T.DoubleType())),
+                                T.StructField("m2", T.ArrayType(T.DoubleType()))])
+
+    def partials(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        out = []
+        for key, sub in pdf.groupby(list(group)):
+            key = key if isinstance(key, tuple) else (key,)
+            z = sub[cols].to_numpy(float)
+            mu = z.mean(axis=0)
+            c = z - mu
+            out.append((*key, len(z), mu.tolist(), (c.T @ c).ravel().tolist()))
+        yield pd.DataFrame(out, columns=[f.name for f in part_schema.fields])
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, mu, m2 = 0, None, None
+        for r in pdf.itertuples(index=False):
+            nb, mb, m2b = r.n, np.asarray(r.mean), np.asarray(r.m2).reshape(k + 1, k + 1)
+            if n == 0:
+                n, mu, m2 = nb, mb, m2b
+                continue
+            d = mb - mu
+            tot = n + nb
+            m2 = m2 + m2b + np.outer(d, d) * n * nb / tot
+            mu = mu + d * nb / tot
+            n = tot
+        cov = m2 / n
+        upper = [cov[i, j] for i in range(k) for j in range(k) if j >= i]
+        row = {g: pdf.iloc[0][g] for g in group}
+        row.update({"n": n, "mx": mu[:k].tolist(), "my": float(mu[k]), "cxx": upper, "cxy": cov[:k, k].tolist()})
+        return pd.DataFrame([row])
+
+    stat_schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),
+                                T.StructField("mx", T.ArrayType(T.DoubleType())), T.StructField("my", T.DoubleType()),
+                                T.StructField("cxx", T.ArrayType(T.DoubleType())),
+                                T.StructField("cxy", T.ArrayType(T.DoubleType()))])
+    casted = rows.select(*group, *[F.col(c).cast("double").alias(c) for c in cols])
+    return casted.mapInPandas(partials, part_schema).groupBy(*group).applyInPandas(merge, stat_schema)
+
+
+def moment_stats(rows: DataFrame, group: Sequence[str], features: Sequence[str], label: str,
+                 wide_limit: int = 16) -> DataFrame:
+    """Per group: n, feature means, label mean, covariance matrix (upper triangle) and feature-label covariances.
+
+    Up to ``wide_limit`` features use Spark's ``covar_pop`` aggregates; wider
+    inputs merge per-partition partial moments instead, since k^2 aggregate
+    expressions would make the plan itself too large.
+    """
     k = len(features)
+    if k > wide_limit:
+        return _partial_moments(rows, group, features, label)
     x = [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
     cxx = [F.covar_pop(x[i], x[j]) for i in range(k) for j in range(k) if j >= i]

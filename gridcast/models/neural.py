@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.models import layers as L
+from gridcast.session import shared_root
 
 # ---------------------------------------------------------------- presets
 
@@ -237,6 +238,7 @@ def train_network(
     group to starting weights.
     """
     spark: SparkSession = rows.sparkSession
+    shared_root(spark)
     rows = rows.where(F.col(split_col).isin("train", "validation")).select(group, key_col, x_col, y_col, split_col)
     stats = input_stats(rows, group, x_col, split_col)
     groups = sorted(stats)
@@ -259,7 +261,7 @@ def train_network(
     for g in groups:
         state[g] = (initial or {}).get(g) or init_params(net, n_in, _seed(seed, str(g)))
     history = []
-    rounds = math.ceil(epochs / local_epochs)
+    rounds = math.ceil(epochs / local_epochs) if groups else 0
     out_schema = T.StructType([T.StructField("g", T.StringType()), T.StructField("n", T.LongType()),
                                T.StructField("blob", T.BinaryType()), T.StructField("losses", T.BinaryType())])
     for rnd in range(rounds):
@@ -271,7 +273,10 @@ def train_network(
             import pyspark
 
             st, sts = pickle.loads(bc.value)
-            pdf = pd.concat(list(batches), ignore_index=True)
+            frames = list(batches)
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
             part = pyspark.TaskContext.get().partitionId()
             for g, sub in pdf.groupby(group):
                 key = g.item() if hasattr(g, "item") else g

@@ -74,11 +74,16 @@ def leaderboard(metrics: DataFrame, keys: Sequence[str] = ("model", "dataset_id"
     return agg.withColumn("rmse", F.sqrt("mean_mse"))
 
 
-def winners(board: DataFrame, model_order: Sequence[str], series: Sequence[str] = ("dataset_id",)) -> DataFrame:
-    """Per series, the model with the lowest mean MSE; ties go to the earlier model in ``model_order``."""
+def winners(board: DataFrame, model_order: Sequence[str], series: Sequence[str] = ("dataset_id",),
+            digits: int = 9) -> DataFrame:
+    """Per series, the model with the lowest mean MSE; ties go to the earlier model in ``model_order``.
+
+    Mean MSEs are compared rounded to ``digits`` places, so equal errors summed
+    in a different order still tie.
+    """
     order = F.array_position(F.array(*[F.lit(m) for m in model_order]), F.col("model"))
     return board.where(F.col("mean_mse").isNotNull()).groupBy(*series).agg(
-        F.min_by("model", F.struct(F.col("mean_mse"), order)).alias("model"))
+        F.min_by("model", F.struct(F.bround("mean_mse", digits), order)).alias("model"))
 
 
 def best_forecast(

@@ -39,8 +39,20 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(stack.alias("p")).select("p.col_a", "p.col_b", F.col("p.n").cast("long").alias("n"), "p.corr")
 
 
-def grouped_corr(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """Per group, the correlation of each feature with ``target``: one pass, then one row per feature."""
+def grouped_corr(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str,
+                 wide_limit: int = 16) -> DataFrame:
+    """Per group, the correlation of each feature with ``target``: one row per feature.
+
+    Up to ``wide_limit`` features are aggregated side by side in one pass;
+    beyond that the features are exploded into (feature, value) rows just
+    before the partial aggregate, which keeps the plan small for wide tables.
+    """
+    if len(features) > wide_limit:
+        long = df.select(*keys, F.col(target).alias("_y"), F.explode(F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])).alias("_f"))
+        agg = long.groupBy(*keys, F.col("_f.feature").alias("feature")).agg(
+            F.regr_count(F.col("_y"), F.col("_f.x")).cast("long").alias("n"), pearson(F.col("_y"), F.col("_f.x")).alias("corr"))
+        return agg.select(*keys, "feature", "n", "corr")
     aggs = []
     for i, f in enumerate(features):
         aggs += [F.regr_count(F.col(target), F.col(f)).alias(f"n{i}"), pearson(F.col(target), F.col(f)).alias(f"c{i}")]

@@ -20,6 +20,7 @@ from gridcast.operators import metrics
 from gridcast.plans import backtest as bt
 from gridcast.plans import neural_backtest as nb
 from gridcast.plans.training_table import CALENDAR, feature_names, per_target
+from gridcast.session import shared_root
 
 FAMILY_ORDER = ("linear", "forest", "dense", "conv_multi", "conv_single", "gru")
 
@@ -35,7 +36,11 @@ def family_results(
 ) -> tuple[DataFrame, DataFrame]:
     """``(errors, forecasts)``: ``model, dataset_id, horizon, mse`` and ``model, dataset_id, horizon, ts, prediction``."""
     feats = [*feature_names(regions), *CALENDAR]
-    series = per_target(grid, regions)
+    # The training table feeds six families; a checkpoint in the shared folder
+    # computes it once and keeps every family's plan small.
+    shared_root(grid.sparkSession)
+    grid = grid.checkpoint()
+    series = per_target(grid, regions).checkpoint()
     errors, forecasts = [], []
     if "linear" in families:
         models = bt.linear_models(series, feats, LINEAR_TOP_K)

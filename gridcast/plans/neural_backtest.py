@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridcast.config import HORIZONS, NEURAL_INPUTS, REGIONS
 from gridcast.models import neural
 from gridcast.operators.splits import SPLITS, part_range, split_bounds
+from gridcast.session import shared_root
 
 FAMILIES = {
     "dense": lambda targets, width: neural.dense_net(len(targets), width),
@@ -66,6 +67,8 @@ def backtest(grid: DataFrame, family: str, targets: Sequence[str], width: float
     """
     net = FAMILIES[family](targets, width)
     lr, batch, default_epochs = neural.TRAINING[family]
+    shared_root(grid.sparkSession)
+    grid = grid.checkpoint()
     rows = samples(grid, targets, inputs, horizons)
     models, stats, history = neural.train_network(rows, net, epochs or default_epochs, batch, lr,
                                                   local_epochs=local_epochs, seed=seed)

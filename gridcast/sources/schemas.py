@@ -1,7 +1,7 @@
 """Explicit schemas of the raw signal-service tables.
 
 Reading with a declared schema keeps a job independent of schema inference and
-fails fast when a file drifts from the contract.
+fails fast when a file drifts from its declared layout.
 """
 
 from pyspark.sql import types as T

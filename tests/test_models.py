@@ -145,3 +145,15 @@ def test_data_parallel_training_lowers_the_loss_on_several_partitions(spark):
     assert len(h) == 12 and h[-1].train_loss < h[0].train_loss and h[-1].val_loss < h[0].val_loss
     scored = neural.score(rows.where(F.col("split") == "validation"), net, models, stats, keep=("origin_ts",))
     assert scored.count() == 80
+
+
+def test_wide_inputs_merge_partial_moments_like_numpy(spark):
+    rng = np.random.default_rng(2)
+    k = 20
+    x = rng.normal(size=(300, k)) * np.linspace(1, 50, k)
+    y = x @ rng.normal(size=k) + rng.normal(size=300)
+    pdf = pd.DataFrame(x, columns=[f"f{i}" for i in range(k)]).assign(y=y, g=1)
+    df = spark.createDataFrame(pdf).repartition(5)
+    m = fit_linear(df, ["g"], [f"f{i}" for i in range(k)], "y").first()
+    beta = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0]
+    assert m.n_train == 300 and m.coef == pytest.approx(beta.tolist(), abs=1e-9)

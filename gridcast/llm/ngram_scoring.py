@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridcast.llm.token_blocks import (REQUEST, bucket_count, materialised, merged, mixed, pack, request,
-                                       token_blocks, unpack)
+                                       token_blocks, unpack, unpack_words, word_hashes)
 
 HELD_OUT, COUNTED, DELETED = 0, 1, 2
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -40,14 +40,14 @@ class _Tokens:
     them apart.
     """
 
-    def __init__(self, ids: bytes, hashes: bytes, lengths: bytes):
+    def __init__(self, ids: bytes, dictionary: bytes, lengths: bytes):
         words = unpack(lengths, np.int32).astype(np.int64)
         self.lengths = words + 1
         ends = np.cumsum(self.lengths) - 1
         h = np.full(int(self.lengths.sum()), _END, np.uint64)
         word = np.ones(len(h), bool)
         word[ends] = False
-        h[word] = unpack(hashes, np.uint64)[unpack(ids, np.uint32)]
+        h[word] = word_hashes(unpack_words(dictionary))[unpack(ids, np.uint32)]
         before = np.concatenate(([_START], h[:-1]))[:len(h)]
         before[ends - words] = _START
         one, pair = np.uint64(1), np.uint64(0xFFFFFFFFFFFFFFFE)
@@ -144,12 +144,12 @@ def score_texts(df: DataFrame, text: str = "text", part: str = "part") -> DataFr
     blocks = token_blocks(df.withColumn("_role", role), text, part="_role", lower=True).withColumn(
         "block", F.col("block") * 4 + F.col("part"))
     n_buckets = bucket_count(blocks, 2.0)
-    sequence = blocks.select("block", "part", "ids", "hashes", "lengths")
+    sequence = blocks.select("block", "part", "ids", "words", "lengths")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield request(row["block"], *_Tokens(row["ids"], row["hashes"], row["lengths"]).keys(), n_buckets)
+                yield request(row["block"], *_Tokens(row["ids"], row["words"], row["lengths"]).keys(), n_buckets)
 
     totals = materialised(_totals(sequence.mapInArrow(count, REQUEST)))
     vocabulary, tokens, deleted_tokens = (x or 0 for x in totals.agg(
@@ -159,7 +159,7 @@ def score_texts(df: DataFrame, text: str = "text", part: str = "part") -> DataFr
     def events(own: pa.Table, sent: pa.Table) -> pa.Table:
         out = []
         for row in own.to_pylist():
-            t = _Tokens(row["ids"], row["hashes"], row["lengths"])
+            t = _Tokens(row["ids"], row["words"], row["lengths"])
             rest = [a - b for a, b in zip(_counts(t, sent, "totals"), _counts(t, sent, "deleted"))]
             bucket, after, alone, _ = _terms(*rest, tokens - deleted_tokens, vocabulary)
             with np.errstate(divide="ignore"):
@@ -186,7 +186,7 @@ def score_texts(df: DataFrame, text: str = "text", part: str = "part") -> DataFr
         out = []
         for i in range(own.num_rows):
             row = own.slice(i, 1)
-            t = _Tokens(*(row[c][0].as_py() for c in ("ids", "hashes", "lengths")))
+            t = _Tokens(*(row[c][0].as_py() for c in ("ids", "words", "lengths")))
             token, context, pair = _counts(t, sent, "totals")
             bucket, after, alone, floor = _terms(token, context, pair, tokens, vocabulary)
             w = weights[bucket]
@@ -203,7 +203,7 @@ def score_texts(df: DataFrame, text: str = "text", part: str = "part") -> DataFr
                 names=arrow.names).cast(arrow))
         return pa.concat_tables(out) if out else arrow.empty_table()
 
-    docs = blocks.select("block", "part", "docs", "ids", "hashes", "lengths").withColumn(
+    docs = blocks.select("block", "part", "docs", "ids", "words", "lengths").withColumn(
         "docs", F.transform("docs", lambda d: F.struct(*[d[f.name].alias(f.name) for f in rest])))
     return docs.groupBy("block").cogroup(answers.select("block", "bucket", "totals").groupBy("block")).applyInArrow(
         score, result)

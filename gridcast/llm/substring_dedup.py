@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridcast.llm.token_blocks import (REQUEST, bucket_count, repeated_keys, request, token_blocks, unpack,
-                                       unpack_sorted, window_hashes)
+                                       unpack_sorted, unpack_words, window_hashes, word_hashes)
 
 #: Difference covers by period: every residue is a difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -35,10 +35,11 @@ def anchor_plan(window: int) -> tuple[int, tuple[int, ...], int]:
 class _Words:
     """The word hashes of one block, and which windows lie inside one document."""
 
-    def __init__(self, ids: bytes, hashes: bytes, lengths: bytes):
+    def __init__(self, ids: bytes, words: bytes, lengths: bytes):
+        self.words = unpack_words(words)
         self.lengths = unpack(lengths, np.int32).astype(np.int64)
         self.ids = unpack(ids, np.uint32)
-        self.h = unpack(hashes, np.uint64)[self.ids]
+        self.h = word_hashes(self.words)[self.ids]
         starts = np.cumsum(self.lengths) - self.lengths
         self.place = np.arange(len(self.h)) - np.repeat(starts, self.lengths)
         self.left = np.repeat(self.lengths, self.lengths) - self.place
@@ -88,23 +89,23 @@ def remove_repeats(df: DataFrame, text: str = "text", window: int = 35) -> DataF
     """
     period, cover, anchor = anchor_plan(window)
     df = df.drop("n_words", "n_removed")
-    blocks = token_blocks(df, text, keep_words=True)
+    blocks = token_blocks(df, text)
     cover_set = np.isin(np.arange(period), cover)
     n_anchor_buckets = bucket_count(blocks, len(cover) / period)
     n_window_buckets = bucket_count(blocks)
-    sequence = blocks.select("block", "ids", "hashes", "lengths")
+    sequence = blocks.select("block", "ids", "words", "lengths")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                w = _Words(row["ids"], row["hashes"], row["lengths"])
+                w = _Words(row["ids"], row["words"], row["lengths"])
                 at = w.starts(anchor) & cover_set[w.place % period]
                 yield request(row["block"], *np.unique(w.hashes(anchor)[at], return_counts=True), n_anchor_buckets)
 
     def extend(own: pa.Table, shared: pa.Table) -> pa.Table:
         out = []
         for row in own.to_pylist():
-            w = _Words(row["ids"], row["hashes"], row["lengths"])
+            w = _Words(row["ids"], row["words"], row["lengths"])
             hit = w.starts(anchor) & cover_set[w.place % period]
             hit[hit] = _member(w.hashes(anchor)[hit], _answers(shared))
             at = w.starts(window) & _runs(hit, 0, period - 1)
@@ -120,10 +121,10 @@ def remove_repeats(df: DataFrame, text: str = "text", window: int = 35) -> DataF
         keys, out = _answers(shared), []
         for i in range(own.num_rows):
             row = own.slice(i, 1)
-            w = _Words(*(row[c][0].as_py() for c in ("ids", "hashes", "lengths")))
+            w = _Words(*(row[c][0].as_py() for c in ("ids", "words", "lengths")))
             at = w.starts(window) & _member(w.hashes(window), keys)
             gone = _runs(at, window - 1, 0)
-            words = row["words"].combine_chunks().flatten().take(pa.array(w.ids[~gone])).to_pylist()
+            words = w.words.take(pa.array(w.ids[~gone])).to_pylist()
             before = np.concatenate(([0], np.cumsum(~gone)))
             ends = np.concatenate(([0], np.cumsum(w.lengths)))
             kept = before[ends]

@@ -2,12 +2,11 @@
 
 Counting word sequences over a large corpus moves one row per occurrence if it
 is written as a plain explode and group-by. Here documents are first written as
-*blocks* of about a million words: numbers into the block's own dictionary, plus
-a 64-bit hash for each of its distinct words. A block then sends each of its
-distinct keys once, in sorted and compressed runs, to the *bucket* that owns the
-key's range. The bucket adds up what all blocks hold and answers each of them. A
-key that a third of all documents contain is therefore one entry per block, and
-no group grows with the number of its occurrences.
+*blocks* of about a million words, as numbers into the block's own dictionary. A
+block then sends each of its distinct 64-bit keys once, in sorted and compressed
+runs, to the *bucket* that owns the key's range. The bucket adds up what all
+blocks hold and answers each of them. A key that a third of all documents contain
+is therefore one entry per block, and no group grows with its occurrences.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,22 +96,31 @@ def window_hashes(h: np.ndarray, length: int) -> np.ndarray:
         power *= 2
 
 
+def pack_words(words: pa.Array) -> bytes:
+    """Distinct words as one compressed text."""
+    return pack(np.frombuffer(" ".join(words.to_pylist()).encode(), np.uint8))
+
+
+def unpack_words(data: bytes) -> pa.Array:
+    text = unpack(data, np.uint8).tobytes().decode()
+    return pc.split_pattern(pa.array([text] if text else [], pa.large_string()), " ").flatten()
+
+
 def token_blocks(df: DataFrame, text: str = "text", part: str | None = None, lower: bool = False,
-                 keep_words: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write the documents of ``df`` as blocks and return the written table.
 
     Columns: ``block`` (unique number), ``part`` (the value of column ``part``,
     else 0; one per block), ``docs`` (all other columns of its documents, as
     structs), ``lengths`` (words of each document), ``ids`` (words as numbers into
-    the block's dictionary), ``hashes`` (a hash of each dictionary entry),
-    ``words`` (the dictionary itself if ``keep_words``, else null) and ``n_words``.
+    the block's dictionary), ``words`` (the dictionary) and ``n_words``.
     """
     rest = T.StructType([f for f in df.schema if f.name not in (text, part)])
     schema = T.StructType([
         T.StructField("block", T.LongType()), T.StructField("part", T.IntegerType()),
         T.StructField("docs", T.ArrayType(rest)), T.StructField("lengths", T.BinaryType()),
-        T.StructField("ids", T.BinaryType()), T.StructField("hashes", T.BinaryType()),
-        T.StructField("words", T.ArrayType(T.StringType())), T.StructField("n_words", T.LongType())])
+        T.StructField("ids", T.BinaryType()), T.StructField("words", T.BinaryType()),
+        T.StructField("n_words", T.LongType())])
     arrow = to_arrow_schema(schema)
     struct = arrow.field("docs").type.value_type
     source = df.select(
@@ -133,8 +142,7 @@ def token_blocks(df: DataFrame, text: str = "text", part: str | None = None, low
                         pa.ListArray.from_arrays(pa.array([0, j - i], pa.int32()), docs).cast(arrow.field("docs").type),
                         pa.array([pack(lengths.astype(np.int32))], pa.binary()),
                         pa.array([pack(np.asarray(coded.indices).astype(np.uint32))], pa.binary()),
-                        pa.array([pack(word_hashes(coded.dictionary))], pa.binary()),
-                        pa.array([coded.dictionary.to_pylist() if keep_words else None], pa.list_(pa.string())),
+                        pa.array([pack_words(coded.dictionary)], pa.binary()),
                         pa.array([len(words)], pa.int64())], schema=arrow)
                     block += 1
 

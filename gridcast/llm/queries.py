@@ -7,11 +7,17 @@ operation made: document numbers, sizes and checksums instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.budget_mixing import mix_sources
+from gridcast.llm.fit_packing import pack_documents
 from gridcast.llm.ngram_scoring import COUNTED, DELETED, HELD_OUT, score_texts
+from gridcast.llm.shuffled_shards import shard_shuffled
 from gridcast.llm.substring_dedup import remove_repeats
+from gridcast.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +43,31 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed",
                           F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokenise every document and pack the pieces into sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how many words of each document a mix of one and a half times the corpus takes."""
+    mixed = mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents, whole texts included, to 16 shards in random order; report their places and checksums."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return shard_shuffled(_table(spark, folder, "documents"), 16).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a classifier fitted on four of five folds of the labelled ones."""
+    documents, held_out = _table(spark, folder, "documents"), _fold("doc_id", 5) == 0
+    model = fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "score", "predicted")

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.budget_mixing import mix_sources
 from gridcast.llm.fit_packing import pack_documents
+from gridcast.llm.license_rules import detect_licenses
 from gridcast.llm.ngram_scoring import COUNTED, DELETED, HELD_OUT, score_texts
+from gridcast.llm.order_minhash import near_duplicates
+from gridcast.llm.posting_lists import nearest_vectors
+from gridcast.llm.quantised_links import linked_vectors
 from gridcast.llm.shuffled_shards import shard_shuffled
 from gridcast.llm.substring_dedup import remove_repeats
 from gridcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -71,3 +75,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
     return score_toxicity(documents.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the class of its near copies; the one with the smallest number is kept."""
+    classes = near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    return classes.select("doc_id", "class_id", "kept")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the vectors with a cosine of 0.9 or more to each vector, and name its component of such links."""
+    return linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth vector."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Report the licenses that every document names."""
+    found = detect_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    start, named = F.col("phrases.start"), F.array_distinct("phrases.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(start).alias("first_word"), F.array_max(start).alias("last_word"),
+        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, "detections.label")), ",").alias("labels"),
+        F.greatest(F.coalesce(F.array_max("detections.sure"), F.lit(0.0)), F.when(F.size("phrases") > 0, 1.0)).alias("score"))

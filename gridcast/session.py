@@ -2,8 +2,8 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 (every executor can read it, and it survives a lost executor). Only a local
-session without that setting gets a fresh temporary folder, which is then set
-as its checkpoint folder.
+session without that setting gets a fresh temporary folder as its checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ _KEY = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
-    root = spark.conf.get(_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(_KEY, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {_KEY} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="gridcast-")
-        spark.conf.set(_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

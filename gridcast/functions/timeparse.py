@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Day-first export time: d/m/yyyy H:MM with optional :SS (one- or two-digit day,
 # month and hour).
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:([0-5]\d))?$"
 # ISO time: yyyy-mm-dd HH:MM:SS.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:
@@ -21,7 +21,7 @@ def parse_time(text) -> Column:
 
     Parts are extracted by pattern and assembled with ``try_make_timestamp_ntz``,
     so no session time zone is involved and impossible dates (31/02, month 13,
-    hour 24) give NULL instead of an error.
+    hour 24, second 60) give NULL instead of an error.
     """
     t = F.col(text) if isinstance(text, str) else text
     t = F.regexp_replace(t, r"^ +| +$", "")

@@ -199,10 +199,10 @@ def add_diffs(spark: SparkSession, root: str) -> DataFrame:
     return g.select("dataset_id", "hour", "price", "d_price", "d_price_next")
 
 
-def time_shift(spark: SparkSession, root: str, n: int = 1, fill: float | None = None) -> DataFrame:
+def time_shift(spark: SparkSession, root: str, n: int = 24, fill: float | None = None) -> DataFrame:
     """Hourly price moved ``n`` rows earlier; only the vacated last rows take ``fill``."""
     g = _time_shift(_hourly_price(spark, root), ["price"], n, fill, suffix="_shifted")
-    return g.select("dataset_id", "hour", "price", "price_shifted")
+    return g.select("dataset_id", "hour", "price", F.col("price_shifted").alias("shifted"))
 
 
 def interpolate_cubic(spark: SparkSession, root: str, trailing: str = "cubic") -> DataFrame:
@@ -328,7 +328,7 @@ def horizon_corr(spark: SparkSession, root: str, horizons: int = HORIZONS) -> Da
 def top_features(spark: SparkSession, root: str, k: int = LINEAR_TOP_K, absolute: bool = False) -> DataFrame:
     """The top-k features per series and horizon by signed correlation with the future price."""
     return stats.top_features(horizon_corr(spark, root), k, absolute=absolute).select(
-        "dataset_id", "horizon", "feature", "corr", F.col("rank").cast("int"))
+        "dataset_id", "horizon", "feature", F.col("rank").cast("int"))
 
 
 def price_horizon_slice(spark: SparkSession, root: str) -> DataFrame:

@@ -201,3 +201,8 @@ def test_snapshots_round_trip_and_stitch(spark, tmp_path):
     s = stitch_snapshots({"A": ra, "B": rb}).collect()
     assert len(s) == 6 and [(r.ts, r.snapshot) for r in s][2:4] == [(hours(2), "A"), (hours(2), "B")]
     assert s[0].price_SA is None and s[-1].price_NSW is None
+
+
+def test_parse_time_rejects_second_60(spark):
+    df = spark.createDataFrame([("1/2/2025 10:00:59",), ("1/2/2025 10:00:60",), ("2025-02-01 10:00:60",)], "t string")
+    assert [r[0] for r in df.select(parse_time("t")).collect()] == [dt.datetime(2025, 2, 1, 10, 0, 59), None, None]

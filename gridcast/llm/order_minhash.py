@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import smallest_reachable
@@ -23,6 +25,8 @@ from gridcast.llm.words import slices, split_words
 
 #: Sketches per text, and word runs per sketch.
 SKETCHES, RUNS = 12, 2
+#: 64-bit numbers in the bitmap of a text's differences from a centre.
+LONGS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,16 +70,15 @@ def sketches(keys: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
     return out
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, words: int, threshold: float) -> tuple[float, float]:
-    """Shared share of two texts' word runs, aligned in order and regardless of order.
+def aligned_similarity(x: np.ndarray, y: np.ndarray, threshold: float) -> float:
+    """Shared share of two texts' word runs, aligned in order.
 
-    ``a`` and ``b`` are word hashes. The alignment is the longest chain of common
-    runs that rises in both texts. A pair that reaches ``threshold`` shifts by no
-    more than the runs one text may have over the other, so only common runs in
-    that band around the diagonal take part.
+    ``x`` and ``y`` are the keys of their labelled runs. The alignment is the
+    longest chain of common runs that rises in both texts. A pair that reaches
+    ``threshold`` shifts by no more than the runs one text may have over the other,
+    so only common runs in that band around the diagonal take part.
     """
-    x, y = (labelled_runs(t, np.zeros(len(t), np.int64), min(words, len(t)))[0] for t in (a, b))
-    common, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= (1 / threshold - 1) * max(len(x), len(y)) + 1
     order = np.argsort(i[near])
     j = j[near][order]
@@ -87,7 +90,23 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, words: int, threshold: floa
             k = bisect_left(tails, p)
             tails[k:k + 1] = [p]
         chain = len(tails)
-    return chain / max(len(x) + len(y) - chain, 1), len(common) / max(len(x) + len(y) - len(common), 1)
+    return chain / max(len(x) + len(y) - chain, 1)
+
+
+def difference(x: np.ndarray, y: np.ndarray) -> tuple[int, int, bytes]:
+    """How many runs two texts share, and a bitmap of the runs that only one of them has.
+
+    The number between them says how many of those runs fell on a bit already set.
+    """
+    only = np.setxor1d(x, y, assume_unique=True)
+    bits = np.zeros(64 * LONGS, np.uint8)
+    bits[only % np.uint64(len(bits))] = 1
+    return (len(x) + len(y) - len(only)) // 2, len(only) - int(bits.sum()), np.packbits(bits).tobytes()
+
+
+def most_shared() -> Column:
+    """Bits set in both bitmaps of a pair."""
+    return reduce(add, (F.bit_count(F.col(f"bits.b{k}").bitwiseAND(F.col(f"other_bits.b{k}"))) for k in range(LONGS)))
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -97,11 +116,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     Two texts are linked if at least ``threshold`` of their labelled runs of
     ``words`` words agree in order. Equal word sequences are one text from the
     start. Texts that share a sketch are first compared with one text among them,
-    the centre. Texts unlike it are then compared with each other, and with the
-    centre's copies where that could still give a link: the share of common runs is
-    a metric, so a text less than ``2 * threshold - 1`` like the centre cannot match
-    a copy of it. No group is cut or skipped, and the copies of a large group are
-    never paired with each other.
+    the centre: the one that shares sketches with most texts. That joins most
+    copies of a large group, and copies already in one class are never paired.
+    For two texts of different classes, what each shares with the centre and the
+    differences from it that both have bound the runs they can have in common; they
+    are compared only if that bound reaches ``threshold``. No group is cut or
+    skipped.
 
     Returns the rows of ``df`` with ``class_id`` (the smallest key of the group) and
     ``kept`` (whether the row has that key), replacing columns so named. Null or
@@ -138,8 +158,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     texts = signed.where("node is not null and id is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
     members = materialised(texts.select("node", "id", "n", F.explode("sketches").alias("bucket")))
-    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = members.join(centres.drop("size"), "bucket")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = members.join(sizes, "bucket")
+    typical = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    shared = materialised(shared.drop("size").join(typical, "node"))
+    centres = shared.groupBy("bucket").agg(F.max(F.struct("met", "node")).getField("node").alias("centre"))
+    shared = shared.drop("met").join(centres, "bucket")
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,30 +179,58 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     sequences = materialised(source.join(wanted, "id").select("node", "text").dropDuplicates(["node"]).mapInArrow(
         coded, "node bigint, words binary"))
 
+    def runs(texts: pa.Array) -> Iterator[np.ndarray]:
+        for t in texts:
+            h = np.frombuffer(t.as_py(), np.uint32).astype(np.uint64)
+            yield labelled_runs(h, np.zeros(len(h), np.int64), min(words, len(h)))[0]
+
+    bitmap = [f"b{k}" for k in range(LONGS)]
+
+    def with_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            got = [(aligned_similarity(x, y, threshold), len(x), *difference(x, y))
+                   for x, y in zip(runs(batch["x"]), runs(batch["y"]))]
+            aligned, size, common, hidden, bits = zip(*got) if got else ([], [], [], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], pa.array(aligned, pa.float64()), pa.array(size, pa.int64()),
+                 pa.array(common, pa.int64()), pa.array(hidden, pa.int64()),
+                 pa.StructArray.from_arrays(
+                     [pa.array(c) for c in np.frombuffer(b"".join(bits), np.int64).reshape(-1, LONGS).T], bitmap)],
+                names=["a", "b", "aligned", "centre_n", "common", "hidden", "bits"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            got = [aligned_similarity(np.frombuffer(x, np.uint32).astype(np.uint64), np.frombuffer(y, np.uint32).astype(
-                np.uint64), words, threshold) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array([g[0] for g in got], pa.float64()),
-                                              pa.array([g[1] for g in got], pa.float64())], names=["a", "b", "aligned", "common"])
+            got = [aligned_similarity(x, y, threshold) for x, y in zip(runs(batch["x"]), runs(batch["y"]))]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(got, pa.float64())], names=["a", "b", "aligned"])
 
-    def compared(pairs: DataFrame) -> DataFrame:
+    def side_by_side(pairs: DataFrame) -> DataFrame:
         left = sequences.select(F.col("node").alias("a"), F.col("words").alias("x"))
         right = sequences.select(F.col("node").alias("b"), F.col("words").alias("y"))
-        return materialised(pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(
-            compare, "a bigint, b bigint, aligned double, common double"))
-
-    comparable = f"least(n, m) >= {threshold} * greatest(n, m)"
-    first = compared(shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
-    judged = shared.join(first, (F.col("centre") == F.col("a")) & (F.col("node") == F.col("b"))).select(
-        "bucket", "node", "n", "aligned", "common")
-    apart = judged.where(F.col("aligned") < threshold)
-    other = judged.select("bucket", F.col("node").alias("other"), F.col("n").alias("m"), F.col("aligned").alias("with_centre"))
-    rest = apart.join(other.where(F.col("with_centre") < threshold), "bucket").where("node < other").unionByName(
-        apart.where(F.col("common") >= 2 * threshold - 1).join(other.where(F.col("with_centre") >= threshold), "bucket"))
-    second = compared(rest.where(comparable).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias(
-        "b")).distinct())
-    links = first.unionByName(second).where(F.col("aligned") >= threshold).select("a", "b")
+        return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
+
+    first = materialised(side_by_side(
+        shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()).mapInArrow(
+        with_centre, "a bigint, b bigint, aligned double, centre_n bigint, common bigint, hidden bigint, "
+                     f"bits struct<{', '.join(f'{b}: bigint' for b in bitmap)}>"))
+    links = first.where(F.col("aligned") >= threshold).select("a", "b")
+    roots = smallest_reachable(links)
+    judged = (shared.join(first, (F.col("centre") == F.col("a")) & (F.col("node") == F.col("b")))
+              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+              .join(roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left")
+              .withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre"))
+              .select("bucket", "node", "n", "root", "apart", "centre_n", "common", "hidden", "bits"))
+    other = judged.drop("centre_n").select("bucket", *[F.col(c).alias(f"other_{c}") for c in judged.columns if c not in (
+        "bucket", "centre_n")])
+    both = F.col("common") + F.col("other_common") - F.col("centre_n")
+    apart_by = F.col("centre_n") + F.least(F.col("n") - 2 * F.col("common"), F.col("other_n") - 2 * F.col("other_common"))
+    needed = (threshold * (F.col("n") + F.col("other_n")) - 1e-6) / (1 + threshold)
+    rest = judged.where("apart").join(other, (judged["bucket"] == other["bucket"]) & (F.col("root") != F.col("other_root")) & (
+        ~F.col("other_apart") | (F.col("node") < F.col("other_node"))) & (
+        both + apart_by >= needed) & (both + F.least("hidden", "other_hidden") + most_shared() >= needed))
+    second = materialised(side_by_side(rest.select(
+        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()).mapInArrow(
+        compare, "a bigint, b bigint, aligned double"))
+    links = links.unionByName(second.where(F.col("aligned") >= threshold).select("a", "b"))
 
     groups = texts.select("node", "id").join(smallest_reachable(links), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))

@@ -202,3 +202,24 @@ def test_toxicity_is_recognised_in_held_out_sentences(spark):
     lambda df: score_texts(df.withColumn("part", F.lit(COUNTED)))])
 def test_empty_tables_give_no_rows(spark, operation):
     assert operation(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_variants_of_one_text_are_grouped_as_by_brute_force(spark):
+    """Made-up variants of one text, up to 12 changed words each, so many differ from each other and from the original."""
+    rng, base = random.Random(5), prose(77, 150, 10**6).split()
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for p in rng.sample(range(150), rng.randrange(13)):
+            words[p] = f"x{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    runs = [{tuple(t.split()[i:i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert 1 < len(set(group)) < len(texts)
+    assert [got[i] for i in range(len(texts))] == group

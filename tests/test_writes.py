@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -135,3 +136,21 @@ def test_upsert_merge_rerun_leaves_table_unchanged(spark, tmp_path):
     assert t1.sort_values(key).reset_index(drop=True).equals(t2.sort_values(key).reset_index(drop=True))
     assert spark.read.parquet(os.path.join(folder, "hourly")).count() == stored
     assert n_files > 0
+
+
+def test_merge_stopped_between_its_two_writes_is_completed_by_a_rerun(spark, tmp_path, monkeypatch):
+    rows = [(i, "d1", dt.datetime(2025, 9, 1, i), "Actual", 10.0 + i, 1.0, dt.datetime(2025, 9, 2)) for i in range(4)]
+    ev = spark.createDataFrame(rows, MARKET_EVENTS)
+    folder = str(tmp_path / "stopped")
+    merge_events(spark, ev.where("event_id < 2"), folder)
+
+    def stop(_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr("gridcast.streaming.incremental.hourly_price", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_events(spark, ev, folder)
+    merge_events(spark, ev, folder)
+    got = {r.hour.hour: r.price for r in current_hourly(spark, folder).collect()}
+    assert got == {0: 10.0, 1: 11.0, 2: 12.0, 3: 13.0}

@@ -4,11 +4,13 @@ Centroids come from halving a bounded sample again and again, so lists are about
 equally long. A graph of near centroids, small enough for every task's memory,
 finds the lists closest to a vector. Vectors near a boundary are stored in several
 lists, and a query reads the lists whose centroids are not much farther than its
-nearest one. Distances are then computed from the original vectors.
+nearest one. The more lists there are, the more a query may read: near vectors are
+then spread over more of them. Distances are then computed from the original vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,9 +66,14 @@ class CentroidGraph:
 
         All searches walk the graph at once: each keeps its best ``width``
         centroids and looks at their neighbours until nothing better turns up.
+        Where that would look at as many centroids as there are, all are compared.
         """
         n = len(self.centroids)
         width = min(width, n)
+        if width * self.joined.shape[1] >= n:
+            d = self.square - 2 * x @ self.centroids.T
+            best = np.argsort(d, axis=1, kind="stable")[:, :width]
+            return best, np.sqrt(np.maximum(np.take_along_axis(d, best, 1) + (x ** 2).sum(1)[:, None], 0))
         best = np.tile(np.linspace(0, n - 1, width).astype(np.int64), (len(x), 1))
         before = -1.0
         while True:
@@ -87,9 +94,10 @@ def nearest_vectors(df: DataFrame, is_query: Column, key: str = "vec_id", vector
                     store_ratio: float = 1.15, probes: int = 64, search_ratio: float = 1.4, seed: int = 17) -> DataFrame:
     """The ``k`` nearest other rows found for each query row, by Euclidean distance.
 
-    Centroids are fitted on at most about ``sample`` rows; every row is stored, in
-    up to ``replicas`` lists whose centroids are within ``store_ratio`` of its
-    nearest. A query reads up to ``probes`` lists within ``search_ratio``. Returns
+    Centroids are fitted on about ``sample`` rows, or 16 for each list if that is
+    more; every row is stored, in up to ``replicas`` lists whose centroids are within
+    ``store_ratio`` of its nearest. A query reads up to ``probes`` lists within
+    ``search_ratio``, or four times the square root of their number if that is more. Returns
     ``query_id``, ``rank`` (from 1; ties to the smaller key), ``vec_id`` and
     ``score``, the distance in double precision. Null or zero vectors and those with
     null or infinite components take no part.
@@ -100,16 +108,20 @@ def nearest_vectors(df: DataFrame, is_query: Column, key: str = "vec_id", vector
     result = "query_id bigint, rank int, vec_id bigint, score double"
     if not n:
         return df.sparkSession.createDataFrame([], result)
+    n_lists = min(n // list_rows + 1, most_lists)
+    sample, probes = max(sample, 16 * n_lists), max(probes, 4 * math.isqrt(n_lists))
     luck = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
     drawn = np.stack(rows.where(luck < sample / n).orderBy("id").toPandas()["v"] if n > 100 else rows.toPandas()["v"])
     graph = df.sparkSession.sparkContext.broadcast(
-        CentroidGraph(balanced_centroids(drawn, min(n // list_rows + 1, most_lists), seed)))
+        CentroidGraph(balanced_centroids(drawn, n_lists, seed)))
 
     def assign(width: int, ratio: float):
+        step = max(min(1024, 65_536 // width), 1)
+
         def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1024):
-                    part = batch.slice(at, 1024)
+                for at in range(0, batch.num_rows, step):
+                    part = batch.slice(at, step)
                     x = np.asarray(part["v"].flatten()).reshape(part.num_rows, -1)
                     best, d = graph.value.nearest(x, width)
                     row, place = np.nonzero(d <= ratio * d[:, :1] + 1e-12)

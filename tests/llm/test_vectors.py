@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,18 @@ def test_search_finds_nearly_all_nearest_vectors(table, vectors):
     assert hits >= 0.9 * len(rows)
 
 
+def test_search_finds_nearly_all_nearest_of_many_lists(spark):
+    """Without clusters, near vectors are spread over far more lists than there are near vectors."""
+    x = np.random.default_rng(1).normal(size=(20_000, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    found = nearest_vectors(df, F.col("vec_id") % 200 == 0, list_rows=10).toPandas().groupby("query_id")["vec_id"].agg(set)
+    likeness = x[::200] @ x.T
+    likeness[np.arange(100), np.arange(0, len(x), 200)] = -1
+    nearest = np.argsort(-likeness, axis=1)[:, :10]
+    assert sum(len(found[200 * i] & set(near)) for i, near in enumerate(nearest.tolist())) >= 0.9 * nearest.size
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.0], 0)], SCHEMA)
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_vectors(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [

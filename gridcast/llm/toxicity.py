@@ -7,6 +7,10 @@ counting less. The classifier sees a text through *landmarks*: terms that are
 typical of one class in the labelled sample. A text's kernel value for a landmark
 is that of its most similar term, and the Nyström map turns the landmark values
 into features for a linear machine.
+
+The more terms a text has, the more of them resemble a landmark by chance. So long
+texts are read in passages of about the length of the texts that the machine was
+fitted on, and a text's odds of being toxic are the mean of its passages' odds.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridcast.llm.token_blocks import materialised
-from gridcast.llm.words import slices, split_words
+from gridcast.llm.words import WORD, slices, split_words
 
 #: Longest span of a shared subsequence of three letters, and the weight of each letter of span.
 SPAN, DECAY = 6, 0.6
@@ -34,6 +38,8 @@ PIECE = 8
 NEAR = 0.3
 #: Distinct words whose kernel values a worker remembers.
 REMEMBERED = 1_500_000
+#: A passage length that no text reaches.
+WHOLE = 1 << 40
 #: Lengths of the beginnings of terms that may become landmarks; many endings share a beginning.
 STEMS = (4, 5, 6, 8)
 #: Digits and signs that stand in for letters.
@@ -133,32 +139,37 @@ class TermReader:
             self._learn(new)
         return np.array([self.known[w] for w in words], np.int64)
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text and landmark, the kernel value of the text's most similar term.
+    def features(self, texts: pa.Array, passage: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each passage and landmark, the kernel value of the passage's most similar term; where each text starts.
 
-        A run of three or more single letters is read as one term, so that
-        spaced-out words are seen.
+        Texts are read in equal passages of about ``passage`` words, at least one
+        for each text. A run of three or more single letters is read as one term
+        of the passage it starts in, so that spaced-out words are seen.
         """
         words, lengths = split_words(texts)
-        out = np.zeros((len(lengths), len(self.landmarks.terms)), np.float32)
+        parts = np.maximum((lengths + passage // 2) // passage, 1)
+        starts = np.cumsum(parts) - parts
+        out = np.zeros((parts.sum(), len(self.landmarks.terms)), np.float32)
         if not len(words):
-            return out
+            return out, starts
         coded = words.dictionary_encode()
         row = self.look_up(coded.dictionary.to_pylist())[np.asarray(coded.indices)]
         doc = np.repeat(np.arange(len(lengths)), lengths)
+        place = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        part = starts[doc] + place * parts[doc] // lengths[doc]
         edge = np.flatnonzero(np.diff(np.where(row < 0, doc + 1, 0), prepend=0, append=0))
         runs = [(a, b) for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()) if row[a] < 0 and b - a >= 3]
         if runs:
             joined = ["".join(map(chr, -row[a:b])) for a, b in runs]
             kernel = self.landmarks.kernel(joined)
-            np.maximum.at(out, doc[[a for a, _ in runs]], np.where(kernel > NEAR, kernel, 0))
+            np.maximum.at(out, part[[a for a, _ in runs]], np.where(kernel > NEAR, kernel, 0))
         near = row > 0
-        row, doc = row[near], doc[near]
-        cuts = np.flatnonzero(np.diff(doc, prepend=-1))
+        row, part = row[near], part[near]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
         if len(cuts):
             self.rows = [np.concatenate(self.rows)]
-            out[doc[cuts]] = np.maximum(out[doc[cuts]], np.maximum.reduceat(self.rows[0][row], cuts))
-        return out
+            out[part[cuts]] = np.maximum(out[part[cuts]], np.maximum.reduceat(self.rows[0][row], cuts))
+        return out, starts
 
 
 @lru_cache(maxsize=2)
@@ -168,20 +179,25 @@ def _reader(terms: tuple[str, ...]) -> TermReader:
 
 @dataclass
 class ToxicityModel:
-    """Landmarks, their Nyström map, and a linear machine with a probability scale."""
+    """Landmarks, their Nyström map, a linear machine with a probability scale, and the words in a passage."""
 
     landmarks: Landmarks
     map: np.ndarray
     weights: np.ndarray
     scale: tuple[float, float]
+    passage: int
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """Probability that each text is toxic."""
-        return _probability(_reader(tuple(self.landmarks.terms)).features(texts) @ self.map, self.weights, self.scale)
+        """Probability that each text is toxic.
 
-
-def _probability(x: np.ndarray, w: np.ndarray, scale: tuple[float, float]) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(scale[0] * (x @ w[:-1] + w[-1]) + scale[1], -30, 30)))
+        If one passage of a toxic text is toxic and any of them may be it, the
+        text's odds are the mean of its passages' odds, however many there are.
+        """
+        x, starts = _reader(tuple(self.landmarks.terms)).features(texts, self.passage)
+        margin = x @ self.map @ self.weights[:-1] + self.weights[-1]
+        odds = np.exp(np.clip(self.scale[0] * margin + self.scale[1], -30, 30))
+        odds = np.add.reduceat(odds, starts) / np.diff(starts, append=len(odds))
+        return odds / (1 + odds)
 
 
 def fit_machine(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[np.ndarray, tuple[float, float]]:
@@ -243,8 +259,10 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: str
                 yield pa.RecordBatch.from_arrays([parts.dictionary, pa.array(yes.astype(np.int64)),
                                                   pa.array(no.astype(np.int64))], names=["term", "yes", "no"])
 
-    n = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("_label").alias("toxic")).first()
+    n = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("_label").alias("toxic"),
+                 F.avg(F.regexp_count("_text", F.lit(WORD))).alias("words")).first()
     toxic, clean = n["toxic"] or 0, n["n"] - (n["toxic"] or 0)
+    passage = max(round(n["words"] or 0), 1)
     contrast = F.log((F.col("yes") + 0.5) / (toxic + 1)) - F.log((F.col("no") + 0.5) / (clean + 1))
     typical = (rows.mapInArrow(held, "term string, yes bigint, no bigint").where(F.length("term") >= 4)
                .groupBy("term").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
@@ -259,13 +277,13 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: str
     landmarks = Landmarks(terms or ["none"])
     if not toxic or not clean:
         part = np.log((toxic + 0.5) / (clean + 0.5))
-        return ToxicityModel(landmarks, np.eye(len(landmarks.terms)), np.zeros(len(landmarks.terms) + 1), (0.0, part))
+        return ToxicityModel(landmarks, np.eye(len(landmarks.terms)), np.zeros(len(landmarks.terms) + 1), (0.0, part), passage)
     names = [f"k{i}" for i in range(len(landmarks.terms))]
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in slices(batch["_text"], 4 << 20):
-                x = _reader(tuple(landmarks.terms)).features(batch["_text"].slice(i, j - i))
+                x = _reader(tuple(landmarks.terms)).features(batch["_text"].slice(i, j - i), WHOLE)[0]
                 yield pa.RecordBatch.from_arrays([batch["_label"].slice(i, j - i), pa.FixedSizeListArray.from_arrays(
                     pa.array(x.ravel()), len(names)).cast(pa.list_(pa.float32()))], names=["label", "x"])
 
@@ -273,7 +291,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: str
     values, vectors = np.linalg.eigh(landmarks.weights.T @ landmarks.weights)
     kept = values > 1e-3
     nystrom = vectors[:, kept] / np.sqrt(values[kept])
-    return ToxicityModel(landmarks, nystrom, *fit_machine(np.stack(data["x"]) @ nystrom, data["label"].to_numpy(float)))
+    return ToxicityModel(landmarks, nystrom, *fit_machine(np.stack(data["x"]) @ nystrom, data["label"].to_numpy(float)), passage)
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

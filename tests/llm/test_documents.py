@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from gridcast.llm.order_minhash import near_duplicates
 from gridcast.llm.shuffled_shards import shard_shuffled
 from gridcast.llm.substring_dedup import remove_repeats
 from gridcast.llm.toxicity import fit_toxicity, score_toxicity
+from tests.conftest import data_dir
 
 #: ``size``, ``shard`` and ``class_id`` clash with columns that operations add.
 SCHEMA = "doc_id long, text string, source string, size string, shard string, class_id string"
@@ -197,6 +199,20 @@ def test_toxicity_is_recognised_in_held_out_sentences(spark):
     assert sum(held_out) >= 0.9 * len(held_out)
 
 
+def test_long_clean_texts_are_not_called_toxic_in_any_language(spark):
+    folder, held_out = data_dir("sf0.1"), F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    df, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_toxicity(df, labels.where(~held_out))
+    known = df.join(labels.where(held_out), "doc_id").where("text is not null").orderBy("doc_id").toPandas()
+    insulting = known[(known.lang == "en") & (known.toxic == 1)].text.tolist()
+    for lang in ("de", "en", "es", "fr"):
+        clean, rng = known[(known.lang == lang) & (known.toxic == 0)].text.tolist(), random.Random(5)
+        long = [" ".join(rng.choices(clean, k=75)) for _ in range(20)]
+        score = model.score(pa.array(long))
+        assert (score >= 0.5).mean() <= 0.05, lang
+        assert model.score(pa.array([f"{a} {b}" for a, b in zip(long, insulting)])).mean() > score.mean()
+
+
 @pytest.mark.parametrize("operation", [
     remove_repeats, near_duplicates, mix_sources, detect_licenses, lambda df: shard_shuffled(df, 4),
     lambda df: score_texts(df.withColumn("part", F.lit(COUNTED)))])

@@ -1,6 +1,6 @@
 """License detection by ordered signature rules, as DataFrame expressions.
 
-A *signature* is a phrase that names a license. It starts with a trigger word, and
+A *signature* is a phrase that names a license, or a sentence that only its text has. It starts with a trigger word, and
 signatures are only tried where their trigger stands in a text that has a license
 keyword, so the hundreds of patterns cost nothing in ordinary prose. Of signatures
 that match the same words, the first in the list wins. A detection that lies inside
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Every signature has one of these in it; texts without them are not searched.
-KEYWORD = "(?i)licen[cs]|gpl|wtfpl|bsd|creative|(?<![a-z0-9])cc"
+KEYWORD = ("(?i)licen[cs]|gpl|wtfpl|bsd|creative|(?<![a-z0-9])(?:cc|mpl)|hereby|redistribution|contributors|unencumbered"
+           "|advertising[^a-z0-9]+materials|plainly[^a-z0-9]+marked"
+           "|(?:under|of|the)[^a-z0-9]+(?:mit|expat|apache|isc|zlib|epl)(?![a-z0-9])")
 #: Most words that one signature spans.
 SPAN = 18
 
@@ -43,6 +45,25 @@ NAMES = {
     "php license": "php", "ruby license": "ruby", "openssl license": "openssl", "unlicense": "unlicense", "wtfpl": "wtfpl",
     "sil open font license": "ofl", "open font license": "ofl", "open database license": "odbl", "server side public license": "sspl",
     "business source license": "busl", "elastic license": "elastic", "vim license": "vim", "postgresql license": "postgresql",
+    "2 clause bsd(?: license)?": "bsd-2-clause", "3 clause bsd(?: license)?": "bsd-3-clause",
+    "mpl(?: v(?:ersion)?)? [12](?: [01])?": "mpl", "cc0(?: 1 0)?": "cc0",
+}
+#: Short names that mean a license only after a grant; alone they are other words or products.
+SHORT = {
+    "mit": "mit", "expat": "mit", "apache(?: v(?:ersion)?)? ?v?2(?: 0)?": "apache-2", "isc": "isc", "zlib": "zlib", "bsd": "bsd",
+    "mpl": "mpl", "epl(?: v?[12](?: 0)?)?": "epl",
+}
+#: Sentences of the licenses themselves, which often stand without a name.
+SENTENCES = {
+    "permission is hereby granted free of charge to any person obtaining a copy of th(?:is|e) software": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy of the font software": "ofl",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy": "boost",
+    "redistribution and use in source and binary forms": "bsd",
+    "neither the name of (?:[^ ]+ ){1,8}nor the names of its contributors": "bsd-3-clause",
+    "all advertising materials mentioning features or use of this software": "bsd-4-clause",
+    "with or without fee is hereby granted provided that the above copyright notice": "isc",
+    "altered source versions must be plainly marked as such": "zlib",
+    "free and unencumbered software released into the public domain": "unlicense",
 }
 #: Versions that follow the families numbered by them.
 VERSIONED = {"gpl": (1, 2, 3), "lgpl": (2, 3), "agpl": (1, 3)}
@@ -71,6 +92,9 @@ def signatures() -> list[tuple[str, str, str, float]]:
     names += [(f"creative commons attribution {w}", f"cc-by-{label}") for w, label in (
         ("share ?alike", "sa"), ("no ?deriv(?:ative)?s", "nd"), ("non ?commercial", "nc"), ("non ?commercial share ?alike", "nc-sa"))]
     rules += [(grant.format(name), label, sure) for grant, sure in GRANTS.items() for name, label in names]
+    rules += [(grant.format(name) + "(?: licen[cs]e)?(?! licen[cs])", label, sure)
+              for grant, sure in GRANTS.items() if grant != "{}" for name, label in SHORT.items()]
+    rules += [(sentence, label, 1.0) for sentence, label in SENTENCES.items()]
     out = []
     for pattern, label, sure in rules:
         first = pattern.split(" ")[0].split("(")[0]

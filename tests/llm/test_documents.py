@@ -171,6 +171,19 @@ def test_licenses_are_found_and_contained_ones_suppressed(spark):
     assert detect_licenses(long).first().phrases[0].start == 50_000
 
 
+def test_short_names_and_license_texts_are_recognised(spark):
+    texts = {
+        "Licensed under MIT.": {"mit"}, "released under the Apache 2.0 license": {"apache-2"}, "MPL 2.0": {"mpl"}, "CC0": {"cc0"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and": {"mit"},
+        " * Redistribution and use in source and binary\n * forms, with or without modification": {"bsd"},
+        "Neither the name of the copyright holder nor the names of its\ncontributors may be used": {"bsd-3-clause"},
+        "free and unencumbered software released into the public domain": {"unlicense"},
+        "er kam mit dem Apache 2.0 an": set(), "we hereby thank all contributors": set(),
+    }
+    got = detect_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: {d.label for d in r.detections} for r in got} == texts
+
+
 def test_every_signature_has_a_keyword():
     assert len(signatures()) > 300
     assert all(re.search(KEYWORD, re.sub(r"\[cs\]", "c", pattern)) for _, pattern, _, _ in signatures())

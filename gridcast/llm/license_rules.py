@@ -98,7 +98,8 @@ def signatures() -> list[tuple[str, str, str, float]]:
     out = []
     for pattern, label, sure in rules:
         first = pattern.split(" ")[0].split("(")[0]
-        for trigger in dict.fromkeys((first.replace("[cs]", "c"), first.replace("[cs]", "s"))):
+        joined = [f"{first}{v}{number}" for v in ("", "v") for number in VERSIONED.get(first, ())]
+        for trigger in dict.fromkeys((first.replace("[cs]", "c"), first.replace("[cs]", "s"), *joined)):
             out.append((trigger, pattern, label, sure))
     return out
 

@@ -184,6 +184,13 @@ def test_short_names_and_license_texts_are_recognised(spark):
     assert {r.text: {d.label for d in r.detections} for r in got} == texts
 
 
+def test_versions_joined_to_a_short_name_are_recognised(spark):
+    texts = {"GPLv2": "gpl-2", "gplv3": "gpl-3", "License: GPLv3": "gpl-3", "GPL3": "gpl-3", "LGPLv3": "lgpl-3", "LGPLv2.1": "lgpl-2",
+             "AGPLv3": "agpl-3"}
+    got = detect_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: [d.label for d in r.detections] for r in got} == {t: [label] for t, label in texts.items()}
+
+
 def test_every_signature_has_a_keyword():
     assert len(signatures()) > 300
     assert all(re.search(KEYWORD, re.sub(r"\[cs\]", "c", pattern)) for _, pattern, _, _ in signatures())

@@ -6,8 +6,9 @@ their key over the partitions and cut from their lineage once. Each round
 broadcasts the current weights (one model per group, for example per
 horizon), every partition runs ``local_epochs`` epochs of mini-batch Adam on
 its own rows in ``mapInPandas`` (fresh moments each round), and the
-partitions' weights come back to be averaged by row count. Only weights and
-loss sums reach the driver; the rows never do. Seeds derive from the group, partition
+partitions' weights are averaged by row count on the executors, one task for each
+group and weight array. Only one averaged model per group and the loss sums reach
+the driver; the rows never do. Seeds derive from the group, partition
 and round, so a run repeats.
 
 Inputs and targets are standardised with training-row statistics computed by
@@ -259,11 +260,18 @@ def train_network(
         return models, stats, hists
     state = {}
     for g in groups:
-        state[g] = (initial or {}).get(g) or init_params(net, n_in, _seed(seed, str(g)))
+        state[g] = pickle.loads(pickle.dumps((initial or {}).get(g))) or init_params(net, n_in, _seed(seed, str(g)))
     history = []
     rounds = math.ceil(epochs / local_epochs) if groups else 0
-    out_schema = T.StructType([T.StructField("g", T.StringType()), T.StructField("n", T.LongType()),
-                               T.StructField("blob", T.BinaryType()), T.StructField("losses", T.BinaryType())])
+
+    def average(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        """The mean of one weight array over the partitions, by rows; of block -1, the losses of all partitions."""
+        parts = parts.sort_values("part")
+        values = [pickle.loads(b) for b in parts["blob"]]
+        total = int(parts["n"].sum())
+        merged = sum(values, []) if key[1] < 0 else sum(int(n) / total * v for n, v in zip(parts["n"], values))
+        return pd.DataFrame({"g": [key[0]], "block": [key[1]], "blob": [pickle.dumps(merged)]})
+
     for rnd in range(rounds):
         first = rnd * local_epochs
         n_ep = min(local_epochs, epochs - first)
@@ -305,34 +313,29 @@ def train_network(
                         tot += loss * len(xb)
                     vl = float(np.mean(np.sum((predict(net, params, xv) - yv) ** 2, axis=1))) if xv is not None else None
                     losses.append((first + e, tot, len(tr), None if vl is None else vl * len(va), 0 if xv is None else len(va)))
-                yield pd.DataFrame({"g": [str(key)], "n": [len(tr)], "blob": [pickle.dumps(params)],
-                                    "losses": [pickle.dumps(losses)]})
+                if len(tr):
+                    blobs = [pickle.dumps(a) for a in (losses, *flat(params))]
+                    yield pd.DataFrame({"g": str(key), "block": range(-1, len(blobs) - 1), "part": part, "n": len(tr), "blob": blobs})
 
-        results = data.mapInPandas(local, out_schema).collect()
+        results = data.mapInPandas(local, "g string, block int, part int, n long, blob binary").groupBy("g", "block").applyInPandas(
+            average, "g string, block int, blob binary").collect()
         bc.destroy()
         by_group: dict = {}
         for r in results:
-            by_group.setdefault(r["g"], []).append(r)
+            by_group.setdefault(r["g"], {})[r["block"]] = r["blob"]
         for g in groups:
-            parts = [r for r in by_group.get(str(g), []) if r["n"] > 0]
-            if not parts:
+            blocks = by_group.get(str(g))
+            if not blocks:
                 continue
-            total = sum(r["n"] for r in parts)
-            unpacked = [pickle.loads(r["blob"]) for r in parts]
-            params0 = unpacked[0]
-            weights = [r["n"] / total for r in parts]
-            flats = [flat(u) for u in unpacked]
-            for i, arr in enumerate(flat(params0)):
-                arr[...] = sum(w * f[i] for w, f in zip(weights, flats))
-            state[g] = params0
+            for i, arr in enumerate(flat(state[g])):
+                arr[...] = pickle.loads(blocks[i])
             epochs_seen: dict = {}
-            for r in parts:
-                for ep, tl, tn, vl, vn in pickle.loads(r["losses"]):
-                    acc = epochs_seen.setdefault(ep, [0.0, 0, 0.0, 0])
-                    acc[0] += tl
-                    acc[1] += tn
-                    acc[2] += vl or 0.0
-                    acc[3] += vn
+            for ep, tl, tn, vl, vn in pickle.loads(blocks[-1]):
+                acc = epochs_seen.setdefault(ep, [0.0, 0, 0.0, 0])
+                acc[0] += tl
+                acc[1] += tn
+                acc[2] += vl or 0.0
+                acc[3] += vn
             for ep, (tl, tn, vl, vn) in sorted(epochs_seen.items()):
                 history.append((g, ep, tl / tn if tn else None, vl / vn if vn else None))
     models = {g: state[g] for g in groups}

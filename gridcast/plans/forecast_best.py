@@ -30,7 +30,7 @@ def family_results(
     regions: Sequence[str] = REGIONS,
     families: Sequence[str] = FAMILY_ORDER,
     single_target: str = "price_SA",
-    width: float = 0.125,
+    width: float = 1.0,
     epochs: int | None = None,
     n_trees: int = FOREST_TREES,
 ) -> tuple[DataFrame, DataFrame]:

@@ -619,33 +619,33 @@ def _neural(spark, root, family, targets, width, epochs, local_epochs=4):
     return backtest(training_grid(spark, root), family, targets, width=width, epochs=epochs, local_epochs=local_epochs)
 
 
-def backtest_dense(spark: SparkSession, root: str, width: float = 0.125, epochs: int | None = None) -> DataFrame:
+def backtest_dense(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None) -> DataFrame:
     """Dense network with a shared trunk and one head per regional price, per horizon: test error and forecast."""
     from gridcast.plans.neural_backtest import price_targets
 
     return _neural(spark, root, "dense", price_targets(), width, epochs)[0]
 
 
-def backtest_conv_multi(spark: SparkSession, root: str, width: float = 0.125, epochs: int | None = None) -> DataFrame:
+def backtest_conv_multi(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None) -> DataFrame:
     """Multi-head causal convolutional network over the 36 ordered inputs, per horizon."""
     from gridcast.plans.neural_backtest import price_targets
 
     return _neural(spark, root, "conv_multi", price_targets(), width, epochs, local_epochs=8)[0]
 
 
-def backtest_conv_single(spark: SparkSession, root: str, width: float = 0.125, epochs: int | None = None,
+def backtest_conv_single(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None,
                          target: str = "price_SA") -> DataFrame:
     """Deeper single-target convolutional network for one regional price, per horizon."""
     return _neural(spark, root, "conv_single", [target], width, epochs, local_epochs=8)[0]
 
 
-def backtest_gru(spark: SparkSession, root: str, width: float = 0.125, epochs: int | None = None,
+def backtest_gru(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None,
                  target: str = "price_SA") -> DataFrame:
     """GRU network for one regional price, per horizon, with row-wise test error."""
     return _neural(spark, root, "gru", [target], width, epochs)[0]
 
 
-def train_history(spark: SparkSession, root: str, family: str = "dense", width: float = 0.125,
+def train_history(spark: SparkSession, root: str, family: str = "dense", width: float = 1.0,
                   epochs: int | None = None) -> DataFrame:
     """Training and validation loss per horizon and epoch of a data-parallel network fit."""
     from gridcast.plans.neural_backtest import price_targets
@@ -655,7 +655,7 @@ def train_history(spark: SparkSession, root: str, family: str = "dense", width:
         "model", "horizon", "epoch", "train_loss", "val_loss")
 
 
-def forecast_best(spark: SparkSession, root: str, width: float = 0.125, epochs: int | None = None) -> DataFrame:
+def forecast_best(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None) -> DataFrame:
     """Backtest all six model families on the training table; the winner's 24-hour forecast per target."""
     from gridcast.plans.forecast_best import forecast_best as _best
 

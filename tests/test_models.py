@@ -6,6 +6,7 @@ The rows are synthetic and made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from gridcast.models import forest, neural
 from gridcast.models.linear import fit_linear, linear_prediction
 from gridcast.plans import backtest as bt
+from gridcast.plans import jobs
 
 N_NOISE = 6
 FEATS = ["x1", "x2", "const", *[f"n{i}" for i in range(N_NOISE)]]
@@ -130,6 +132,12 @@ def test_step_decay_formula():
     assert neural.step_decay(0.1, 13) == 0.1 and neural.step_decay(0.1, 14) == 0.05 and neural.step_decay(0.1, 29) == 0.025
 
 
+@pytest.mark.parametrize("job", [jobs.backtest_dense, jobs.backtest_conv_multi, jobs.backtest_conv_single, jobs.backtest_gru,
+                                 jobs.train_history, jobs.forecast_best])
+def test_networks_have_their_full_width_by_default(job):
+    assert inspect.signature(job).parameters["width"].default == 1.0
+
+
 def test_data_parallel_training_lowers_the_loss_on_several_partitions(spark):
     rng = np.random.default_rng(5)
     n = 400

@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total
     rate = ((total * F.sum("source_size").over(everything) - most * F.coalesce(F.sum("source_size").over(before), F.lit(0)))
             / F.sum("_weight").over(onward))
     rated = weighted.withColumn("_rate", F.when(rate * F.col("_weight") <= most * F.col("source_size"), rate))
-    common = F.min("_rate").over(everything)
+    common = F.max("_rate").over(everything)
     return rated.select("source", "source_size", F.coalesce(
         F.least(most * F.col("source_size"), common * F.col("_weight")), most * F.col("source_size")).alias("target"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from gridcast.llm.words import slices, split_words
 
 #: Sketches per text, and word runs per sketch.
 SKETCHES, RUNS = 12, 2
+#: Further centres that each group of texts is compared with before the pairs that are left.
+MORE_CENTRES = 2
 #: 64-bit numbers in the bitmap of a text's differences from a centre.
 LONGS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -116,12 +118,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     Two texts are linked if at least ``threshold`` of their labelled runs of
     ``words`` words agree in order. Equal word sequences are one text from the
     start. Texts that share a sketch are first compared with one text among them,
-    the centre: the one that shares sketches with most texts. That joins most
-    copies of a large group, and copies already in one class are never paired.
-    For two texts of different classes, what each shares with the centre and the
-    differences from it that both have bound the runs they can have in common; they
-    are compared only if that bound reaches ``threshold``. No group is cut or
-    skipped.
+    the centre: the one that shares sketches with most texts. Those still in
+    different classes are compared with the next such texts, one at a time. That
+    joins most copies of a large group, and copies already in one class are never
+    paired. For two texts of different classes, what each shares with the first
+    centre and the differences from it that both have bound the runs they can have
+    in common; they are compared only if that bound reaches ``threshold``, once
+    however many sketches they share. No group is cut or skipped.
 
     Returns the rows of ``df`` with ``class_id`` (the smallest key of the group) and
     ``kept`` (whether the row has that key), replacing columns so named. Null or
@@ -157,13 +160,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     signed = materialised(source.mapInArrow(sketched, f"id {id_type}, node bigint, n bigint, sketches array<bigint>"))
     texts = signed.where("node is not null and id is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
-    members = materialised(texts.select("node", "id", "n", F.explode("sketches").alias("bucket")))
+    members = materialised(texts.select("node", "id", "n", F.posexplode("sketches").alias("place", "bucket")))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = members.join(sizes, "bucket")
     typical = shared.groupBy("node").agg(F.sum("size").alias("met"))
     shared = materialised(shared.drop("size").join(typical, "node"))
     centres = shared.groupBy("bucket").agg(F.max(F.struct("met", "node")).getField("node").alias("centre"))
-    shared = shared.drop("met").join(centres, "bucket")
+    shared = shared.join(centres, "bucket")
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,23 +217,47 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
                      f"bits struct<{', '.join(f'{b}: bigint' for b in bitmap)}>"))
     links = first.where(F.col("aligned") >= threshold).select("a", "b")
     roots = smallest_reachable(links)
-    judged = (shared.join(first, (F.col("centre") == F.col("a")) & (F.col("node") == F.col("b")))
-              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .join(roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left")
-              .withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre"))
-              .select("bucket", "node", "n", "root", "apart", "centre_n", "common", "hidden", "bits"))
-    other = judged.drop("centre_n").select("bucket", *[F.col(c).alias(f"other_{c}") for c in judged.columns if c not in (
-        "bucket", "centre_n")])
-    both = F.col("common") + F.col("other_common") - F.col("centre_n")
-    apart_by = F.col("centre_n") + F.least(F.col("n") - 2 * F.col("common"), F.col("other_n") - 2 * F.col("other_common"))
-    needed = (threshold * (F.col("n") + F.col("other_n")) - 1e-6) / (1 + threshold)
-    rest = judged.where("apart").join(other, (judged["bucket"] == other["bucket"]) & (F.col("root") != F.col("other_root")) & (
-        ~F.col("other_apart") | (F.col("node") < F.col("other_node"))) & (
-        both + apart_by >= needed) & (both + F.least("hidden", "other_hidden") + most_shared() >= needed))
-    second = materialised(side_by_side(rest.select(
-        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()).mapInArrow(
-        compare, "a bigint, b bigint, aligned double"))
-    links = links.unionByName(second.where(F.col("aligned") >= threshold).select("a", "b"))
+
+    def of_several_classes(rows: DataFrame) -> DataFrame:
+        """The rows with the class (``root``) each text is in by now, without buckets that hold one class only."""
+        rows = rows.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed_up = rows.groupBy("bucket").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
+        return rows.join(mixed_up.select("bucket"), "bucket", "left_semi")
+
+    judged = shared.join(first, (F.col("centre") == F.col("a")) & (F.col("node") == F.col("b"))).select(
+        "bucket", "place", "node", "n", "met", "centre", "centre_n", "common", "hidden", "bits")
+    centred = judged.select("bucket", F.col("centre").alias("node")).distinct()
+    open_buckets = of_several_classes(judged.select("bucket", "node").unionByName(centred)).select("bucket").distinct()
+    judged = materialised(judged.join(open_buckets, "bucket", "left_semi").join(texts.select("node", "sketches"), "node"))
+
+    def may_link(rows: DataFrame, others: DataFrame, which: str = "true") -> DataFrame:
+        """Pairs of a bucket in different classes that can reach the threshold, from the first bucket they share."""
+        other = others.select("bucket", *[F.col(c).alias(f"other_{c}") for c in others.columns if c != "bucket"])
+        both = F.col("common") + F.col("other_common") - F.col("centre_n")
+        apart_by = F.col("centre_n") + F.least(F.col("n") - 2 * F.col("common"), F.col("other_n") - 2 * F.col("other_common"))
+        needed = (threshold * (F.col("n") + F.col("other_n")) - 1e-6) / (1 + threshold)
+        first_shared = reduce(and_, ((F.col("place") <= k) | (F.col("sketches")[k] != F.col("other_sketches")[k])
+                                     for k in range(SKETCHES - 1)))
+        return rows.join(other, (rows["bucket"] == other["bucket"]) & (F.col("root") != F.col("other_root")) & F.expr(which) & first_shared & (
+            both + apart_by >= needed) & (both + F.least("hidden", "other_hidden") + most_shared() >= needed)).select(
+            F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        compared = side_by_side(pairs).mapInArrow(compare, "a bigint, b bigint, aligned double")
+        return materialised(compared.where(F.col("aligned") >= threshold).select("a", "b"))
+
+    for _ in range(MORE_CENTRES):
+        judged = materialised(of_several_classes(judged))
+        typical = judged.groupBy("bucket").agg(F.max(F.struct("met", "node")).getField("node").alias("next"))
+        judged = judged.join(typical, "bucket")
+        links = links.unionByName(linked(may_link(judged, judged.where("node = next"))))
+        judged = judged.where("node != next").drop("next")
+        roots = smallest_reachable(links)
+    # Texts of the first centre's class need no comparison with each other, so one side is always outside of it.
+    judged = of_several_classes(judged).join(
+        roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left").withColumn(
+        "apart", F.col("root") != F.coalesce("centre_root", "centre"))
+    links = links.unionByName(linked(may_link(judged.where("apart"), judged, "not other_apart or node < other_node")))
 
     groups = texts.select("node", "id").join(smallest_reachable(links), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))

@@ -224,40 +224,36 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
         mixed_up = rows.groupBy("bucket").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
         return rows.join(mixed_up.select("bucket"), "bucket", "left_semi")
 
-    judged = shared.join(first, (F.col("centre") == F.col("a")) & (F.col("node") == F.col("b"))).select(
-        "bucket", "place", "node", "n", "met", "centre", "centre_n", "common", "hidden", "bits")
-    centred = judged.select("bucket", F.col("centre").alias("node")).distinct()
-    open_buckets = of_several_classes(judged.select("bucket", "node").unionByName(centred)).select("bucket").distinct()
-    judged = materialised(judged.join(open_buckets, "bucket", "left_semi").join(texts.select("node", "sketches"), "node"))
-
-    def may_link(rows: DataFrame, others: DataFrame, which: str = "true") -> DataFrame:
-        """Pairs of a bucket in different classes that can reach the threshold, from the first bucket they share."""
-        other = others.select("bucket", *[F.col(c).alias(f"other_{c}") for c in others.columns if c != "bucket"])
-        both = F.col("common") + F.col("other_common") - F.col("centre_n")
-        apart_by = F.col("centre_n") + F.least(F.col("n") - 2 * F.col("common"), F.col("other_n") - 2 * F.col("other_common"))
-        needed = (threshold * (F.col("n") + F.col("other_n")) - 1e-6) / (1 + threshold)
-        first_shared = reduce(and_, ((F.col("place") <= k) | (F.col("sketches")[k] != F.col("other_sketches")[k])
-                                     for k in range(SKETCHES - 1)))
-        return rows.join(other, (rows["bucket"] == other["bucket"]) & (F.col("root") != F.col("other_root")) & F.expr(which) & first_shared & (
-            both + apart_by >= needed) & (both + F.least("hidden", "other_hidden") + most_shared() >= needed)).select(
-            F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
-
     def linked(pairs: DataFrame) -> DataFrame:
-        compared = side_by_side(pairs).mapInArrow(compare, "a bigint, b bigint, aligned double")
+        compared = side_by_side(pairs.distinct()).mapInArrow(compare, "a bigint, b bigint, aligned double")
         return materialised(compared.where(F.col("aligned") >= threshold).select("a", "b"))
 
+    left = materialised(of_several_classes(shared.select("bucket", "place", "node", "met", "centre")))
     for _ in range(MORE_CENTRES):
-        judged = materialised(of_several_classes(judged))
-        typical = judged.groupBy("bucket").agg(F.max(F.struct("met", "node")).getField("node").alias("next"))
-        judged = judged.join(typical, "bucket")
-        links = links.unionByName(linked(may_link(judged, judged.where("node = next"))))
-        judged = judged.where("node != next").drop("next")
+        typical = left.where("node != centre").groupBy("bucket").agg(F.max(F.struct("met", "node", "root")).alias("next"))
+        left = left.join(typical, "bucket")
+        links = links.unionByName(linked(left.where("root != next.root").select(
+            F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))))
         roots = smallest_reachable(links)
+        left = materialised(of_several_classes(left.where("node != next.node").drop("next")))
+
     # Texts of the first centre's class need no comparison with each other, so one side is always outside of it.
-    judged = of_several_classes(judged).join(
-        roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left").withColumn(
-        "apart", F.col("root") != F.coalesce("centre_root", "centre"))
-    links = links.unionByName(linked(may_link(judged.where("apart"), judged, "not other_apart or node < other_node")))
+    judged = (left.join(first.drop("aligned"), (F.col("centre") == F.col("a")) & (F.col("node") == F.col("b"))).drop("a", "b")
+              .join(texts.select("node", "n", "sketches"), "node")
+              .join(roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left")
+              .withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre"))
+              .select("bucket", "place", "node", "n", "root", "apart", "centre_n", "common", "hidden", "bits", "sketches"))
+    other = judged.select("bucket", *[F.col(c).alias(f"other_{c}") for c in judged.columns if c != "bucket"])
+    both = F.col("common") + F.col("other_common") - F.col("centre_n")
+    apart_by = F.col("centre_n") + F.least(F.col("n") - 2 * F.col("common"), F.col("other_n") - 2 * F.col("other_common"))
+    needed = (threshold * (F.col("n") + F.col("other_n")) - 1e-6) / (1 + threshold)
+    first_shared = reduce(and_, ((F.col("place") <= k) | (F.col("sketches")[k] != F.col("other_sketches")[k])
+                                 for k in range(SKETCHES - 1)))
+    rest = judged.where("apart").join(other, (judged["bucket"] == other["bucket"]) & (F.col("root") != F.col("other_root")) & (
+        ~F.col("other_apart") | (F.col("node") < F.col("other_node"))) & first_shared & (
+        both + apart_by >= needed) & (both + F.least("hidden", "other_hidden") + most_shared() >= needed))
+    links = links.unionByName(linked(rest.select(
+        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))))
 
     groups = texts.select("node", "id").join(smallest_reachable(links), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))

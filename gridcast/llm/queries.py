@@ -16,6 +16,7 @@ from gridcast.llm.budget_mixing import mix_sources
 from gridcast.llm.fit_packing import pack_documents
 from gridcast.llm.license_rules import detect_licenses
 from gridcast.llm.ngram_scoring import COUNTED, DELETED, HELD_OUT, score_texts
+from gridcast.llm.orchard_clustering import cluster_vectors
 from gridcast.llm.order_minhash import near_duplicates
 from gridcast.llm.posting_lists import nearest_vectors
 from gridcast.llm.quantised_links import linked_vectors
@@ -103,3 +104,11 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(named), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(named, "detections.label")), ",").alias("labels"),
         F.greatest(F.coalesce(F.array_max("detections.sure"), F.lit(0.0)), F.when(F.size("phrases") > 0, 1.0)).alias("score"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all vectors around eight centroids; report each vector's place and its final centroid's checksum."""
+    clusters = cluster_vectors(_table(spark, folder, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                           F.sha2(centroid.cast("binary"), 256).alias("centroid_sha256"))

@@ -40,30 +40,5 @@ STEP_MINUTES = 60
 # Largest row count one fetch of a dataset may return before it is flagged.
 FETCH_CAP = 10000
 
-# Features kept for the linear and forest models (top-k by signed correlation).
+# Features kept for the linear models (top-k by signed correlation).
 LINEAR_TOP_K = 19
-FOREST_TOP_K = 21
-
-# Forest settings.
-FOREST_TREES = 1000
-FOREST_SEED = 42
-
-# Chronological split fractions of the rows before the inference row.
-TRAIN_FRACTION = 0.9
-VALIDATION_END_FRACTION = 0.95
-
-# The 36 ordered inputs of the neural models, over the wide regional table.
-NEURAL_INPUTS = (
-    "d_price_NSW", "d_price_QLD", "d_price_SA", "d_price_VIC",
-    "d_temperature_QLD", "d_windSpeed_QLD", "d_windDirection_QLD", "d_pressure_QLD",
-    "d_temperature_VIC", "d_windSpeed_VIC", "d_windDirection_VIC",
-    "d_temperature_SA", "d_windSpeed_SA", "d_windDirection_SA",
-    "scheduledGeneration_NSW", "scheduledGeneration_QLD", "scheduledGeneration_SA", "scheduledGeneration_VIC",
-    "temperature_NSW", "windSpeed_NSW", "windDirection_NSW",
-    "temperature_QLD", "windSpeed_QLD", "windDirection_QLD",
-    "temperature_VIC", "windSpeed_VIC", "windDirection_VIC",
-    "temperature_SA", "windSpeed_SA", "windDirection_SA",
-    "cloudCover_SA",
-    "d_temperature_NSW", "d_windSpeed_NSW", "d_windDirection_NSW",
-    "dayofweek", "hour",
-)

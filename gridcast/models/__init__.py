@@ -1 +1 @@
-"""Forecasting models fitted per series and horizon: least squares, random forests and neural networks."""
+"""Forecasting models fitted per series and horizon."""

@@ -1,169 +1,146 @@
-"""Least-squares models fitted for many groups in one pass.
-
-Per group (for example series x horizon) Spark aggregates the means and the
-centred co-moments of the features and the label (``covar_pop``, numerically
-stable and merged across partitions). Only those k x k statistics reach Python,
-where each group's minimum-norm solution on mean-centred features comes from a
-pseudo-inverse; the intercept makes the mean residual zero. Constant or
-collinear features therefore get no error and no arbitrary weight.
+"""Least-squares models of one series: every fold and horizon from one reading of its hours.
+
+A series' hours on its regular grid are bounded by its time span, not by the number of
+events behind them, so one task holds a whole series (an hour is one row) and fits all
+its models at once. Series are spread over the tasks.
+
+Per fold and horizon the solution is the minimum-norm one on mean-centred features,
+and the intercept makes the mean residual zero. Constant or collinear features
+therefore get no error and no arbitrary weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Singular values of the centred covariance below this fraction of the largest
-# are treated as zero (rank deficiency).
+#: Singular values of the centred covariance below this fraction of the largest
+#: are treated as zero (rank deficiency).
 RCOND = 1e-12
+#: Places to which correlations are rounded for ranking, so that rounding errors cannot reorder equal ones.
+DIGITS = 10
+
+#: Positions a model trains on, ``[0, end)``, and is tested on, ``[start, stop)``.
+Fold = tuple[int, int, int]
 
 
-def _partial_moments(rows: DataFrame, group: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
-    """Per group, co-moments merged from per-partition partial moments (for many features).
+def fit_linear(x: np.ndarray, y: np.ndarray, names: Sequence[str], k: int | None = None) -> tuple[float, np.ndarray, list[int]] | None:
+    """Intercept, coefficients and chosen features of one model; None with fewer than two rows.
 
-    Each partition reduces its rows of a group to (n, means, centred
-    cross-product matrix); the partials of a group are merged with the
-    pairwise update of Chan, Golub and LeVeque, so a group never gathers its
-    rows in one place.
+    With ``k``, only the ``k`` features with the highest signed correlation with ``y`` are
+    used, best first: undefined correlations last, ties by name.
     """
-    k = len(features)
-    cols = [*features, label]
-    key_fields = [rows.schema[g] for g in group]
-    part_schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),
-                                T.StructField("mean", T.ArrayType(T.DoubleType())),
-                                T.StructField("m2", T.ArrayType(T.DoubleType()))])
-
-    def partials(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out = []
-        for key, sub in pdf.groupby(list(group)):
-            key = key if isinstance(key, tuple) else (key,)
-            z = sub[cols].to_numpy(float)
-            mu = z.mean(axis=0)
-            c = z - mu
-            out.append((*key, len(z), mu.tolist(), (c.T @ c).ravel().tolist()))
-        yield pd.DataFrame(out, columns=[f.name for f in part_schema.fields])
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        n, mu, m2 = 0, None, None
-        for r in pdf.itertuples(index=False):
-            nb, mb, m2b = r.n, np.asarray(r.mean), np.asarray(r.m2).reshape(k + 1, k + 1)
-            if n == 0:
-                n, mu, m2 = nb, mb, m2b
-                continue
-            d = mb - mu
-            tot = n + nb
-            m2 = m2 + m2b + np.outer(d, d) * n * nb / tot
-            mu = mu + d * nb / tot
-            n = tot
-        cov = m2 / n
-        upper = [cov[i, j] for i in range(k) for j in range(k) if j >= i]
-        row = {g: pdf.iloc[0][g] for g in group}
-        row.update({"n": n, "mx": mu[:k].tolist(), "my": float(mu[k]), "cxx": upper, "cxy": cov[:k, k].tolist()})
-        return pd.DataFrame([row])
-
-    stat_schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),
-                                T.StructField("mx", T.ArrayType(T.DoubleType())), T.StructField("my", T.DoubleType()),
-                                T.StructField("cxx", T.ArrayType(T.DoubleType())),
-                                T.StructField("cxy", T.ArrayType(T.DoubleType()))])
-    casted = rows.select(*group, *[F.col(c).cast("double").alias(c) for c in cols])
-    return casted.mapInPandas(partials, part_schema).groupBy(*group).applyInPandas(merge, stat_schema)
-
-
-def moment_stats(rows: DataFrame, group: Sequence[str], features: Sequence[str], label: str,
-                 wide_limit: int = 16) -> DataFrame:
-    """Per group: n, feature means, label mean, covariance matrix (upper triangle) and feature-label covariances.
-
-    Up to ``wide_limit`` features use Spark's ``covar_pop`` aggregates; wider
-    inputs merge per-partition partial moments instead, since k^2 aggregate
-    expressions would make the plan itself too large.
+    if len(y) < 2:
+        return None
+    mean, level = x.mean(0), y.mean()
+    c = x - mean
+    c[:, (x == x[0]).all(0)] = 0
+    cov, with_y = c.T @ c / len(y), c.T @ (y - level) / len(y)
+    chosen = list(range(x.shape[1]))
+    if k is not None:
+        spread = np.sqrt(np.diag(cov) * ((y - level) ** 2).mean()) if (y != y[0]).any() else np.zeros(len(cov))
+        corr = [round(b / s, DIGITS) if s > 0 else -np.inf for b, s in zip(with_y, spread)]
+        chosen = sorted(chosen, key=lambda i: (-corr[i], names[i]))[:k]
+    coef = np.zeros(x.shape[1])
+    used = [i for i in chosen if cov[i, i] > 0]
+    if used:
+        coef[used] = np.linalg.pinv(cov[np.ix_(used, used)], rcond=RCOND, hermitian=True) @ with_y[used]
+    return float(level - mean @ coef), coef, chosen
+
+
+class Series:
+    """One series in time order: features and label by position, and the models of its folds."""
+
+    def __init__(self, rows: pd.DataFrame, features: Sequence[str], label: str, time_col: str):
+        rows = rows.sort_values(time_col, ignore_index=True)
+        self.names, self.times = list(features), rows[time_col]
+        self.x = rows[self.names].to_numpy(np.float64, na_value=np.nan)
+        self.y = rows[label].to_numpy(np.float64, na_value=np.nan)
+        self.complete = ~np.isnan(self.x).any(1)
+
+    def pairs(self, start: int, stop: int, h: int) -> np.ndarray:
+        """Origins in ``[start, stop - h)`` with all features there and a label ``h`` rows later."""
+        i = np.arange(start, max(stop - h, start))
+        return i[self.complete[i] & ~np.isnan(self.y[i + h])]
+
+    def models(self, folds: Sequence[Fold], horizons: int, k: int | None) -> Iterator[tuple]:
+        """For every fold and horizon: its number, the horizon, the fit (or None), training and test origins, predictions."""
+        for fold, (end, start, stop) in enumerate(folds, start=1):
+            for h in range(1, horizons + 1):
+                train, test = self.pairs(0, end, h), self.pairs(start, stop, h)
+                fit = fit_linear(self.x[train], self.y[train + h], self.names, k)
+                yield fold, h, fit, train, test, fit[0] + self.x[test] @ fit[1] if fit else None
+
+
+def _grouped(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], time_col: str, extra: str, rows_of) -> DataFrame:
+    held = df.select(*keys, *dict.fromkeys([time_col, *features, label]))
+    schema = T.StructType([*(df.schema[k] for k in keys), *T.StructType.fromDDL(extra)])
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        out = [(*key, *r) for r in rows_of(Series(rows, features, label, time_col))]
+        frame = pd.DataFrame(out, columns=schema.names)
+        return frame.astype({c: "datetime64[us]" for c in frame if c.endswith("ts")})
+
+    return held.groupBy(*keys).applyInPandas(run, schema)
+
+
+def linear_models(
+    df: DataFrame,
+    features: Sequence[str],
+    folds: Callable[[int], Sequence[Fold]],
+    horizons: int,
+    label: str = "price",
+    k: int | None = None,
+    keys: Sequence[str] = ("dataset_id",),
+    time_col: str = "ts",
+) -> DataFrame:
+    """Fit and test one model per series, fold and horizon; one row each, also without pairs.
+
+    ``df`` holds every step of each series' regular grid; ``folds`` gives the folds of
+    a series of that many rows. Returns ``keys`` and ``fold`` (from 1), ``horizon``,
+    ``n_train``, ``n_test``, ``test_mse`` (NULL without a model or test pairs), ``intercept``,
+    ``coef``, ``features`` (in order of rank, if ``k`` limits them), ``origin_ts`` (the latest row
+    with all features), ``last_ts`` (the last row) and ``forecast`` (the model's from the origin). A model needs two
+    training pairs; without them its columns are NULL.
     """
-    k = len(features)
-    if k > wide_limit:
-        return _partial_moments(rows, group, features, label)
-    x = [F.col(f).cast("double") for f in features]
-    y = F.col(label).cast("double")
-    cxx = [F.covar_pop(x[i], x[j]) for i in range(k) for j in range(k) if j >= i]
-    return rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.avg(c) for c in x]).alias("mx"),
-        F.avg(y).alias("my"),
-        F.array(*cxx).alias("cxx"),
-        F.array(*[F.covar_pop(c, y) for c in x]).alias("cxy"),
-    )
-
-
-def solve_min_norm(n: int, mx, my, cxx_upper, cxy, k: int, mask=None, min_rows: int = 2):
-    """Intercept and coefficients of the minimum-norm least-squares solution, or (None, None)."""
-    if n is None or n < min_rows:
-        return None, None
-    c = np.zeros((k, k))
-    idx = 0
-    for i in range(k):
-        for j in range(i, k):
-            c[i, j] = c[j, i] = cxx_upper[idx]
-            idx += 1
-    b = np.asarray(cxy, dtype=float)
-    m = np.ones(k, dtype=bool) if mask is None else np.asarray(mask, dtype=bool)
-    m = m & (np.diag(c) > 0)
-    beta = np.zeros(k)
-    if m.any():
-        sub = c[np.ix_(m, m)]
-        beta[m] = np.linalg.pinv(sub, rcond=RCOND, hermitian=True) @ b[m]
-    intercept = float(my - np.dot(np.asarray(mx, dtype=float), beta))
-    return intercept, beta.tolist()
-
-
-def fit_linear(
-    rows: DataFrame,
-    group: Sequence[str],
+    def rows_of(s: Series) -> Iterator[tuple]:
+        latest = int(np.flatnonzero(s.complete)[-1]) if s.complete.any() else None
+        for fold, h, fit, train, test, predicted in s.models(folds(len(s.y)), horizons, k):
+            mse = float(((predicted - s.y[test + h]) ** 2).mean()) if fit and len(test) else None
+            intercept, coef, chosen = fit or (None, None, None)
+            forecast = float(intercept + s.x[latest] @ coef) if fit and latest is not None else None
+            yield (fold, h, len(train), len(test), mse, intercept, None if fit is None else coef.tolist(),
+                   None if fit is None else [s.names[i] for i in chosen],
+                   None if latest is None else s.times[latest], s.times.iloc[-1], forecast)
+
+    return _grouped(df, features, label, keys, time_col,
+                    "fold int, horizon int, n_train bigint, n_test bigint, test_mse double, intercept double, "
+                    "coef array<double>, features array<string>, origin_ts timestamp_ntz, last_ts timestamp_ntz, forecast double", rows_of)
+
+
+def linear_predictions(
+    df: DataFrame,
     features: Sequence[str],
-    label: str,
-    selected: DataFrame | None = None,
-    min_rows: int = 2,
+    folds: Callable[[int], Sequence[Fold]],
+    horizons: int,
+    label: str = "price",
+    k: int | None = None,
+    keys: Sequence[str] = ("dataset_id",),
+    time_col: str = "ts",
 ) -> DataFrame:
-    """Fit one least-squares model per group; returns ``group, n_train, intercept, coef``.
+    """The prediction of every test pair by the model of its series, fold and horizon, beside the actual value.
 
-    ``rows`` must already hold only complete rows. ``selected`` (optional)
-    gives per group a ``features`` array naming the features to use; the other
-    coefficients are zero. Groups with fewer than ``min_rows`` rows get NULL
-    models.
+    Returns ``keys``, ``fold``, ``horizon``, ``origin_ts``, ``ts`` (the label's time), ``prediction`` and
+    ``actual``. Folds without a model give no rows.
     """
-    k = len(features)
-    stats = moment_stats(rows, group, features, label)
-    if selected is not None:
-        names = F.array(*[F.lit(f) for f in features])
-        mask = F.transform(names, lambda f: F.array_contains(F.col("features"), f))
-        stats = stats.join(selected.select(*group, mask.alias("mask")), list(group), "left")
-    else:
-        stats = stats.withColumn("mask", F.lit(None).cast("array<boolean>"))
-    key_fields = [stats.schema[g] for g in group]
-    schema = T.StructType([*key_fields, T.StructField("n_train", T.LongType()),
-                           T.StructField("intercept", T.DoubleType()),
-                           T.StructField("coef", T.ArrayType(T.DoubleType()))])
-
-    def solve(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                mask = None if r.mask is None else list(r.mask)
-                icpt, coef = solve_min_norm(int(r.n), r.mx, r.my, r.cxx, r.cxy, k, mask, min_rows)
-                out.append((*[getattr(r, g) for g in group], int(r.n), icpt, coef))
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
-
-    return stats.mapInPandas(solve, schema)
-
-
-def linear_prediction(features: Sequence[str], coef_col: str = "coef", intercept_col: str = "intercept") -> Column:
-    """``intercept + sum(coef_i * x_i)`` as a JVM-side expression."""
-    x = F.array(*[F.col(f).cast("double") for f in features])
-    terms = F.zip_with(x, F.col(coef_col), lambda a, b: a * b)
-    return F.col(intercept_col) + F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
+    def rows_of(s: Series) -> Iterator[tuple]:
+        for fold, h, fit, _, test, predicted in s.models(folds(len(s.y)), horizons, k):
+            if fit:
+                yield from zip([fold] * len(test), [h] * len(test), s.times[test], s.times[test + h], predicted, s.y[test + h])
+
+    return _grouped(df, features, label, keys, time_col,
+                    "fold int, horizon int, origin_ts timestamp_ntz, ts timestamp_ntz, prediction double, actual double", rows_of)

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.names import name_region
+from gridcast.operators.resample import bucket_start
+
 GROUP = ("model", "dataset_id", "horizon")
 
 
@@ -98,3 +101,28 @@ def best_forecast(
     forecasts is a small lookup.
     """
     return forecasts.join(winners(board, model_order, series), [*series, "model"], "left_semi")
+
+
+def published_scores(entries: DataFrame, batches: DataFrame, datasets: DataFrame, hourly: DataFrame, signal: str = "price",
+                     bounds: tuple[str, str] = ("price_lower", "price_upper"), kind: str = "electricity") -> DataFrame:
+    """Score published forecasts against the hourly prices of every dataset of ``kind`` in the same region, by lead time.
+
+    ``entries`` are the accepted records of upload batches, one row per signal. A
+    record's bounds are those it states itself; a forecast without both is not counted
+    in ``n_bounded``. The lead time is the number of hours from the one in which the
+    batch was submitted to the forecast one.
+    """
+    named = [F.max(F.when(F.col("signal") == s, F.col("value"))).alias(c) for s, c in zip((signal, *bounds), ("forecast", "_low", "_high"))]
+    forecasts = entries.where(F.col("target_dataset_id").isNotNull()).groupBy("batch_id", "record_no", "target_dataset_id", "t").agg(
+        *named).where(F.col("forecast").isNotNull())
+    region = datasets.select("dataset_id", "kind", name_region("name").alias("region"))
+    forecasts = (forecasts.join(batches.select("batch_id", "submitted_ts"), "batch_id")
+                 .join(region.select(F.col("dataset_id").alias("target_dataset_id"), "region"), "target_dataset_id")
+                 .join(region.where(F.col("kind") == kind).select("dataset_id", "region"), "region")
+                 .withColumn("hour", bucket_start("t")))
+    scored = forecasts.join(hourly.where(F.col("price").isNotNull()).select("dataset_id", "hour", "price"), ["dataset_id", "hour"])
+    bounded = F.col("_low").isNotNull() & F.col("_high").isNotNull()
+    return scored.groupBy("target_dataset_id", "dataset_id", F.timestamp_diff(
+        "HOUR", bucket_start("submitted_ts"), F.col("hour")).cast("int").alias("horizon")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.pow(F.col("forecast") - F.col("price"), 2)).alias("mse"),
+        F.count_if(bounded).alias("n_bounded"), F.count_if(F.col("price").between(F.col("_low"), F.col("_high"))).alias("n_inside"))

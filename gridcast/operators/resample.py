@@ -24,11 +24,6 @@ from gridcast.config import STEP_MINUTES
 from gridcast.functions.numeric import nan_to_null
 from gridcast.sources.tables import distinct_events
 
-# Grid positions are generated in chunks of this many steps, so no single array
-# grows with the length of a series.
-GRID_CHUNK = 1024
-
-
 def _signal_exprs(signals) -> dict[str, Column]:
     if isinstance(signals, Mapping):
         return {k: (F.col(v) if isinstance(v, str) else v) for k, v in signals.items()}
@@ -78,44 +73,6 @@ def bucket_means(
     )
 
 
-def grid_bounds(buckets: DataFrame, keys: Sequence[str], bucket_col: str = "hour") -> DataFrame:
-    """First and last bucket of each series: one row per series."""
-    return buckets.groupBy(*keys).agg(
-        F.min(bucket_col).alias("_first"), F.max(bucket_col).alias("_last")
-    )
-
-
-def regular_grid(
-    bounds: DataFrame,
-    keys: Sequence[str],
-    step_minutes: int = STEP_MINUTES,
-    out_col: str = "hour",
-    with_position: bool = True,
-) -> DataFrame:
-    """Every step from ``_first`` to ``_last`` of each series, with its 0-based position.
-
-    Positions are arithmetic (steps since the first bucket), so they need no
-    sort. ``n_rows`` is the grid length of the series.
-    """
-    n = F.timestamp_diff("MINUTE", F.col("_first"), F.col("_last")) / F.lit(step_minutes)
-    b = bounds.withColumn("_n", n.cast("long"))
-    b = b.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_n") / GRID_CHUNK).cast("long"))))
-    b = b.withColumn(
-        "position",
-        F.explode(
-            F.sequence(
-                F.col("_chunk") * GRID_CHUNK,
-                F.least(F.col("_n"), F.col("_chunk") * GRID_CHUNK + (GRID_CHUNK - 1)),
-            )
-        ),
-    )
-    b = b.withColumn(out_col, F.timestamp_add("MINUTE", F.col("position") * step_minutes, F.col("_first")))
-    cols = [*keys, out_col]
-    if with_position:
-        cols += ["position", (F.col("_n") + 1).alias("n_rows")]
-    return b.select(*cols)
-
-
 def fill_grid(
     buckets: DataFrame,
     signals: Sequence[str],

@@ -1,7 +1,7 @@
 """Chronological splits, horizon pairs and forecast grids over positioned series.
 
 Inputs carry a 0-based ``position`` and the series length ``n_rows`` (from
-``regular_grid`` or ``row_position``). With ``m = n - 2``, ``a = floor(0.9 m)``
+``resample_to_grid`` or ``row_position``). With ``m = n - 2``, ``a = floor(0.9 m)``
 and ``b = floor(0.95 m)``: train is ``[0, a)``, validation ``[a+1, b)``, test
 ``[b+1, m)`` and position ``n - 1`` is the inference row. Positions ``a``, ``b``
 and ``m`` belong to no part, so no pair straddles two parts.

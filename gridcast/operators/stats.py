@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import nan_to_null
 from gridcast.sources.tables import distinct_events
 
+#: A column's spread over the rows of a pair, as a share of its squares, up to which it counts as constant.
+CONSTANT = 1e-12
+
 
 def pearson(y, x) -> Column:
     """Pearson correlation over rows where both are non-NULL.
@@ -25,34 +29,44 @@ def pearson(y, x) -> Column:
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Correlation of every unordered column pair (``col_a < col_b`` by name), pairwise complete.
 
-    All pairs are computed in one aggregation pass, then unpivoted.
-    """
-    pairs = list(combinations(sorted(cols), 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{i}"), pearson(F.col(b), F.col(a)).alias(f"c{i}")]
-    wide = df.agg(*aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").alias("n"), F.col(f"c{i}").alias("corr"))
-        for i, (a, b) in enumerate(pairs)
-    ]))
-    return wide.select(stack.alias("p")).select("p.col_a", "p.col_b", F.col("p.n").cast("long").alias("n"), "p.corr")
-
-
-def grouped_corr(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str,
-                 wide_limit: int = 16) -> DataFrame:
-    """Per group, the correlation of each feature with ``target``: one row per feature.
-
-    Up to ``wide_limit`` features are aggregated side by side in one pass;
-    beyond that the features are exploded into (feature, value) rows just
-    before the partial aggregate, which keeps the plan small for wide tables.
+    Every task multiplies its rows' values, and the masks of where they are present,
+    as matrices. Only these sums are shuffled, one line per task and pair, so wide
+    tables need no longer a plan than narrow ones. Values are taken relative to their
+    column's mean first, which keeps the sums of squares exact enough to subtract.
+    A pair in which either column is constant has a NULL correlation.
     """
-    if len(features) > wide_limit:
-        long = df.select(*keys, F.col(target).alias("_y"), F.explode(F.array(*[
-            F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])).alias("_f"))
-        agg = long.groupBy(*keys, F.col("_f.feature").alias("feature")).agg(
-            F.regr_count(F.col("_y"), F.col("_f.x")).cast("long").alias("n"), pearson(F.col("_y"), F.col("_f.x")).alias("corr"))
-        return agg.select(*keys, "feature", "n", "corr")
+    cols = sorted(cols)
+    first, second = np.triu_indices(len(cols), 1)
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    means = np.array([m or 0.0 for m in values.agg(*[F.avg(c) for c in cols]).first()])
+    names = ("n", "x", "y", "xx", "yy", "xy")
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(names), len(first)))
+        for frame in frames:
+            v = frame.to_numpy(np.float64) - means
+            there = ~np.isnan(v)
+            v, there = np.where(there, v, 0.0), there.astype(np.float64)
+            x, xx, xy, n = v.T @ there, (v * v).T @ there, v.T @ v, there.T @ there
+            total += [m[first, second] for m in (n, x, x.T, xx, xx.T, xy)]
+        yield pd.DataFrame({"pair": range(len(first)), **dict(zip(names, total))})
+
+    sums = values.mapInPandas(add_up, "pair int, " + ", ".join(f"{c} double" for c in names)).groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in names])
+
+    def spread(s: str, ss: str) -> Column:
+        around = F.col(ss) - F.col(s) * F.col(s) / F.col("n")
+        return F.when(around > CONSTANT * F.col(ss), around)
+
+    corr = (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / F.sqrt(spread("x", "xx") * spread("y", "yy"))
+    pair_names = F.array(*[F.lit(c) for c in cols])
+    places = [F.array(*[F.lit(int(i)) for i in side]) for side in (first, second)]
+    return sums.select(*[pair_names[place[F.col("pair")]].alias(c) for c, place in zip(("col_a", "col_b"), places)],
+                       F.col("n").cast("long").alias("n"), F.when(F.col("n") >= 2, corr).alias("corr"))
+
+
+def grouped_corr(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
+    """Per group, the correlation of each feature with ``target``: one row per feature."""
     aggs = []
     for i, f in enumerate(features):
         aggs += [F.regr_count(F.col(target), F.col(f)).alias(f"n{i}"), pearson(F.col(target), F.col(f)).alias(f"c{i}")]

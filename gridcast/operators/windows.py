@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.session import shared_root
+
 
 def _series_window(keys: Sequence[str], time_col: str):
     return Window.partitionBy(*keys).orderBy(time_col)
@@ -95,23 +97,19 @@ def row_position(
     return out.drop("_day", "_offset", "_total")
 
 
-def global_position(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    bucket,
-    out_col: str = "position",
-) -> DataFrame:
+def global_position(df: DataFrame, order_cols: Sequence[str], out_col: str = "position") -> DataFrame:
     """0-based position of every row in a total order, without a single-task sort.
 
-    ``bucket`` is a column that is monotone in the order (for example the
-    minute of the time column). Rows are counted per bucket, a running sum over
-    that small table gives each bucket's offset, and a row number within the
-    bucket completes the position, so each task sorts one bucket only.
+    The rows are sorted into ranges, a task each, and written to the checkpoint
+    folder, so that a recomputed task cannot shift a range. A row's position is its
+    place in its range after the count of all earlier ranges: one line per task.
     """
-    b = F.col(bucket) if isinstance(bucket, str) else bucket
-    d = df.withColumn("_bucket", b)
-    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select("_bucket", (F.sum("_cnt").over(Window.orderBy("_bucket")) - F.col("_cnt")).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return d.join(offsets, "_bucket").withColumn(out_col, F.col("_offset") + F.row_number().over(within) - 1).drop(
-        "_bucket", "_offset")
+    shared_root(df.sparkSession)
+    # The upper bits of the id are the task's number, the lower 33 the row's place there.
+    rows = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).withColumn(
+        "_id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_id", 33)
+    counts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    return rows.join(F.broadcast(before), part == F.col("_part")).withColumn(
+        out_col, F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).drop("_id", "_part", "_before")

@@ -1,10 +1,9 @@
 """Per-series, per-horizon backtests of price models.
 
-Pairs come from one sorted window per series (``with_future``): each origin row
-carries the label of every horizon, which is exploded and tagged as a fitting
-pair (origin and label in ``[0, b)``) or a test pair (both in ``[b+1, m)``).
-The two nested loops of a classic backtest (series x horizon) become the
-grouping key ``(dataset_id, horizon)``.
+A pair is an origin hour and the label ``h`` hours later. ``labelled_pairs`` makes all
+pairs in one sorted window per series, for statistics over pairs. Models are fitted
+and tested series by series (``gridcast.models.linear``), so a backtest reads the
+hourly table once.
 """
 
 from __future__ import annotations
@@ -13,9 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.config import HORIZONS
+from gridcast.models.linear import Fold, linear_models, linear_predictions
 from gridcast.operators.splits import split_bounds, with_future
 
 
+def last_part(n: int) -> list[Fold]:
+    """One fold: fit on the first 95 % of the hours before the last two, test on the rest of them but one."""
+    b = (n - 2) * 19 // 20
+    return [(b, b + 1, n - 2)]
+
+
+def successive_periods(n: int, periods: int = 5, gap: int = 24) -> list[Fold]:
+    """Test on each of ``periods`` equal periods after the first, training on all hours that end ``gap`` before it."""
+    cuts = [k * n // (periods + 1) for k in range(1, periods + 2)]
+    return [(start - gap, start, stop) for start, stop in zip(cuts, cuts[1:])]
+
+
 def labelled_pairs(
     features: DataFrame,
     value_cols,
@@ -41,114 +53,28 @@ def labelled_pairs(
     return d.withColumn("pair", tag).drop("_m", "_a", "_b")
 
 
-def series_horizons(features: DataFrame, horizons: int = HORIZONS, keys=("dataset_id",)) -> DataFrame:
-    """Every series crossed with horizons ``1..horizons``: one row per model."""
-    return features.select(*keys).distinct().withColumn(
-        "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons)))
-    )
-
-
 def price_horizon_slice(features: DataFrame, horizons: int = HORIZONS) -> DataFrame:
-    """How well this hour's price predicts the price ``h`` hours later, per series and horizon.
-
-    A one-feature least-squares line per (dataset, horizon) from the fitting
-    pairs, with slope 0 when the price is constant there; its mean squared error
-    on the test pairs. Lines need at least two fitting pairs.
-    """
-    pairs = labelled_pairs(features, ["price"], "price", horizons).where(
-        F.col("price").isNotNull() & F.col("label").isNotNull() & F.col("pair").isNotNull()
-    )
-    x, y = F.col("price"), F.col("label")
-    fit = pairs.where(F.col("pair") == "fit").groupBy("dataset_id", "horizon").agg(
-        F.count(F.lit(1)).alias("n_train"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_avgx(y, x).alias("_ax"),
-        F.regr_avgy(y, x).alias("_ay"),
-    )
-    ok = F.col("n_train") >= 2
-    slope = F.when(ok, F.coalesce(F.col("_slope"), F.lit(0.0)))
-    models = fit.select(
-        "dataset_id", "horizon", "n_train", slope.alias("slope"),
-        F.when(ok, F.col("_ay") - slope * F.col("_ax")).alias("intercept"),
-    )
-    test = pairs.where(F.col("pair") == "test").join(models, ["dataset_id", "horizon"], "left")
-    scored = test.groupBy("dataset_id", "horizon").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(F.pow(F.col("intercept") + F.col("slope") * x - y, 2)).alias("test_mse"),
-    )
-    out = series_horizons(features, horizons).join(models, ["dataset_id", "horizon"], "left").join(
-        scored, ["dataset_id", "horizon"], "left"
-    )
-    return out.select(
-        "dataset_id",
-        F.col("horizon").cast("int").alias("horizon"),
-        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-        "intercept",
-        "slope",
-        F.when(F.col("n_train") >= 2, F.col("test_mse")).alias("test_mse"),
-    )
+    """How well this hour's price predicts the price ``h`` hours later: a line and its test error per series and horizon."""
+    m = linear_models(features, ["price"], last_part, horizons)
+    return m.select("dataset_id", "horizon", "n_train", "n_test", "intercept", F.col("coef")[0].alias("slope"), "test_mse")
 
 
-def usable_pairs(features: DataFrame, feature_cols, horizons: int = HORIZONS) -> DataFrame:
-    """Fitting and test pairs whose features at the origin and label are all present."""
-    pairs = labelled_pairs(features, list(feature_cols), "price", horizons).where(F.col("pair").isNotNull())
-    cond = F.col("label").isNotNull()
-    for c in feature_cols:
-        cond = cond & F.col(c).isNotNull()
-    return pairs.where(cond)
-
+def spike_test(features: DataFrame, feature_cols, k: int | None = None, share: float = 0.95, horizons: int = HORIZONS) -> DataFrame:
+    """How well the linear forecasts foresee price spikes, per series and horizon.
 
-def selected_features(features: DataFrame, feature_cols, k: int, horizons: int = HORIZONS) -> DataFrame | None:
-    """Per series and horizon, the top-k features by signed correlation on fitting pairs.
-
-    None when ``k`` covers every feature, since the ranking then selects all.
+    A spike is a price above its series' ``share`` percentile over the fitting hours, so
+    test prices never move the threshold. Counts of spikes, of hours foreseen as spikes
+    and of both, and the mean squared error in spike hours and in all others.
     """
-    if k >= len(feature_cols):
-        return None
-    from gridcast.operators.stats import grouped_corr, top_features
-
-    fit = labelled_pairs(features, list(feature_cols), "price", horizons).where(F.col("pair") == "fit")
-    fit = fit.withColumns({c: F.col(c).cast("double") for c in feature_cols})
-    corr = grouped_corr(fit, ["dataset_id", "horizon"], list(feature_cols), "label")
-    top = top_features(corr, k)
-    return top.groupBy("dataset_id", "horizon").agg(F.collect_list("feature").alias("features"))
-
-
-def linear_models(features: DataFrame, feature_cols, k: int, horizons: int = HORIZONS) -> DataFrame:
-    """One least-squares model per series and horizon from the usable fitting pairs."""
-    from gridcast.models.linear import fit_linear
-
-    pairs = usable_pairs(features, feature_cols, horizons)
-    fit = pairs.where(F.col("pair") == "fit")
-    return fit_linear(fit, ["dataset_id", "horizon"], list(feature_cols), "label",
-                      selected_features(features, feature_cols, k, horizons))
-
-
-def scored_test_pairs(features: DataFrame, models: DataFrame, feature_cols, horizons: int = HORIZONS) -> DataFrame:
-    """Usable test pairs with the prediction of their series' model (NULL model gives NULL)."""
-    from gridcast.models.linear import linear_prediction
-
-    test = usable_pairs(features, feature_cols, horizons).where(F.col("pair") == "test")
-    test = test.join(models.select("dataset_id", "horizon", "intercept", "coef"), ["dataset_id", "horizon"], "left")
-    return test.withColumn("prediction", linear_prediction(list(feature_cols)))
-
-
-def backtest_summary(features: DataFrame, models: DataFrame, scored: DataFrame, horizons: int = HORIZONS) -> DataFrame:
-    """n_train, n_test and test MSE per series and horizon (NULL without a model or test pairs)."""
-    test = scored.groupBy("dataset_id", "horizon").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("_mse"),
-    )
-    out = series_horizons(features, horizons).join(models.select("dataset_id", "horizon", "n_train", "intercept"),
-                                                   ["dataset_id", "horizon"], "left")
-    out = out.join(test, ["dataset_id", "horizon"], "left")
-    return out.select(
-        "dataset_id", F.col("horizon").cast("int").alias("horizon"),
-        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-        F.when(F.col("intercept").isNotNull(), F.col("_mse")).alias("test_mse"),
-    )
+    d = features.withColumns(split_bounds("n_rows"))
+    threshold = d.where(F.col("position") < F.col("_b")).groupBy("dataset_id").agg(F.percentile("price", share).alias("threshold"))
+    scored = linear_predictions(features, feature_cols, last_part, horizons, k=k).join(threshold, "dataset_id")
+    spike, foreseen = F.col("actual") > F.col("threshold"), F.col("prediction") > F.col("threshold")
+    error = F.pow(F.col("prediction") - F.col("actual"), 2)
+    return scored.groupBy("dataset_id", "horizon", "threshold").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(spike).alias("n_spikes"), F.count_if(foreseen).alias("n_foreseen"),
+        F.count_if(spike & foreseen).alias("n_hits"), F.avg(F.when(spike, error)).alias("spike_mse"),
+        F.avg(F.when(~spike, error)).alias("calm_mse"))
 
 
 def latest_complete(features: DataFrame, feature_cols) -> DataFrame:
@@ -159,66 +85,3 @@ def latest_complete(features: DataFrame, feature_cols) -> DataFrame:
     latest = features.where(cond).groupBy("dataset_id").agg(
         F.max_by(F.struct("ts", *feature_cols), F.col("ts")).alias("r"))
     return latest.select("dataset_id", "r.*")
-
-
-def linear_forecast(features: DataFrame, models: DataFrame, feature_cols, horizons: int = HORIZONS,
-                    step_minutes: int = 60) -> DataFrame:
-    """Predictions for horizons 1..H from each series' latest complete row and its per-horizon models."""
-    from gridcast.models.linear import linear_prediction
-
-    origin = latest_complete(features, feature_cols)
-    m = models.where(F.col("intercept").isNotNull())
-    f = origin.join(m, "dataset_id")
-    return f.select(
-        "dataset_id", F.col("horizon").cast("int").alias("horizon"),
-        F.timestamp_add("MINUTE", F.col("horizon") * step_minutes, F.col("ts")).alias("ts"),
-        linear_prediction(list(feature_cols)).alias("prediction"),
-    )
-
-
-def forest_rows(features: DataFrame, feature_cols, horizons: int = HORIZONS) -> DataFrame:
-    """Fitting pairs, test pairs and forecast origins of every (series, horizon), tagged by ``role``.
-
-    Origins are each series' latest complete feature row, repeated per
-    horizon; their label is unknown.
-    """
-    pairs = usable_pairs(features, feature_cols, horizons).select(
-        "dataset_id", "horizon", F.col("pair").alias("role"), F.col("ts").alias("origin_ts"),
-        F.col("label").cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in feature_cols])
-    origin = latest_complete(features, feature_cols).withColumn(
-        "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons)))).select(
-        "dataset_id", "horizon", F.lit("origin").alias("role"), F.col("ts").alias("origin_ts"),
-        F.lit(None).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in feature_cols])
-    return pairs.unionByName(origin)
-
-
-def forest_scores(features: DataFrame, feature_cols, n_trees: int, seed: int, horizons: int = HORIZONS,
-                  interval: float = 95.0, k: int | None = None) -> DataFrame:
-    """Per (series, horizon) forests fitted on the fitting pairs; every test pair and origin scored.
-
-    With ``k`` below the number of features, each group's forest uses its
-    top-k features by signed correlation with the label on fitting pairs.
-    """
-    from gridcast.models.forest import score_groups
-
-    rows = forest_rows(features, feature_cols, horizons)
-    chosen = selected_features(features, feature_cols, k, horizons) if k else None
-    return score_groups(rows, ["dataset_id", "horizon"], list(feature_cols), n_trees=n_trees, seed=seed,
-                        interval=interval, selected=chosen)
-
-
-def forest_summary(features: DataFrame, feature_cols, scores: DataFrame, horizons: int = HORIZONS) -> DataFrame:
-    """n_train, n_test and test MSE of the forests per series and horizon."""
-    pairs = usable_pairs(features, feature_cols, horizons)
-    counts = pairs.groupBy("dataset_id", "horizon").agg(
-        F.count(F.when(F.col("pair") == "fit", F.lit(1))).alias("n_train"),
-        F.count(F.when(F.col("pair") == "test", F.lit(1))).alias("n_test"))
-    err = scores.where(F.col("role") == "test").groupBy("dataset_id", "horizon").agg(
-        F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("_mse"))
-    out = series_horizons(features, horizons).join(counts, ["dataset_id", "horizon"], "left").join(
-        err, ["dataset_id", "horizon"], "left")
-    return out.select(
-        "dataset_id", F.col("horizon").cast("int").alias("horizon"),
-        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-        F.when(F.col("n_train") >= 2, F.col("_mse")).alias("test_mse"))

@@ -22,7 +22,8 @@ from gridcast.functions.names import name_prefix, name_region, suffixed
 from gridcast.functions.numeric import nan_to_null, parse_decimal
 from gridcast.functions.timeparse import ntz_literal
 from gridcast.functions.timeparse import parse_time as parse_time_text
-from gridcast.operators import quality, regional, stats
+from gridcast.models.linear import linear_models, linear_predictions
+from gridcast.operators import arrivals, quality, regional, stats
 from gridcast.operators.interpolate import interpolate_cubic as _interpolate_cubic
 from gridcast.operators.resample import resample_to_grid, signal_avg as _signal_avg
 from gridcast.operators.splits import chrono_split as _chrono_split
@@ -31,8 +32,7 @@ from gridcast.operators.splits import horizon_pairs as _horizon_pairs
 from gridcast.operators.windows import add_diffs as _add_diffs
 from gridcast.operators.windows import global_position
 from gridcast.operators.windows import time_shift as _time_shift
-from gridcast.plans.backtest import labelled_pairs
-from gridcast.plans.backtest import price_horizon_slice as _price_horizon_slice
+from gridcast.plans import backtest
 from gridcast.plans.series_features import FEATURE_TABLE_COLUMNS, complete_rows
 from gridcast.plans.series_features import series_feature_table as _series_feature_table
 from gridcast.session import run_folder
@@ -127,8 +127,7 @@ def sort_by_time(spark: SparkSession, root: str, name: str = "electricity_NSW")
     """One dataset's distinct events in time order (ties by event id), with positions."""
     ids = _datasets(spark, root).where(F.col("name") == F.lit(name)).select("dataset_id")
     ev = distinct_events(_market(spark, root).select("event_id", "dataset_id", "ts").join(ids, "dataset_id", "left_semi"))
-    minute = F.window("ts", "1 minute").start
-    return global_position(ev, ["ts", "event_id"], minute).select("event_id", "ts", F.col("position").cast("long"))
+    return global_position(ev, ["ts", "event_id"]).select("event_id", "ts", F.col("position").cast("long"))
 
 
 # ---------------------------------------------------------------- data checks
@@ -319,8 +318,10 @@ def select_features(
 
 def horizon_corr(spark: SparkSession, root: str, horizons: int = HORIZONS) -> DataFrame:
     """Correlation of each feature with the price h hours later, on fitting rows, per series and horizon."""
-    pairs = labelled_pairs(market_features(spark, root), list(SERIES_FEATURES), "price", horizons)
-    fit = pairs.where(F.col("pair") == "fit").withColumns({f: F.col(f).cast("double") for f in SERIES_FEATURES})
+    pairs = backtest.labelled_pairs(market_features(spark, root), list(SERIES_FEATURES), "price", horizons)
+    # Other pairs lose their label instead of their row, so that every series, horizon and feature is reported.
+    fit = pairs.withColumns({"label": F.when(F.col("pair") == "fit", F.col("label")),
+                             **{f: F.col(f).cast("double") for f in SERIES_FEATURES}})
     return stats.grouped_corr(fit, ["dataset_id", "horizon"], list(SERIES_FEATURES), "label").select(
         "dataset_id", F.col("horizon").cast("int"), "feature", "n", "corr")
 
@@ -333,7 +334,7 @@ def top_features(spark: SparkSession, root: str, k: int = LINEAR_TOP_K, absolute
 
 def price_horizon_slice(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and horizon 1-24: a price-on-price line and its test error."""
-    return _price_horizon_slice(market_features(spark, root))
+    return backtest.price_horizon_slice(market_features(spark, root))
 
 
 # ---------------------------------------------------------------- regional tables
@@ -418,40 +419,59 @@ def parse_time(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("file_name", "line_no", raw.alias("raw"), parse_time_text(raw).alias("ts"))
 
 
-# ---------------------------------------------------------------- linear models
+def backfill_from_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly price and generation with the hours the feed lacks taken from the regions' CSV exports."""
+    from gridcast.operators.backfill import export_hours, filled_from
+    from gridcast.sources.csv_exports import parse_lines
+
+    feed = resample_to_grid(_market(spark, root), list(MARKET_SIGNALS))
+    lines = parse_lines(read_table(spark, root, "signal_csv_lines")).where(F.col("kind") == "electricity")
+    exports = export_hours(lines, _datasets(spark, root).where(F.col("kind") == "electricity"), MARKET_SIGNALS)
+    return filled_from(feed, exports, {"price": "price_source", "scheduledGeneration": "generation_source"})
+
 
-def _linear(spark, root, k=LINEAR_TOP_K):
-    from gridcast.plans.backtest import linear_models
+# ---------------------------------------------------------------- linear models
 
-    feats = market_features(spark, root)
-    return feats, linear_models(feats, SERIES_FEATURES, k)
+def _models(spark, root, folds, k):
+    return linear_models(market_features(spark, root), SERIES_FEATURES, folds, HORIZONS, k=k)
 
 
 def backtest_linear(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
     """Least-squares price model per series and horizon on the top-k features; test error."""
-    from gridcast.plans.backtest import backtest_summary, scored_test_pairs
-
-    feats, models = _linear(spark, root, k)
-    return backtest_summary(feats, models, scored_test_pairs(feats, models, SERIES_FEATURES))
+    return _models(spark, root, backtest.last_part, k).select("dataset_id", "horizon", "n_train", "n_test", "test_mse")
 
 
 def forecast_linear(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
     """Next 24 hourly prices per series from its latest complete feature row."""
-    from gridcast.plans.backtest import linear_forecast
-
-    feats, models = _linear(spark, root, k)
-    return linear_forecast(feats, models, SERIES_FEATURES)
+    return _models(spark, root, backtest.last_part, k).where(F.col("forecast").isNotNull()).select(
+        "dataset_id", "horizon", F.timestamp_add("HOUR", F.col("horizon"), F.col("origin_ts")).alias("ts"),
+        F.col("forecast").alias("prediction"))
 
 
 def predict_batch(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
     """Every usable test origin scored by its per-horizon linear model, beside the actual price."""
-    from gridcast.plans.backtest import scored_test_pairs
+    return linear_predictions(market_features(spark, root), SERIES_FEATURES, backtest.last_part, HORIZONS, k=k).drop("fold")
+
+
+def cross_validate(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
+    """Test error of the linear price model in five successive periods, each a day after its training rows."""
+    return _models(spark, root, backtest.successive_periods, k).select(
+        "dataset_id", "fold", "horizon", "n_train", "n_test", "test_mse")
+
+
+def spike_test(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
+    """How often the linear forecasts foresee price spikes, and their error in spike hours and in all others."""
+    return backtest.spike_test(market_features(spark, root), SERIES_FEATURES, k)
+
 
-    feats, models = _linear(spark, root, k)
-    s = scored_test_pairs(feats, models, SERIES_FEATURES).where(F.col("intercept").isNotNull())
-    return s.select("dataset_id", F.col("horizon").cast("int"), F.col("ts").alias("origin_ts"),
-                    F.timestamp_add("HOUR", F.col("horizon"), F.col("ts")).alias("ts"), "prediction",
-                    F.col("label").alias("actual"))
+def known_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """For every hour and the 24 after it, the market price forecast that had arrived by then, and the later price."""
+    return arrivals.known_forecasts(_market(spark, root))
+
+
+def price_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each hourly mean price as events arrived, and how long it was the latest."""
+    return arrivals.price_versions(_market(spark, root))
 
 
 def model_store(spark: SparkSession, root: str, path: str | None = None, model: str = "linear_1") -> DataFrame:
@@ -475,12 +495,11 @@ def _uploads(spark, root):
 
 def publish_signals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Append valid upload batches to the signal store; returns the appended entries."""
-    from gridcast.sources.signal_store import publish_batches
+    from gridcast.sources.signal_store import publish_batches, read_store
 
     target = store or run_folder(spark, "signal_store")
-    out = publish_batches(*_uploads(spark, root), target)
-    return spark.read.parquet(f"{target}/records").select(
-        "batch_id", "target_dataset_id", "record_no", "t", "signal", "value") if out is not None else out
+    publish_batches(*_uploads(spark, root), target)
+    return read_store(spark, target, "records").select("batch_id", "target_dataset_id", "record_no", "t", "signal", "value")
 
 
 def publish_rejections(spark: SparkSession, root: str) -> DataFrame:
@@ -491,6 +510,16 @@ def publish_rejections(spark: SparkSession, root: str) -> DataFrame:
     return rejections(batch_verdicts(batches, record_entries(records), datasets, signals))
 
 
+def score_published_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the published price forecasts by lead time, and how often their stated bounds held."""
+    from gridcast.operators.metrics import published_scores
+    from gridcast.sources.signal_store import accepted_entries
+
+    batches, records, datasets, signals = _uploads(spark, root)
+    hourly = resample_to_grid(_market(spark, root), ["price"])
+    return published_scores(accepted_entries(batches, records, datasets, signals), batches, datasets, hourly)
+
+
 # ---------------------------------------------------------------- snapshots, incremental and streaming
 
 def write_snapshot(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -560,41 +589,6 @@ def stream_ingest_events(spark: SparkSession, root: str, folder: str | None = No
                    f"{out}/events", f"{out}/_checkpoint")
 
 
-# ---------------------------------------------------------------- random forests
-
-def _forest(spark, root, n_trees, seed, k=None):
-    from gridcast.config import FOREST_TOP_K
-    from gridcast.plans.backtest import forest_scores
-
-    feats = market_features(spark, root)
-    cols = list(SERIES_FEATURES)[: (k or FOREST_TOP_K)]
-    return feats, cols, forest_scores(feats, cols, n_trees, seed)
-
-
-def backtest_forest(spark: SparkSession, root: str, n_trees: int = 1000, seed: int = 42) -> DataFrame:
-    """Random-forest price model per series and horizon on the selected features; test error."""
-    from gridcast.plans.backtest import forest_summary
-
-    feats, cols, scores = _forest(spark, root, n_trees, seed)
-    return forest_summary(feats, cols, scores)
-
-
-def forecast_forest(spark: SparkSession, root: str, n_trees: int = 1000, seed: int = 42) -> DataFrame:
-    """Next 24 hourly prices per series: each horizon's forest applied to the latest complete row."""
-    _, _, scores = _forest(spark, root, n_trees, seed)
-    o = scores.where(F.col("role") == "origin")
-    return o.select("dataset_id", F.col("horizon").cast("int"),
-                    F.timestamp_add("HOUR", F.col("horizon"), F.col("origin_ts")).alias("ts"), "prediction")
-
-
-def prediction_interval(spark: SparkSession, root: str, n_trees: int = 1000, seed: int = 42,
-                        interval: float = 95.0) -> DataFrame:
-    """A percentile interval from the per-tree predictions of every forest test prediction."""
-    _, _, scores = _forest(spark, root, n_trees, seed)
-    t = scores.where(F.col("role") == "test")
-    return t.select("dataset_id", F.col("horizon").cast("int"), "origin_ts", "lower", "upper")
-
-
 # ---------------------------------------------------------------- regional training table
 
 def training_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -611,52 +605,17 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     return complete(training_grid(spark, root)).drop("position", "n_rows")
 
 
-# ---------------------------------------------------------------- neural networks
-
-def _neural(spark, root, family, targets, width, epochs, local_epochs=4):
-    from gridcast.plans.neural_backtest import backtest
-
-    return backtest(training_grid(spark, root), family, targets, width=width, epochs=epochs, local_epochs=local_epochs)
-
-
-def backtest_dense(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None) -> DataFrame:
-    """Dense network with a shared trunk and one head per regional price, per horizon: test error and forecast."""
-    from gridcast.plans.neural_backtest import price_targets
-
-    return _neural(spark, root, "dense", price_targets(), width, epochs)[0]
-
-
-def backtest_conv_multi(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None) -> DataFrame:
-    """Multi-head causal convolutional network over the 36 ordered inputs, per horizon."""
-    from gridcast.plans.neural_backtest import price_targets
-
-    return _neural(spark, root, "conv_multi", price_targets(), width, epochs, local_epochs=8)[0]
-
-
-def backtest_conv_single(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None,
-                         target: str = "price_SA") -> DataFrame:
-    """Deeper single-target convolutional network for one regional price, per horizon."""
-    return _neural(spark, root, "conv_single", [target], width, epochs, local_epochs=8)[0]
-
-
-def backtest_gru(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None,
-                 target: str = "price_SA") -> DataFrame:
-    """GRU network for one regional price, per horizon, with row-wise test error."""
-    return _neural(spark, root, "gru", [target], width, epochs)[0]
-
-
-def train_history(spark: SparkSession, root: str, family: str = "dense", width: float = 1.0,
-                  epochs: int | None = None) -> DataFrame:
-    """Training and validation loss per horizon and epoch of a data-parallel network fit."""
-    from gridcast.plans.neural_backtest import price_targets
-
-    targets = price_targets() if family in ("dense", "conv_multi") else ["price_SA"]
-    return _neural(spark, root, family, targets, width, epochs)[1].select(
-        "model", "horizon", "epoch", "train_loss", "val_loss")
+def training_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of columns of the four-region training table, gaps filled, prices as delivered."""
+    grid = training_grid(spark, root).drop("ts", "position", "n_rows")
+    return stats.corr_matrix(grid, grid.columns)
 
 
-def forecast_best(spark: SparkSession, root: str, width: float = 1.0, epochs: int | None = None) -> DataFrame:
-    """Backtest all six model families on the training table; the winner's 24-hour forecast per target."""
-    from gridcast.plans.forecast_best import forecast_best as _best
+def backtest_regions(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
+    """Backtest and forecast each main region's price from all regions' signals, with the best k features per horizon."""
+    from gridcast.plans.training_table import CALENDAR, feature_names, per_target
 
-    return _best(training_grid(spark, root), width=width, epochs=epochs)
+    names = [*feature_names(), *CALENDAR]
+    m = linear_models(per_target(training_grid(spark, root)), names, backtest.last_part, HORIZONS, k=k, keys=("target",))
+    return m.select("target", "horizon", F.array_join("features", ",").alias("features"), "n_train", "n_test", "test_mse",
+                    F.timestamp_add("HOUR", F.col("horizon"), F.col("last_ts")).alias("forecast_ts"), "forecast")

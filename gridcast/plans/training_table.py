@@ -100,9 +100,6 @@ def complete(grid: DataFrame, regions: Sequence[str] = REGIONS, variant: str = F
 
 
 def per_target(grid: DataFrame, regions: Sequence[str] = REGIONS) -> DataFrame:
-    """The grid in per-target form: ``dataset_id`` names the target region, ``price`` is its label."""
-    out = None
-    for r in regions:
-        d = grid.withColumn("dataset_id", F.lit(f"price_{r}")).withColumn("price", F.col(f"price_{r}"))
-        out = d if out is None else out.unionByName(d)
-    return out
+    """The grid once for each target: ``target`` names its price column, ``price`` is its value."""
+    each = F.explode(F.array(*[F.struct(F.lit(f"price_{r}").alias("target"), F.col(f"price_{r}").alias("price")) for r in regions]))
+    return grid.withColumn("_each", each).select("*", "_each.target", "_each.price").drop("_each")

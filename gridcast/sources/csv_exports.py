@@ -57,10 +57,12 @@ def read_region_csv(spark: SparkSession, path: str) -> DataFrame:
     Missing fields are NULL, extra fields ignored, and the other kind's
     measures are NULL. Repeated lines stay separate rows.
     """
-    lines = numbered_lines(spark, path)
-    name = F.regexp_extract("file_path", FILE_PATTERN, 0)
-    kind = F.regexp_extract("file_path", FILE_PATTERN, 1)
-    region = F.regexp_extract("file_path", FILE_PATTERN, 2)
+    return parse_lines(numbered_lines(spark, path).withColumnRenamed("file_path", "file_name"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines (``file_name``, ``line_no``, ``line``) as ``read_region_csv`` does; the name may be a whole path."""
+    name, kind, region = (F.regexp_extract("file_name", FILE_PATTERN, i) for i in range(3))
     d = lines.select(name.alias("file_name"), "line_no", kind.alias("kind"), region.alias("region"),
                      F.regexp_replace("line", "\r$", "").alias("line"))
     d = d.where((F.col("line_no") > 1) & (F.col("line") != ""))

@@ -21,6 +21,13 @@ from pyspark.sql.utils import AnalysisException
 from gridcast.config import REGIONS
 from gridcast.functions.numeric import nan_to_null
 
+#: Columns of the store's tables.
+TABLES = {
+    "records": "batch_id bigint, target_dataset_id string, record_no int, t timestamp_ntz, signal string, value double, dataset_id string",
+    "forecasts": "target_dataset_id string, t timestamp_ntz, signal string, value double, dataset_id string",
+    "datasets": "dataset_id string, kind string, name string, description string, list_price int, created_ts timestamp_ntz",
+    "dataset_signals": "dataset_id string, signal string, value_type string, created_ts timestamp_ntz",
+}
 RECORD_KEY = ("dataset_id", "batch_id", "record_no", "signal")
 FORECAST_KEY = ("dataset_id", "t", "signal")
 
@@ -90,6 +97,13 @@ def new_dataset_id(batch_id) -> F.Column:
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
 
 
+def accepted_entries(batches: DataFrame, records: DataFrame, datasets: DataFrame, dataset_signals: DataFrame) -> DataFrame:
+    """The record entries of accepted and dataset-creating batches, with ``target_dataset_id`` and the batch's ``status``."""
+    entries = record_entries(records)
+    ok = batch_verdicts(batches, entries, datasets, dataset_signals).where(F.col("status").isin("new", "accepted"))
+    return entries.join(ok.select("batch_id", F.col("dataset_id").alias("target_dataset_id"), "status"), "batch_id")
+
+
 def publish_batches(
     batches: DataFrame,
     records: DataFrame,
@@ -101,14 +115,10 @@ def publish_batches(
 
     Returns the accepted entries: ``batch_id, target_dataset_id, record_no, t, signal, value``.
     """
-    entries = record_entries(records)
-    verdicts = batch_verdicts(batches, entries, datasets, dataset_signals)
-    ok = verdicts.where(F.col("status").isin("new", "accepted")).select(
-        "batch_id", F.col("dataset_id").alias("target_dataset_id"), "status")
-    accepted = entries.join(ok, "batch_id")
+    accepted = accepted_entries(batches, records, datasets, dataset_signals)
     stored = accepted.withColumn("dataset_id", F.coalesce("target_dataset_id", new_dataset_id("batch_id")))
 
-    created = batches.join(ok.where(F.col("status") == "new").select("batch_id"), "batch_id").select(
+    created = batches.where(F.col("dataset_id").isNull()).select(
         new_dataset_id("batch_id").alias("dataset_id"), F.lit("forecast").alias("kind"), "name", "description",
         "list_price", F.col("submitted_ts").alias("created_ts"))
     signals = stored.where((F.col("status") == "new") & F.col("signal").isNotNull()).groupBy("dataset_id", "signal").agg(
@@ -151,5 +161,6 @@ def publish_forecasts(
 
 
 def read_store(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """A table of the signal store ('records', 'forecasts', 'datasets' or 'dataset_signals')."""
-    return spark.read.parquet(f"{store}/{table}")
+    """A table of the signal store, one of ``TABLES``; empty as long as nothing was accepted."""
+    stored = _read(spark, f"{store}/{table}", TABLES[table])
+    return spark.createDataFrame([], TABLES[table]) if stored is None else stored

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header line; times as ``yyyy-MM-dd HH:mm:ss``."""
-    (df.write.option("header", True).option("timestampNTZFormat", TIME_FORMAT)
+def write_snapshot(df: DataFrame, path: str, files: int = 8, time_col: str = "ts") -> None:
+    """Write ``df`` as up to ``files`` CSV files, each a range of times with a header line; times as ``yyyy-MM-dd HH:mm:ss``."""
+    (df.repartitionByRange(files, time_col).write.option("header", True).option("timestampNTZFormat", TIME_FORMAT)
        .option("timestampFormat", TIME_FORMAT).csv(path))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.sources.schemas import TABLES
 
@@ -26,8 +25,3 @@ def distinct_events(events: DataFrame, key: str = "event_id") -> DataFrame:
     the shuffle instead of sending it to one task.
     """
     return events.dropDuplicates([key])
-
-
-def datasets_named(datasets: DataFrame, names) -> DataFrame:
-    """Datasets whose name equals one of ``names`` exactly, with a ``name`` column."""
-    return datasets.where(F.col("name").isin(list(names))).select("dataset_id", "name")

@@ -6,17 +6,17 @@ The rows are synthetic and made up for the test.
 from __future__ import annotations
 
 import datetime as dt
-import inspect
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.models import forest, neural
-from gridcast.models.linear import fit_linear, linear_prediction
-from gridcast.plans import backtest as bt
+from gridcast.config import SERIES_FEATURES
+from gridcast.models.linear import fit_linear, linear_models, linear_predictions
 from gridcast.plans import jobs
+from gridcast.plans.backtest import last_part, spike_test, successive_periods
+from tests.conftest import data_dir
 
 N_NOISE = 6
 FEATS = ["x1", "x2", "const", *[f"n{i}" for i in range(N_NOISE)]]
@@ -41,127 +41,127 @@ def planted(spark, n=600):
     return spark.createDataFrame(pdf, schema)
 
 
-def test_linear_recovers_planted_coefficients_per_series(spark):
+def test_models_recover_planted_coefficients_and_forecast_with_them(spark):
     feats = planted(spark)
-    models = bt.linear_models(feats, FEATS, k=len(FEATS), horizons=2).where(F.col("horizon") == 2).collect()
+    models = linear_models(feats, FEATS, last_part, 2).where("horizon = 2").collect()
     assert len(models) == 4
+    last = {r.dataset_id: r for r in feats.where("position = 599").collect()}
     for m in models:
         assert m.intercept == pytest.approx(LEVELS[m.dataset_id], abs=1e-6)
-        assert m.coef[0] == pytest.approx(3.0, abs=1e-6) and m.coef[1] == pytest.approx(-2.0, abs=1e-6)
-        assert m.coef[2] == 0.0
+        assert m.coef == pytest.approx([3.0, -2.0, 0.0, *[0.0] * N_NOISE], abs=1e-6)
+        assert m.test_mse == pytest.approx(0, abs=1e-12)
+        x = last[m.dataset_id]
+        assert m.origin_ts == x.ts and m.forecast == pytest.approx(m.intercept + 3 * x.x1 - 2 * x.x2)
 
 
-def test_linear_minimum_norm_on_collinear_features(spark):
-    rows = [(1, float(i), float(2 * i), 5.0 + 3 * i) for i in range(10)]
-    df = spark.createDataFrame(rows, "g int, a double, b double, y double")
-    m = fit_linear(df, ["g"], ["a", "b"], "y").first()
+def test_the_best_feature_is_chosen_by_signed_correlation(spark):
+    best = linear_models(planted(spark), FEATS, last_part, 2, k=1).where("horizon = 2").collect()
+    assert all(m.features == ["x1"] and m.coef[1:] == [0.0] * (len(FEATS) - 1) for m in best)
+    everything = linear_models(planted(spark), FEATS, last_part, 2, k=len(FEATS)).where("horizon = 2").first().features
+    assert everything[0] == "x1" and everything[-2:] == ["x2", "const"]
+
+
+def test_collinear_and_constant_features_get_the_minimum_norm():
+    a = np.arange(10.0)
+    x = np.column_stack([a, 2 * a, np.full(10, 0.1)])
     # y = 5 + 3a with b = 2a: the minimum-norm split is 3 = w_a + 2 w_b with w = (0.6, 1.2).
-    assert m.coef == pytest.approx([0.6, 1.2]) and m.intercept == pytest.approx(5.0)
-    pred = df.join(fit_linear(df, ["g"], ["a", "b"], "y"), "g").select((linear_prediction(["a", "b"]) - F.col("y")).alias("e"))
-    assert max(abs(r.e) for r in pred.collect()) < 1e-9
+    intercept, coef, _ = fit_linear(x, 5 + 3 * a, ["a", "b", "c"])
+    assert coef == pytest.approx([0.6, 1.2, 0]) and intercept == pytest.approx(5.0)
+    assert fit_linear(x[:1], a[:1], ["a", "b", "c"]) is None
+
+
+def test_folds():
+    assert last_part(102) == [(95, 96, 100)]
+    assert successive_periods(600) == [(76, 100, 200), (176, 200, 300), (276, 300, 400), (376, 400, 500), (476, 500, 600)]
+    assert [f[1:] for f in successive_periods(7)] == [(1, 2), (2, 3), (3, 4), (4, 5), (5, 7)]
+
+
+@pytest.fixture(scope="module")
+def hours(spark):
+    """The real hourly features of the electricity series, in pandas."""
+    return jobs.market_features(spark, data_dir("sf0.01")).toPandas()
+
+
+def refitted(series: pd.DataFrame, end: int, start: int, stop: int, h: int):
+    """Training and test origins of one fold, found row by row, with the predictions of NumPy's least squares."""
+    x, y = series[list(SERIES_FEATURES)].to_numpy(float), series.price.to_numpy(float)
+    whole = [i for i in range(len(y) - h) if not np.isnan(x[i]).any() and not np.isnan(y[i + h])]
+    train, test = [i for i in whole if i + h < end], [i for i in whole if start <= i and i + h < stop]
+    if len(train) < 2:
+        return train, test, None
+    mean, level = x[train].mean(0), np.mean(y[[i + h for i in train]])
+    beta = np.linalg.lstsq(x[train] - mean, y[[i + h for i in train]] - level, rcond=1e-6)[0]
+    return train, test, level + (x[test] - mean) @ beta
+
+
+def test_cross_validation_equals_separate_fits(spark, hours):
+    got = jobs.cross_validate(spark, data_dir("sf0.01")).toPandas()
+    assert len(got) == hours.dataset_id.nunique() * 5 * 24
+    largest = hours.groupby("dataset_id").price.count().nlargest(3).index
+    compared = 0
+    for name in largest:
+        series = hours[hours.dataset_id == name].sort_values("position", ignore_index=True)
+        n = len(series)
+        for r in got[(got.dataset_id == name) & got.horizon.isin([1, 24])].itertuples():
+            start, stop = r.fold * n // 6, (r.fold + 1) * n // 6
+            train, test, predicted = refitted(series, start - 24, start, stop, r.horizon)
+            assert (r.n_train, r.n_test) == (len(train), len(test))
+            if len(train) > 30 and test:
+                actual = series.price.to_numpy(float)[[i + r.horizon for i in test]]
+                assert r.test_mse == pytest.approx(np.mean((predicted - actual) ** 2), rel=1e-6)
+                compared += 1
+    assert compared > 10
+
+
+def test_backtest_and_predictions_agree_with_separate_fits(spark, hours):
+    root = data_dir("sf0.01")
+    summary, rows = jobs.backtest_linear(spark, root).toPandas(), jobs.predict_batch(spark, root).toPandas()
+    name = hours.groupby("dataset_id").price.count().idxmax()
+    series = hours[hours.dataset_id == name].sort_values("position", ignore_index=True)
+    b = (len(series) - 2) * 95 // 100
+    for h in (1, 12, 24):
+        train, test, predicted = refitted(series, b, b + 1, len(series) - 2, h)
+        own = rows[(rows.dataset_id == name) & (rows.horizon == h)].sort_values("origin_ts")
+        assert own.origin_ts.tolist() == series.ts[test].tolist() and own.ts.tolist() == series.ts[[i + h for i in test]].tolist()
+        assert own.prediction.tolist() == pytest.approx(predicted.tolist(), rel=1e-6)
+        one = summary[(summary.dataset_id == name) & (summary.horizon == h)].iloc[0]
+        assert (one.n_train, one.n_test) == (len(train), len(test))
+        assert one.test_mse == pytest.approx(((own.prediction - own.actual) ** 2).mean())
+
+
+def test_spikes_are_counted_by_the_threshold_of_the_fitting_hours(spark):
+    n = 400
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=n)
+    y = np.r_[0, 100 * x[:-1]] + rng.normal(size=n) * 30
+    rows = pd.DataFrame({"dataset_id": "s", "ts": [dt.datetime(2025, 1, 1) + dt.timedelta(hours=i) for i in range(n)],
+                         "position": range(n), "n_rows": n, "price": y, "x": x})
+    df = spark.createDataFrame(rows, "dataset_id string, ts timestamp_ntz, position long, n_rows long, price double, x double")
+    got, pairs = spike_test(df, ["x"], share=0.6, horizons=1).first(), linear_predictions(df, ["x"], last_part, 1).toPandas()
+    threshold = np.percentile(y[:378], 60)
+    spike, foreseen, error = pairs.actual > threshold, pairs.prediction > threshold, (pairs.prediction - pairs.actual) ** 2
+    assert got.threshold == pytest.approx(threshold) and got.n == len(pairs) == 18
+    assert (got.n_spikes, got.n_foreseen, got.n_hits) == (spike.sum(), foreseen.sum(), (spike & foreseen).sum())
+    assert 0 < got.n_hits < 18 and got.spike_mse == pytest.approx(error[spike].mean()) and got.calm_mse == pytest.approx(error[~spike].mean())
 
 
-def test_linear_matches_numpy_least_squares(spark):
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(50, 3)) * [1, 100, 0.01]
-    y = x @ [1.0, 0.5, -20.0] + rng.normal(size=50)
-    df = spark.createDataFrame(pd.DataFrame({"g": 1, "a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": y}))
-    m = fit_linear(df, ["g"], ["a", "b", "c"], "y").first()
-    xc = x - x.mean(0)
-    beta = np.linalg.lstsq(xc, y - y.mean(), rcond=None)[0]
-    assert m.coef == pytest.approx(beta.tolist(), rel=1e-8)
+def test_regional_backtest_ranks_nineteen_features_and_forecasts_every_horizon(spark):
+    got = jobs.backtest_regions(spark, data_dir("sf0.01")).toPandas()
+    assert len(got) == 96 and got.forecast.notna().all() and (got.features.str.count(",") == 18).all()
+    assert ((got.forecast_ts - pd.to_timedelta(got.horizon, "h")).nunique()) == 1
 
 
-def test_top_one_feature_is_x1_and_x2_ranks_below_noise(spark):
-    feats = planted(spark)
-    sel = bt.selected_features(feats, FEATS, k=1, horizons=2).where(F.col("horizon") == 2).collect()
-    assert all(r.features == ["x1"] for r in sel)
-
-
-def test_forest_beats_the_mean_and_stays_in_label_range(spark):
-    feats = planted(spark, n=300)
-    scores = bt.forest_scores(feats, FEATS, n_trees=50, seed=42, horizons=2).where(F.col("horizon") == 2)
-    test = scores.where(F.col("role") == "test").toPandas()
-    fit = bt.usable_pairs(feats, FEATS, 2).where((F.col("horizon") == 2) & (F.col("pair") == "fit")).toPandas()
-    for name, g in test.groupby("dataset_id"):
-        f = fit[fit.dataset_id == name]
-        mse = np.mean((g.prediction - g.label) ** 2)
-        base = np.mean((f.label.mean() - g.label) ** 2)
-        assert mse < base
-        assert (g.lower <= g.upper).all()
-    origin = scores.where(F.col("role") == "origin").toPandas()
-    for name, g in origin.groupby("dataset_id"):
-        f = fit[fit.dataset_id == name]
-        assert ((g.prediction >= f.label.min()) & (g.prediction <= f.label.max())).all()
-
-
-def test_forest_repeats_with_the_same_seed():
-    rng = np.random.default_rng(0)
-    x, y = rng.normal(size=(80, 4)), rng.normal(size=80)
-    a = forest.forest_scores(x, y, x[:5], 30, seed=1)
-    b = forest.forest_scores(x, y, x[:5], 30, seed=1)
-    assert np.array_equal(a, b)
-
-
-@pytest.mark.parametrize("net,n_in,heads", [
-    (neural.dense_net(4, 1 / 8), 36, 4), (neural.conv_multi_net(4, 1 / 8), 36, 4),
-    (neural.conv_single_net(1 / 8), 36, 1), (neural.gru_net(1 / 32), 12, 1),
-])
-def test_network_gradients_match_finite_differences(net, n_in, heads):
-    rng = np.random.default_rng(1)
-    params = neural.init_params(net, n_in, 3)
-    # Random biases keep every unit away from the activation kink at exactly zero.
-    for p in neural.flat(params):
-        if p.ndim == 1:
-            p[...] = rng.normal(scale=0.1, size=p.shape)
-    x, y = rng.normal(size=(6, n_in)), rng.normal(size=(6, heads))
-    _, grads = neural.loss_and_grads(net, params, x, y, False, None)
-    for p, g in zip(neural.flat(params), neural.flat(grads)):
-        idx = tuple(rng.integers(0, s) for s in p.shape)
-        old = p[idx]
-        p[idx] = old + 1e-6
-        lp, _ = neural.loss_and_grads(net, params, x, y, False, None)
-        p[idx] = old - 1e-6
-        lm, _ = neural.loss_and_grads(net, params, x, y, False, None)
-        p[idx] = old
-        num = (lp - lm) / 2e-6
-        assert abs(num - g[idx]) <= 1e-4 * max(1.0, abs(num))
-
-
-def test_step_decay_formula():
-    assert neural.step_decay(0.1, 13) == 0.1 and neural.step_decay(0.1, 14) == 0.05 and neural.step_decay(0.1, 29) == 0.025
-
-
-@pytest.mark.parametrize("job", [jobs.backtest_dense, jobs.backtest_conv_multi, jobs.backtest_conv_single, jobs.backtest_gru,
-                                 jobs.train_history, jobs.forecast_best])
-def test_networks_have_their_full_width_by_default(job):
-    assert inspect.signature(job).parameters["width"].default == 1.0
-
-
-def test_data_parallel_training_lowers_the_loss_on_several_partitions(spark):
-    rng = np.random.default_rng(5)
-    n = 400
-    x = rng.normal(size=(n, 8))
-    y = (2 * x[:, 0] - x[:, 1])[:, None]
-    split = np.where(np.arange(n) < 320, "train", "validation")
-    pdf = pd.DataFrame({"horizon": 1, "origin_ts": [dt.datetime(2025, 1, 1) + dt.timedelta(hours=i) for i in range(n)],
-                        "x": [r.tolist() for r in x], "y": [r.tolist() for r in y], "split": split})
-    rows = spark.createDataFrame(pdf, "horizon int, origin_ts timestamp_ntz, x array<double>, y array<double>, split string")
-    net = neural.dense_net(1, 1 / 16)
-    models, stats, hist = neural.train_network(rows, net, epochs=12, batch_size=32, lr=5e-3, local_epochs=3, partitions=3)
-    h = hist.orderBy("epoch").collect()
-    assert len(h) == 12 and h[-1].train_loss < h[0].train_loss and h[-1].val_loss < h[0].val_loss
-    scored = neural.score(rows.where(F.col("split") == "validation"), net, models, stats, keep=("origin_ts",))
-    assert scored.count() == 80
-
-
-def test_wide_inputs_merge_partial_moments_like_numpy(spark):
-    rng = np.random.default_rng(2)
-    k = 20
-    x = rng.normal(size=(300, k)) * np.linspace(1, 50, k)
-    y = x @ rng.normal(size=k) + rng.normal(size=300)
-    pdf = pd.DataFrame(x, columns=[f"f{i}" for i in range(k)]).assign(y=y, g=1)
-    df = spark.createDataFrame(pdf).repartition(5)
-    m = fit_linear(df, ["g"], [f"f{i}" for i in range(k)], "y").first()
-    beta = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0]
-    assert m.n_train == 300 and m.coef == pytest.approx(beta.tolist(), abs=1e-9)
+def test_correlations_of_a_wide_table_equal_those_of_pandas(spark):
+    from gridcast.operators.stats import corr_matrix
+
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame(rng.normal(size=(300, 40)) @ rng.normal(size=(40, 40)) + 1e4, columns=[f"c{i:02d}" for i in range(40)])
+    pdf = pdf.mask(rng.random(pdf.shape) < 0.2).assign(flat=0.1, gone=np.nan)
+    got = corr_matrix(spark.createDataFrame(pdf).repartition(5), pdf.columns).toPandas()
+    assert len(got) == 42 * 41 // 2
+    want = pdf.drop(columns=["flat", "gone"]).corr()
+    for r in got.itertuples():
+        if {"flat", "gone"} & {r.col_a, r.col_b}:
+            assert np.isnan(r.corr)
+        else:
+            assert r.corr == pytest.approx(want.loc[r.col_a, r.col_b], abs=1e-9) and r.n == pdf[[r.col_a, r.col_b]].dropna().shape[0]

@@ -120,7 +120,7 @@ def test_row_position_without_keys_matches_a_sort(spark):
     got = {r.k: r.position for r in row_position(df, keys=(), time_col="ts", tie_col="k").collect()}
     order = sorted(range(300), key=lambda i: (rows[i][0], i))
     assert got == {k: p for p, k in enumerate(order)}
-    g2 = {r.k: r.position for r in global_position(df, ["ts", "k"], F.window("ts", "1 hour").start).collect()}
+    g2 = {r.k: r.position for r in global_position(df.repartition(5), ["ts", "k"]).collect()}
     assert g2 == got
 
 

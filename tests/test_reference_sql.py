@@ -30,6 +30,8 @@ KEYS = {
     "series_feature_table": "dataset_id,ts", "price_horizon_slice": "dataset_id,horizon",
     "publish_rejections": "batch_id", "publish_signals": "batch_id,record_no,signal", "model_store": "model,dataset_id,horizon",
     "hourly_means_upsert": "dataset_id,hour", "stream_hourly_means": "dataset_id,hour", "stream_ingest_events": "event_id",
+    "known_forecasts": "dataset_id,origin_ts,horizon", "price_versions": "dataset_id,hour,known_from",
+    "backfill_from_exports": "dataset_id,hour", "score_published_forecasts": "target_dataset_id,dataset_id,horizon",
     "write_snapshot": "ts", "stitch_snapshots": "snapshot,ts",
 }
 

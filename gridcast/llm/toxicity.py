@@ -34,14 +34,18 @@ from gridcast.llm.words import WORD, slices, split_words
 SPAN, DECAY = 6, 0.6
 #: Letters that are compared at once; longer terms are compared in pieces that overlap by half.
 PIECE = 8
+#: Stands before the first letter of a term, so that its beginning differs from the same letters further inside.
+START = "^"
+#: The kernel is raised to this power, which sets equal terms further apart from merely similar ones.
+POWER = 3
 #: Kernel values up to this count as no likeness.
 NEAR = 0.3
-#: Distinct words whose kernel values a worker remembers.
-REMEMBERED = 1_500_000
+#: Distinct words whose kernel values a worker remembers (some 250 bytes each), and terms compared at once.
+REMEMBERED, COMPARED = 200_000, 2_000
 #: A passage length that no text reaches.
 WHOLE = 1 << 40
 #: Lengths of the beginnings of terms that may become landmarks; many endings share a beginning.
-STEMS = (4, 5, 6, 8)
+STEMS = (4, 5, 6, 7)
 #: Digits and signs that stand in for letters.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 
@@ -53,6 +57,7 @@ def _pieces(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The three-letter subsequences of each piece as numbers (-1 past its end), its length in kernel space, its term."""
     pieces, owner = [], []
     for i, t in enumerate(terms):
+        t = START + t
         for at in range(0, max(len(t) - PIECE // 2, 1), PIECE // 2):
             pieces.append(t[at:at + PIECE])
             owner.append(i)
@@ -66,12 +71,12 @@ def _pieces(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Landmarks:
-    """Landmark terms of up to eight letters, with the weights of their subsequences."""
+    """Landmark terms of up to seven letters, with the weights of their subsequences."""
 
     terms: list[str]
 
     def __post_init__(self) -> None:
-        triples, norm, _ = _pieces([t[:PIECE] for t in self.terms])
+        triples, norm, _ = _pieces([t[:PIECE - 1] for t in self.terms])
         found = np.unique(triples[triples >= 0])
         self.column = np.full(1 << 18, -1, np.int64)
         self.column[found] = np.arange(len(found))
@@ -83,11 +88,11 @@ class Landmarks:
     def kernel(self, terms: list[str]) -> np.ndarray:
         """Normalised kernel of each term with each landmark: that of its most similar piece, 1 at most.
 
-        Pieces that cannot reach ``NEAR`` for any landmark are left at 0.
+        Pieces that cannot reach ``NEAR`` for any landmark before the kernel is raised are left at 0.
         """
         out = np.zeros((len(terms), len(self.terms)), np.float32)
-        for start in range(0, len(terms), 20_000):
-            triples, norm, owner = _pieces(terms[start:start + 20_000])
+        for start in range(0, len(terms), COMPARED):
+            triples, norm, owner = _pieces(terms[start:start + COMPARED])
             column = np.where(triples >= 0, self.column[triples], -1)
             column[(self.most[column] * _WEIGHT).sum(1) <= NEAR * norm] = -1
             row, at = np.nonzero(column >= 0)
@@ -95,7 +100,7 @@ class Landmarks:
             if len(cuts):
                 shared = self.weights[column[row, at]] * _WEIGHT[at, None].astype(np.float32)
                 k = np.add.reduceat(shared, cuts) / norm[row[cuts], None]
-                np.maximum.at(out, start + owner[row[cuts]], np.minimum(k, 1).astype(np.float32))
+                np.maximum.at(out, start + owner[row[cuts]], np.minimum(k, 1).astype(np.float32) ** POWER)
         return out
 
 
@@ -124,7 +129,7 @@ class TermReader:
         terms = [term_of(w) for w in words]
         longer = sorted({t for t in terms if len(t) > 2})
         kernel = self.landmarks.kernel(longer)
-        near = np.flatnonzero(kernel.max(1) > NEAR) if longer else np.empty(0, np.int64)
+        near = np.flatnonzero(kernel.max(1) > NEAR ** POWER) if longer else np.empty(0, np.int64)
         row = {longer[k]: self.n_rows + i for i, k in enumerate(near.tolist())}
         self.rows.append(kernel[near])
         self.n_rows += len(near)
@@ -162,7 +167,7 @@ class TermReader:
         if runs:
             joined = ["".join(map(chr, -row[a:b])) for a, b in runs]
             kernel = self.landmarks.kernel(joined)
-            np.maximum.at(out, part[[a for a, _ in runs]], np.where(kernel > NEAR, kernel, 0))
+            np.maximum.at(out, part[[a for a, _ in runs]], np.where(kernel > NEAR ** POWER, kernel, 0))
         near = row > 0
         row, part = row[near], part[near]
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
@@ -172,7 +177,7 @@ class TermReader:
         return out, starts
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _reader(terms: tuple[str, ...]) -> TermReader:
     return TermReader(Landmarks(list(terms)))
 
@@ -272,7 +277,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: str
         for term in [r["term"] for r in typical.orderBy(order, F.desc(F.length("term")), "term").limit(20 * n_landmarks).collect()]:
             if len(terms) == most:
                 break
-            if not terms or Landmarks(terms).kernel([term]).max() < 0.75:
+            if not terms or Landmarks(terms).kernel([term]).max() < 0.75 ** POWER:
                 terms.append(term)
     landmarks = Landmarks(terms or ["none"])
     if not toxic or not clean:
@@ -288,7 +293,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: str
                     pa.array(x.ravel()), len(names)).cast(pa.list_(pa.float32()))], names=["label", "x"])
 
     data = rows.mapInArrow(seen, "label int, x array<float>").toPandas()
-    values, vectors = np.linalg.eigh(landmarks.weights.T @ landmarks.weights)
+    values, vectors = np.linalg.eigh((landmarks.weights.T @ landmarks.weights) ** POWER)
     kept = values > 1e-3
     nystrom = vectors[:, kept] / np.sqrt(values[kept])
     return ToxicityModel(landmarks, nystrom, *fit_machine(np.stack(data["x"]) @ nystrom, data["label"].to_numpy(float)), passage)

@@ -42,30 +42,49 @@ def word_counts(df: DataFrame, text: str = "text", shortest: int = 6) -> DataFra
     return df.select(F.col(text).alias("text")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def letter_counts(words: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[tuple[int, int], slice]]:
+    """Each word's letter counts, sorted by how many letters it has of one half of the alphabet and of another; the order; where each such pair stands."""
+    place = np.searchsorted(letters, words) + len(letters) * np.arange(len(words))[:, None]
+    counts = np.bincount(place.ravel(), minlength=len(words) * len(letters)).reshape(len(words), -1)
+    first, second = counts[:, ::2].sum(1), counts[:, np.arange(len(letters)) // 2 % 2 == 0].sum(1)
+    order = np.lexsort((second, first))
+    halves = np.column_stack((first, second))[order]
+    cuts = np.flatnonzero((np.diff(halves, axis=0, prepend=-1) != 0).any(1)).tolist()
+    return counts[order], order, {tuple(halves[i].tolist()): slice(i, j) for i, j in zip(cuts, [*cuts[1:], len(words)])}
+
+
 def near_pairs(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of ``x`` and ``y`` that differ by one edit.
 
     Both hold one word in each row, as code points. Words in ``y`` are as long as
-    those in ``x`` or one letter longer.
+    those in ``x`` or one letter longer. An edit changes the number of letters from
+    any half of the alphabet by one at most, so only such parts are multiplied.
     """
-    letters = np.unique(np.concatenate((x.ravel(), y.ravel())))
-    a, b = (np.stack([np.bincount(row, minlength=len(letters)) for row in np.searchsorted(letters, w)]).astype(np.float32)
-            for w in (x, y))
-    square, b = (b ** 2).sum(1), np.ascontiguousarray(b.T)
-    width = x.shape[1]
-    for at in range(0, len(x), STRIP):
-        part = a[at:at + STRIP]
-        row, column = np.nonzero((part ** 2).sum(1)[:, None] + square - 2 * (part @ b) <= 2)
-        for k in range(0, len(row), 1 << 18):
-            i, j = row[k:k + (1 << 18)] + at, column[k:k + (1 << 18)]
-            same = x[i] == y[j][:, :width]
-            if y.shape[1] == width:
-                edited = same.sum(1) == width - 1
-            else:
-                ahead = np.logical_and.accumulate(same, axis=1).sum(1)
-                behind = np.logical_and.accumulate((x[i] == y[j][:, 1:])[:, ::-1], axis=1).sum(1)
-                edited = ahead + behind >= width
-            yield i[edited], j[edited]
+    width, letters = x.shape[1], np.unique(np.concatenate((x.ravel(), y.ravel())))
+    (a, row_of, own), (b, column_of, others) = (letter_counts(w, letters) for w in (x, y))
+    # With the squares as two more letters, the product is the squared distance.
+    kind = np.float32 if width < 2000 else np.float64
+    square_a, square_b = (a ** 2).sum(1), (b ** 2).sum(1)
+    a = np.column_stack((-2 * a, square_a, np.ones(len(a)))).astype(kind)
+    b = np.column_stack((b, np.ones(len(b)), square_b)).astype(kind).T.copy()
+    for (first, second), rows in own.items():
+        for near in range(first - 1, first + 2):
+            there = [others[near, k] for k in range(second - 1, second + 2) if (near, k) in others]
+            if not there:
+                continue
+            columns = slice(there[0].start, there[-1].stop)
+            size = columns.stop - columns.start
+            for at in range(rows.start, rows.stop, STRIP):
+                found = np.flatnonzero(a[at:min(at + STRIP, rows.stop)] @ b[:, columns] <= 2)
+                i, j = row_of[found // size + at], column_of[found % size + columns.start]
+                same = x[i] == y[j][:, :width]
+                if y.shape[1] == width:
+                    edited = same.sum(1) == width - 1
+                else:
+                    ahead = np.logical_and.accumulate(same, axis=1).sum(1)
+                    behind = np.logical_and.accumulate((x[i] == y[j][:, 1:])[:, ::-1], axis=1).sum(1)
+                    edited = ahead + behind >= width
+                yield i[edited], j[edited]
 
 
 def spelling_variants(words: DataFrame, least: int = 5, ratio: int = 5) -> DataFrame:

@@ -25,8 +25,6 @@ from gridcast.llm.words import slices, split_words
 
 #: Sketches per text, and word runs per sketch.
 SKETCHES, RUNS = 12, 2
-#: Further centres that each group of texts is compared with before the pairs that are left.
-MORE_CENTRES = 2
 #: 64-bit numbers in the bitmap of a text's differences from a centre.
 LONGS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -118,13 +116,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     Two texts are linked if at least ``threshold`` of their labelled runs of
     ``words`` words agree in order. Equal word sequences are one text from the
     start. Texts that share a sketch are first compared with one text among them,
-    the centre: the one that shares sketches with most texts. Those still in
-    different classes are compared with the next such texts, one at a time. That
-    joins most copies of a large group, and copies already in one class are never
-    paired. For two texts of different classes, what each shares with the first
-    centre and the differences from it that both have bound the runs they can have
-    in common; they are compared only if that bound reaches ``threshold``, once
-    however many sketches they share. No group is cut or skipped.
+    the centre: the one that shares sketches with most texts. That joins most
+    copies of a large group, and copies already in one class are never paired.
+    For two texts of different classes, what each shares with the centre and the
+    differences from it that both have bound the runs they can have in common; they
+    are compared only if that bound reaches ``threshold``, and once however many
+    sketches they share. No group is cut or skipped.
 
     Returns the rows of ``df`` with ``class_id`` (the smallest key of the group) and
     ``kept`` (whether the row has that key), replacing columns so named. Null or
@@ -228,16 +225,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
         compared = side_by_side(pairs.distinct()).mapInArrow(compare, "a bigint, b bigint, aligned double")
         return materialised(compared.where(F.col("aligned") >= threshold).select("a", "b"))
 
-    left = materialised(of_several_classes(shared.select("bucket", "place", "node", "met", "centre")))
-    for _ in range(MORE_CENTRES):
-        typical = left.where("node != centre").groupBy("bucket").agg(F.max(F.struct("met", "node", "root")).alias("next"))
-        left = left.join(typical, "bucket")
-        links = links.unionByName(linked(left.where("root != next.root").select(
-            F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b"))))
-        roots = smallest_reachable(links)
-        left = materialised(of_several_classes(left.where("node != next.node").drop("next")))
-
-    # Texts of the first centre's class need no comparison with each other, so one side is always outside of it.
+    left = of_several_classes(shared.select("bucket", "place", "node", "centre"))
+    # Texts of the centre's class need no comparison with each other, so one side is always outside of it.
     judged = (left.join(first.drop("aligned"), (F.col("centre") == F.col("a")) & (F.col("node") == F.col("b"))).drop("a", "b")
               .join(texts.select("node", "n", "sketches"), "node")
               .join(roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre", "left")
@@ -250,8 +239,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     first_shared = reduce(and_, ((F.col("place") <= k) | (F.col("sketches")[k] != F.col("other_sketches")[k])
                                  for k in range(SKETCHES - 1)))
     rest = judged.where("apart").join(other, (judged["bucket"] == other["bucket"]) & (F.col("root") != F.col("other_root")) & (
-        ~F.col("other_apart") | (F.col("node") < F.col("other_node"))) & first_shared & (
-        both + apart_by >= needed) & (both + F.least("hidden", "other_hidden") + most_shared() >= needed))
+        ~F.col("other_apart") | (F.col("node") < F.col("other_node"))) & (both + apart_by >= needed) & (
+        both + F.least("hidden", "other_hidden") + most_shared() >= needed) & first_shared)
     links = links.unionByName(linked(rest.select(
         F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))))
 

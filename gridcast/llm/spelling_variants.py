@@ -102,7 +102,7 @@ def spelling_variants(words: DataFrame, least: int = 5, ratio: int = 5) -> DataF
         "word", F.col("n").cast("bigint").alias("n"), F.length("word").alias("length")))
     sizes = words.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     blocks = words.join(F.broadcast(sizes), "length").groupBy(
-        "length", F.pmod(F.xxhash64("word"), "blocks").alias("block"), "blocks").agg(F.collect_list(F.struct("word", "n")).alias("words"))
+        "length", F.pmod(F.xxhash64("word"), "blocks").alias("block"), "blocks").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"))
     longer = sizes.select((F.col("length") - 1).alias("length"), F.col("blocks").alias("longer"))
     shorter = sizes.select((F.col("length") + 1).alias("length"), F.col("blocks").alias("shorter"))
 
@@ -120,30 +120,29 @@ def spelling_variants(words: DataFrame, least: int = 5, ratio: int = 5) -> DataF
         tiles("longer", lambda i: tile(length, block, i, 1)),
         tiles("shorter", lambda i: tile(length - 1, i, block, 1))))).select("tile", "length", "block", "words")
 
+    schema = pa.schema({"word": pa.string(), "near": pa.int64(), "form_n": pa.int64(), "form": pa.string()})
+
     def compare(g: pa.Table) -> pa.Table:
         where = g["tile"][0].as_py()
-        sides = {(r["length"], r["block"]): r["words"] for r in g.select(["length", "block", "words"]).to_pylist()}
+        place = {key: i for i, key in enumerate(zip(g["length"].to_pylist(), g["block"].to_pylist()))}
         low, high = (where["length"], where["low"]), (where["length"] + where["step"], where["high"])
-        empty = pa.table({"word": pa.array([], pa.string()), "near": pa.array([], pa.int64()),
-                          "form_n": pa.array([], pa.int64()), "form": pa.array([], pa.string())})
-        if low not in sides or high not in sides:
-            return empty
-        names, n, codes = [], [], []
-        for side in (low, high):
-            held = sorted(sides[side], key=lambda w: w["word"])
-            names.append([w["word"] for w in held])
-            n.append(np.array([w["n"] for w in held], np.int64))
-            codes.append(np.frombuffer("".join(names[-1]).encode("utf-32-le"), np.uint32).reshape(len(held), side[0]))
-        out = []
+        if low not in place or high not in place:
+            return schema.empty_table()
+        held = [g["words"][place[side]].values for side in (low, high)]
+        names, n = [w.field("word") for w in held], [np.asarray(w.field("n")) for w in held]
+        codes = [np.frombuffer("".join(w.to_pylist()).encode("utf-32-le"), np.uint32).reshape(len(w), side[0])
+                 for w, side in zip(names, (low, high))]
         found = list(near_pairs(*codes))
         i, j = (np.concatenate([p[k] for p in found] or [np.empty(0, np.int64)]) for k in (0, 1))
+        out = []
         for own, other, a, b in ((0, 1, i, j), (1, 0, j, i))[:1 if low == high else 2]:
             order = np.lexsort((b, -n[other][b], a))
             a, b = a[order], b[order]
             cuts = np.flatnonzero(np.diff(a, prepend=-1))
-            out += zip([names[own][k] for k in a[cuts]], np.diff(cuts, append=len(a)).tolist(),
-                       n[other][b[cuts]].tolist(), [names[other][k] for k in b[cuts]])
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), empty.schema.types)], schema=empty.schema) if out else empty
+            out.append(pa.Table.from_arrays([
+                names[own].take(pa.array(a[cuts])), pa.array(np.diff(cuts, append=len(a))), pa.array(n[other][b[cuts]]),
+                names[other].take(pa.array(b[cuts]))], schema=schema))
+        return pa.concat_tables(out)
 
     found = dealt.groupBy("tile").applyInArrow(compare, "word string, near bigint, form_n bigint, form string")
     best = found.groupBy("word").agg(F.sum("near").alias("n_near"), F.min(F.struct(

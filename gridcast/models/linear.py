@@ -62,6 +62,10 @@ class Series:
         self.y = rows[label].to_numpy(np.float64, na_value=np.nan)
         self.complete = ~np.isnan(self.x).any(1)
 
+    def latest(self) -> int | None:
+        """Position of the last row with all features."""
+        return int(np.flatnonzero(self.complete)[-1]) if self.complete.any() else None
+
     def pairs(self, start: int, stop: int, h: int) -> np.ndarray:
         """Origins in ``[start, stop - h)`` with all features there and a label ``h`` rows later."""
         i = np.arange(start, max(stop - h, start))
@@ -108,7 +112,7 @@ def linear_models(
     training pairs; without them its columns are NULL.
     """
     def rows_of(s: Series) -> Iterator[tuple]:
-        latest = int(np.flatnonzero(s.complete)[-1]) if s.complete.any() else None
+        latest = s.latest()
         for fold, h, fit, train, test, predicted in s.models(folds(len(s.y)), horizons, k):
             mse = float(((predicted - s.y[test + h]) ** 2).mean()) if fit and len(test) else None
             intercept, coef, chosen = fit or (None, None, None)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import FORECAST_VARIANT, HORIZONS
@@ -11,6 +13,13 @@ from gridcast.operators.resample import bucket_start, resample_to_grid
 from gridcast.sources.tables import distinct_events
 
 
+def market_forecasts(events: DataFrame, variant: str = FORECAST_VARIANT) -> DataFrame:
+    """The market's price forecasts, each event once: ``event_id, dataset_id, ts, ingested_ts, known`` (the price)."""
+    price = nan_to_null("price")
+    return distinct_events(events.where((F.col("periodType") == F.lit(variant)) & price.isNotNull()).select(
+        "event_id", "dataset_id", "ts", "ingested_ts", price.alias("known")))
+
+
 def known_forecasts(events: DataFrame, variant: str = FORECAST_VARIANT, horizons: int = HORIZONS) -> DataFrame:
     """For each hour and the ``horizons`` hours after it, the market forecast that had arrived by then.
 
@@ -22,9 +31,7 @@ def known_forecasts(events: DataFrame, variant: str = FORECAST_VARIANT, horizons
     ``price`` is the target hour's mean price.
     """
     grid = resample_to_grid(events, ["price"], out_col="ts", with_position=True)
-    price = nan_to_null("price")
-    forecasts = distinct_events(events.where((F.col("periodType") == F.lit(variant)) & price.isNotNull()).select(
-        "event_id", "dataset_id", "ts", "ingested_ts", price.alias("known")))
+    forecasts = market_forecasts(events, variant)
     target = bucket_start("ts")
     full_hour = bucket_start(F.col("ingested_ts") + F.expr("interval 3599.999999 seconds"))
     arrived = forecasts.select("dataset_id", target.alias("ts"), "event_id", "ingested_ts", "known", F.greatest(
@@ -39,29 +46,38 @@ def known_forecasts(events: DataFrame, variant: str = FORECAST_VARIANT, horizons
         F.col("e.ingested_ts").alias("arrived_ts"), "price")
 
 
-def price_versions(events: DataFrame) -> DataFrame:
-    """Every version of each hourly mean price, with the time from which and until which it was the latest.
+def mean_versions(events: DataFrame, signals: Mapping[str, Column], known_from: Column) -> DataFrame:
+    """Every version of the hourly means of ``signals``: ``dataset_id, hour, known_from, <signals>, n_events``.
 
-    A version starts whenever events of the hour arrive. Running sums per timestamp give
-    that timestamp's mean after each arrival; an arrival changes only its own timestamps'
-    means, so running sums of those changes give the hour's mean. No version is computed
-    from all events again.
+    An event counts from its ``known_from`` on, and each such moment of an hour starts a
+    version. Running sums per timestamp give that timestamp's mean after each arrival;
+    an arrival changes only its own timestamps' means, so running sums of those changes
+    give the hour's mean. No version is computed from all events again.
     """
-    ev = distinct_events(events.select("event_id", "dataset_id", "ts", "ingested_ts", "price"))
-    price = nan_to_null("price")
-    arrivals = ev.groupBy("dataset_id", "ts", "ingested_ts").agg(
-        F.count(F.lit(1)).alias("events"), F.count(price).alias("prices"), F.sum(price).alias("total"))
-    moment = Window.partitionBy("dataset_id", "ts").orderBy("ingested_ts")
-    so_far = F.sum("total").over(moment) / F.nullif(F.sum("prices").over(moment), F.lit(0))
-    means = arrivals.withColumn("mean", so_far)
-    before = F.lag("mean").over(moment)
-    means = means.withColumns({
-        "change": F.coalesce("mean", F.lit(0.0)) - F.coalesce(before, F.lit(0.0)),
-        "added": F.col("mean").isNotNull().cast("int") - before.isNotNull().cast("int")})
-    steps = means.groupBy("dataset_id", bucket_start("ts").alias("hour"), F.col("ingested_ts").alias("known_from")).agg(
-        F.sum("events").alias("events"), F.sum("change").alias("change"), F.sum("added").alias("added"))
+    ev = distinct_events(events).select("dataset_id", "ts", known_from.alias("known_from"),
+                                        *[nan_to_null(c).alias(s) for s, c in signals.items()])
+    arrivals = ev.groupBy("dataset_id", "ts", "known_from").agg(
+        F.count(F.lit(1)).alias("n_events"), *[F.count(s).alias(f"_n_{s}") for s in signals], *[F.sum(s).alias(s) for s in signals])
+    moment = Window.partitionBy("dataset_id", "ts").orderBy("known_from")
+    means = arrivals.withColumns({s: F.sum(s).over(moment) / F.nullif(F.sum(f"_n_{s}").over(moment), F.lit(0)) for s in signals})
+    changes = []
+    for s in signals:
+        before = F.lag(s).over(moment)
+        changes += [(F.coalesce(s, F.lit(0.0)) - F.coalesce(before, F.lit(0.0))).alias(s),
+                    (F.col(s).isNotNull().cast("int") - before.isNotNull().cast("int")).alias(f"_n_{s}")]
+    steps = means.select("dataset_id", bucket_start("ts").alias("hour"), "known_from", "n_events", *changes).groupBy(
+        "dataset_id", "hour", "known_from").agg(*[F.sum(c).alias(c) for s in signals for c in (s, f"_n_{s}")],
+                                                F.sum("n_events").alias("n_events"))
     hour = Window.partitionBy("dataset_id", "hour").orderBy("known_from")
     return steps.select(
-        "dataset_id", "hour", "known_from", F.lead("known_from").over(hour).alias("known_to"),
-        (F.sum("change").over(hour) / F.nullif(F.sum("added").over(hour), F.lit(0))).alias("price"),
-        F.sum("events").over(hour).cast("bigint").alias("n_events"))
+        "dataset_id", "hour", "known_from",
+        *[(F.sum(s).over(hour) / F.nullif(F.sum(f"_n_{s}").over(hour), F.lit(0))).alias(s) for s in signals],
+        F.sum("n_events").over(hour).cast("bigint").alias("n_events"))
+
+
+def price_versions(events: DataFrame) -> DataFrame:
+    """Every version of each hourly mean price, with the time from which and until which it was the latest."""
+    versions = mean_versions(events.select("event_id", "dataset_id", "ts", "ingested_ts", "price"),
+                             {"price": F.col("price")}, F.col("ingested_ts"))
+    until = F.lead("known_from").over(Window.partitionBy("dataset_id", "hour").orderBy("known_from"))
+    return versions.select("dataset_id", "hour", "known_from", until.alias("known_to"), "price", "n_events")

@@ -108,26 +108,22 @@ def electricity_with_weather(
     return pivot_regions(long, cols, anchor=("electricity", anchor), source_col="source")
 
 
-def align_on_time(features: DataFrame, targets: DataFrame, feature_cols, target_cols, time_col: str = "ts") -> DataFrame:
-    """Hours where both the features and the targets are complete.
+def align_on_time(hours: DataFrame, feature_cols, target_cols, time_col: str = "ts") -> DataFrame:
+    """Hours whose features and targets are both complete; ``hours`` has one row per hour with all of them.
 
     Every row also carries the number of hours complete on one side only. Those
     two counts come from a one-row aggregate joined back on a constant key.
     """
-    def complete(df, cols, flag):
+    def complete(cols):
         cond = F.lit(True)
         for c in cols:
             cond = cond & F.col(c).isNotNull()
-        return df.where(cond).select(time_col).distinct().withColumn(flag, F.lit(True))
-
-    both = complete(features, feature_cols, "_f").join(complete(targets, target_cols, "_t"), time_col, "full_outer")
-    counts = both.agg(
-        F.count(F.when(F.col("_t").isNull(), F.lit(1))).alias("n_feature_only"),
-        F.count(F.when(F.col("_f").isNull(), F.lit(1))).alias("n_target_only"),
-    ).withColumn("_k", F.lit(0))
-    kept = both.where(F.col("_f").isNotNull() & F.col("_t").isNotNull()).select(time_col).withColumn("_k", F.lit(0))
-    return kept.join(F.broadcast(counts), "_k").select(time_col, F.col("n_feature_only").cast("long"),
-                                                        F.col("n_target_only").cast("long"))
+        return cond
+
+    both = hours.select(time_col, complete(feature_cols).alias("_f"), complete(target_cols).alias("_t"), F.lit(0).alias("_k"))
+    counts = both.groupBy("_k").agg(F.count_if(F.col("_f") & ~F.col("_t")).alias("n_feature_only"),
+                                    F.count_if(F.col("_t") & ~F.col("_f")).alias("n_target_only"))
+    return both.where("_f and _t").join(F.broadcast(counts), "_k").select(time_col, "n_feature_only", "n_target_only")
 
 
 def holiday_days(holidays: DataFrame, regions: Sequence[str] = REGIONS, all_code: str = "ALL") -> DataFrame:

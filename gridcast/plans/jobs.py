@@ -32,7 +32,7 @@ from gridcast.operators.splits import horizon_pairs as _horizon_pairs
 from gridcast.operators.windows import add_diffs as _add_diffs
 from gridcast.operators.windows import global_position
 from gridcast.operators.windows import time_shift as _time_shift
-from gridcast.plans import backtest
+from gridcast.plans import backtest, replay
 from gridcast.plans.series_features import FEATURE_TABLE_COLUMNS, complete_rows
 from gridcast.plans.series_features import series_feature_table as _series_feature_table
 from gridcast.session import run_folder
@@ -363,11 +363,9 @@ def label_by_region(spark: SparkSession, root: str, regions=REGIONS) -> DataFram
 
 def align_on_time(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
     """Hours where both the regional features and the price targets are complete."""
-    feats = join_sources(spark, root)
-    targets = split_targets(spark, root)
     fcols = [f"{s}_{r}" for r in regions for s in ("price", "temperature", "windSpeed")]
     tcols = [f"price_{r}" for r in regions]
-    return regional.align_on_time(feats, targets, fcols, tcols)
+    return regional.align_on_time(join_sources(spark, root), fcols, tcols)
 
 
 def corr_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -469,6 +467,11 @@ def known_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.known_forecasts(_market(spark, root))
 
 
+def replay_daily_forecasts(spark: SparkSession, root: str, k: int = LINEAR_TOP_K) -> DataFrame:
+    """The forecasts that a run at every past midnight would have made, beside the market's own and the later prices."""
+    return replay.replay_daily_forecasts(_market(spark, root), k)
+
+
 def price_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each hourly mean price as events arrived, and how long it was the latest."""
     return arrivals.price_versions(_market(spark, root))

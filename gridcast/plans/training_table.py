@@ -2,9 +2,8 @@
 
 Order of work (each step on long-form series, so windows partition by series):
 
-1. Hourly means per region and source on each source's own grid:
-   electricity (all rows), market forecasts (rows of the forecast variant) and
-   weather.
+1. Hourly means per region and source on each source's own grid: electricity
+   (all rows, and beside them those of the forecast variant alone) and weather.
 2. Hour-to-hour diffs on those own grids, before any gap filling, so a one-hour
    gap blanks two diffs.
 3. Every series is placed on the anchor region's electricity hours (left join:
@@ -33,12 +32,11 @@ from gridcast.operators.windows import add_diffs
 CALENDAR = ("year", "month", "day", "dayofweek", "dayofyear", "is_quarter_end", "hour")
 
 
-def _long(wide: DataFrame, signals: Sequence[str], suffix: str = "") -> DataFrame:
-    """Region series with diffs, as ``(region, ts, name, value)`` where name is ``[d_]<signal><suffix>``."""
+def _long(wide: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """Region series with diffs, as ``(region, ts, signal, value)`` where signal is ``[d_]<signal>``."""
     d = add_diffs(wide, list(signals), keys=("region",), time_col="ts")
     cols = [*signals, *[f"d_{s}" for s in signals]]
-    long = d.unpivot(["region", "ts"], cols, "signal", "value")
-    return long.withColumn("signal", F.concat("signal", F.lit(suffix)))
+    return d.unpivot(["region", "ts"], cols, "signal", "value")
 
 
 def feature_names(regions: Sequence[str] = REGIONS, variant: str = FORECAST_VARIANT) -> list[str]:
@@ -65,14 +63,13 @@ def training_grid(
     trailing: str = "cubic",
 ) -> DataFrame:
     """Every anchor hour with gap-filled features, calendar parts, targets and grid position."""
-    el = regional_series(market_events, datasets, "electricity", list(MARKET_SIGNALS), regions, with_position=True)
-    fc_events = market_events.where(F.col("periodType") == F.lit(variant))
-    fc = regional_series(fc_events, datasets, "electricity", list(MARKET_SIGNALS), regions)
+    is_variant = F.col("periodType") == F.lit(variant)
+    signals = {s: F.col(s) for s in MARKET_SIGNALS} | {f"{s}_{variant}": F.when(is_variant, F.col(s)) for s in MARKET_SIGNALS}
+    el = regional_series(market_events, datasets, "electricity", signals, regions, with_position=True)
     we = regional_series(weather_events, datasets, "weather", list(WEATHER_SIGNALS), regions)
 
     anchor_grid = el.where(F.col("region") == F.lit(anchor)).select("ts", "position", "n_rows")
-    long = _long(el.drop("position", "n_rows"), MARKET_SIGNALS).unionByName(
-        _long(fc, MARKET_SIGNALS, f"_{variant}")).unionByName(_long(we, WEATHER_SIGNALS))
+    long = _long(el.drop("position", "n_rows"), list(signals)).unionByName(_long(we, WEATHER_SIGNALS))
     long = long.withColumn("name", F.concat_ws("_", "signal", "region"))
 
     targets = long.where(F.col("signal") == "price").select("ts", "name", "value")

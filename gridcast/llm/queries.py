@@ -20,9 +20,10 @@ from gridcast.llm.orchard_clustering import cluster_vectors
 from gridcast.llm.order_minhash import near_duplicates
 from gridcast.llm.posting_lists import nearest_vectors
 from gridcast.llm.quantised_links import linked_vectors
-from gridcast.llm.shuffled_shards import shard_shuffled
+from gridcast.llm.shuffled_shards import shard_shuffled, write_shards
 from gridcast.llm.substring_dedup import remove_repeats
 from gridcast.llm.toxicity import fit_toxicity, score_toxicity
+from gridcast.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,9 +64,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents, whole texts included, to 16 shards in random order; report their places and checksums."""
+    """Write all documents to 16 shards in random order; report the places and checksums of the stored rows."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return shard_shuffled(_table(spark, folder, "documents"), 16).select(
+    stored = write_shards(shard_shuffled(_table(spark, folder, "documents"), 16), run_folder(spark, "shards"))
+    return stored.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -39,7 +39,11 @@ def shard_shuffled(df: DataFrame, n_shards: int, text: str = "text", key: str =
                          F.floor(place / n_shards).cast("long").alias("slot"))
 
 
-def write_shards(shards: DataFrame, path: str) -> None:
-    """Write sharded rows as Parquet under ``path``, one folder per shard, each file in slot order."""
-    shards.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy(
-        "shard").parquet(path)
+def write_shards(shards: DataFrame, path: str) -> DataFrame:
+    """Write sharded rows as Parquet under ``path``, one folder per shard, and return the stored rows.
+
+    A shuffled bucket holds a run of following slots of every shard, so the rows are
+    written where they were shuffled, each file in slot order, without another exchange.
+    """
+    shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return shards.sparkSession.read.schema(shards.schema).parquet(path).select(*(f"`{c}`" for c in shards.columns))

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from gridcast.llm.fit_packing import pack_documents
 from gridcast.llm.license_rules import KEYWORD, detect_licenses, signatures
 from gridcast.llm.ngram_scoring import COUNTED, DELETED, HELD_OUT, score_texts
 from gridcast.llm.order_minhash import near_duplicates
-from gridcast.llm.shuffled_shards import shard_shuffled
+from gridcast.llm.shuffled_shards import shard_shuffled, write_shards
 from gridcast.llm.substring_dedup import remove_repeats
 from gridcast.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import data_dir
@@ -111,6 +112,18 @@ def test_shards_hold_every_row_once_in_gapless_slots(corpus):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_stored_shards_equal_the_dealt_rows_in_slot_order(corpus, tmp_path):
+    shards = shard_shuffled(corpus, 5, bucket_bytes=1000)
+    stored = write_shards(shards, str(tmp_path / "shards"))
+    assert stored.schema == shards.schema
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, shards.collect()))
+    files = list((tmp_path / "shards").glob("shard=*/*.parquet"))
+    assert len({f.parent for f in files}) == 5
+    for f in files:
+        slots = pq.ParquetFile(f).read(["slot"])["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer definitions")
 def test_packed_pieces_give_back_every_token(corpus):
     from tokenizers import Tokenizer

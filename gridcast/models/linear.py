@@ -52,6 +52,40 @@ def fit_linear(x: np.ndarray, y: np.ndarray, names: Sequence[str], k: int | None
     return float(level - mean @ coef), coef, chosen
 
 
+def fit_horizons(x: np.ndarray, y: np.ndarray, names: Sequence[str], horizons: int, k: int | None = None) -> list[tuple | None]:
+    """The ``fit_linear`` model of every horizon up to ``horizons``: intercept and coefficients, or None.
+
+    Rows are the steps of a regular grid, with NaN where a value is missing. The horizons share
+    one set of products, so all models cost little more than one.
+    """
+    rows = np.flatnonzero(~np.isnan(x).any(1))
+    later = rows[:, None] + np.arange(1, horizons + 1)
+    label = y[np.minimum(later, len(y) - 1)] if len(rows) else np.empty((0, horizons))
+    paired = (later < len(y)) & ~np.isnan(label)
+    if k is not None and k < x.shape[1]:
+        return [fit and fit[:2] for h in range(horizons) for p in [paired[:, h]] for fit in [fit_linear(x[rows[p]], label[p, h], names, k)]]
+    n = paired.sum(0)
+    if not (n > 1).any():
+        return [None] * horizons
+    x, weight, count = x[rows], paired.astype(np.float64), np.maximum(n, 1)[:, None]
+    # Centred on the means of all rows first, so that little cancels when each horizon's own means are taken off.
+    shift, level = x.mean(0), label[paired].mean()
+    z, label = x - shift, np.where(paired, label - level, 0.0)
+    i, j = np.triu_indices(x.shape[1])
+    mean, square = weight.T @ z / count, np.empty((horizons, x.shape[1], x.shape[1]))
+    square[:, i, j] = square[:, j, i] = weight.T @ (z[:, i] * z[:, j]) / count
+    above = label.sum(0) / count[:, 0]
+    cov, with_y = square - mean[:, :, None] * mean[:, None, :], label.T @ z / count - mean * above[:, None]
+    size = np.diagonal(square, axis1=1, axis2=2) + shift ** 2
+    for h, f in np.argwhere(np.diagonal(cov, axis1=1, axis2=2) <= 1e-8 * size):
+        values = x[paired[:, h], f]
+        if (values == values[:1]).all():
+            cov[h, f], cov[h, :, f], with_y[h, f] = 0, 0, 0
+    coef = (np.linalg.pinv(cov, rcond=RCOND, hermitian=True) @ with_y[:, :, None])[:, :, 0]
+    intercept = level + above - ((shift + mean) * coef).sum(1)
+    return [(float(a), b) if m > 1 else None for a, b, m in zip(intercept, coef, n)]
+
+
 class Series:
     """One series in time order: features and label by position, and the models of its folds."""
 

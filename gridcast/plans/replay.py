@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import FORECAST_VARIANT, HORIZONS, MARKET_SIGNALS, SERIES_FEATURES
-from gridcast.models.linear import Series
+from gridcast.models.linear import fit_horizons
 from gridcast.operators.arrivals import market_forecasts, mean_versions
 from gridcast.operators.resample import bucket_start, resample_to_grid
 from gridcast.plans.backtest import last_part
@@ -23,12 +23,13 @@ from gridcast.plans.backtest import last_part
 _HOUR = np.timedelta64(1, "h")
 
 
-def _feature_rows(hours: pd.DataFrame, signals: list[str]) -> pd.DataFrame:
-    """Hourly feature rows (as in ``series_feature_table``) on the gap-free grid of the hours known so far."""
-    grid = pd.date_range(hours["hour"].min(), hours["hour"].max(), freq="h")
-    rows = hours.set_index("hour")[signals].reindex(grid)
-    diffs = rows.diff().add_prefix("d_")
-    return pd.concat([rows, diffs], axis=1).assign(ts=grid, hour=grid.hour, dayofweek=grid.dayofweek)
+def _features(hours: np.ndarray, values: np.ndarray, names: list[str]) -> np.ndarray:
+    """The model features (as in ``series_feature_table``) of successive hours with the given signals."""
+    columns = dict(zip(names, values.T))
+    columns |= {f"d_{s}": np.diff(v, prepend=np.nan) for s, v in columns.items()}
+    n = hours.astype("datetime64[h]").astype(np.int64)
+    columns |= {"hour": n % 24, "dayofweek": (n // 24 + 3) % 7}
+    return np.column_stack([columns[f] for f in SERIES_FEATURES])
 
 
 def replay_daily_forecasts(events: DataFrame, k: int | None = None, variant: str = FORECAST_VARIANT,
@@ -38,8 +39,9 @@ def replay_daily_forecasts(events: DataFrame, k: int | None = None, variant: str
     Returns ``dataset_id, issue_ts, horizon, ts, prediction, market_price, actual``. Runs go from
     the midnight after a series' first event to the one after its last; runs without
     enough known hours give no rows. ``market_price`` is the last market forecast for the
-    hour that had arrived at ``issue_ts``. One task replays a month of one series, so a
-    task holds the series' hours up to that month, however many events are behind them.
+    hour that had arrived at ``issue_ts``. One task replays a series from midnight to midnight
+    and only puts in the hours that changed; it holds the series' hours, however many
+    events are behind them.
     """
     signals = {s: F.col(s) for s in MARKET_SIGNALS} | {
         f"{s}_{variant}": F.when(F.col("periodType") == F.lit(variant), F.col(s)) for s in MARKET_SIGNALS}
@@ -50,32 +52,37 @@ def replay_daily_forecasts(events: DataFrame, k: int | None = None, variant: str
     names, series = list(signals), Window.partitionBy("dataset_id")
     dated = versions.withColumns({"first": F.date_add(F.to_date(F.min("hour").over(series)), 1),
                                   "last": F.date_add(F.to_date(F.max("hour").over(series)), 1)})
-    months = F.sequence(F.trunc("known_from", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))
-    dated = dated.where(F.col("known_from") <= F.col("last")).withColumn("month", F.explode(months))
+    dated = dated.where(F.col("known_from") <= F.col("last"))
 
     def runs(rows: pd.DataFrame) -> Iterator[tuple]:
         rows = rows.sort_values("known_from", kind="stable")
-        dataset, month = rows["dataset_id"].iloc[0], pd.Timestamp(rows["month"].iloc[0])
-        known_from = pd.to_datetime(rows["known_from"])
-        first, last = pd.Timestamp(rows["first"].iloc[0]), pd.Timestamp(rows["last"].iloc[0])
-        for day in pd.date_range(max(first, month), min(last, month + pd.offsets.MonthEnd(1))):
-            known = rows[(known_from <= day).to_numpy()].drop_duplicates("hour", keep="last")
-            if known.empty:
+        dataset, hours = rows["dataset_id"].iloc[0], rows["hour"].to_numpy("datetime64[h]")
+        grid = np.arange(hours.min(), hours.max() + _HOUR, _HOUR)
+        place, changed = (hours - grid[0]).astype(np.int64), rows[names].to_numpy(np.float64, na_value=np.nan)
+        days = pd.date_range(rows["first"].iloc[0], rows["last"].iloc[0])
+        ends = np.searchsorted(pd.to_datetime(rows["known_from"]).to_numpy(), days.to_numpy(), side="right")
+        values, done, low, high = np.full((len(grid), len(names)), np.nan), 0, len(grid), 0
+        for day, end in zip(days, ends):
+            if end > done:
+                new = place[done:end]
+                values[new], done, low, high = changed[done:end], end, min(low, new.min()), max(high, new.max() + 1)
+            if not done:
                 continue
-            s = Series(_feature_rows(known, names), SERIES_FEATURES, "price", "ts")
-            origin = s.latest()
-            if origin is None:
+            x, price = _features(grid[low:high], values[low:high], names), values[low:high, names.index("price")]
+            complete = np.flatnonzero(~np.isnan(x).any(1))
+            if not len(complete):
                 continue
-            for _, h, fit, *_ in s.models(last_part(len(s.y)), horizons, k):
+            origin, trained = complete[-1], max(last_part(len(x))[0][0], 0)
+            for h, fit in enumerate(fit_horizons(x[:trained], price[:trained], SERIES_FEATURES, horizons, k), start=1):
                 if fit:
-                    yield dataset, day, h, s.times[origin] + h * _HOUR, float(fit[0] + s.x[origin] @ fit[1])
+                    yield dataset, day, h, grid[low + origin] + h * _HOUR, float(fit[0] + x[origin] @ fit[1])
 
     columns = ["dataset_id", "issue_ts", "horizon", "ts", "prediction"]
 
     def replay(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(list(runs(rows)), columns=columns).astype({"issue_ts": "datetime64[us]", "ts": "datetime64[us]"})
 
-    made = dated.groupBy("dataset_id", "month").applyInPandas(
+    made = dated.groupBy("dataset_id").applyInPandas(
         replay, "dataset_id string, issue_ts timestamp_ntz, horizon int, ts timestamp_ntz, prediction double")
 
     arrived = market_forecasts(events, variant).groupBy("dataset_id", bucket_start("ts").alias("ts"), arrival_day.alias("since")).agg(

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast.config import HORIZONS, SERIES_FEATURES
-from gridcast.models.linear import linear_models
+from gridcast.models.linear import fit_horizons, fit_linear, linear_models
 from gridcast.plans import jobs
 from gridcast.plans.backtest import last_part
 from gridcast.plans.replay import replay_daily_forecasts
@@ -72,3 +73,21 @@ def test_the_job_replays_all_series(spark):
     got = jobs.replay_daily_forecasts(spark, data_dir("sf0.01"))
     assert got.columns == ["dataset_id", "issue_ts", "horizon", "ts", "prediction", "market_price", "actual"]
     assert got.select("dataset_id").distinct().count() > 1
+
+
+@pytest.mark.parametrize("k", [None, 2])
+def test_models_of_all_horizons_equal_those_fitted_one_by_one(k):
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(90, 4)) * [1, 50, 1, 1] + [0, 4000, 0, 0], rng.normal(size=90)
+    x[:, 2], x[:, 3] = 0.1, x[:, 0] * 2
+    x[rng.random(90) < 0.2, 1], y[rng.random(90) < 0.2] = np.nan, np.nan
+    for end in (0, 1, 6, 90):
+        models = fit_horizons(x[:end], y[:end], "abcd", 8, k)
+        assert len(models) == 8
+        for h, got in enumerate(models, start=1):
+            i = np.array([i for i in range(end - h) if not np.isnan(x[i]).any() and not np.isnan(y[i + h])], int)
+            want = fit_linear(x[i], y[i + h], "abcd", k)
+            assert (got is None) == (want is None)
+            if got:
+                assert got[0] + x[i] @ got[1] == pytest.approx(want[0] + x[i] @ want[1], rel=1e-6, abs=1e-6)
+                assert got[1] == pytest.approx(want[1], rel=1e-6, abs=1e-6)

@@ -38,10 +38,11 @@ def known_forecasts(events: DataFrame, variant: str = FORECAST_VARIANT, horizons
         full_hour, F.timestamp_add("HOUR", F.lit(-horizons), target)).alias("since")).where(F.col("since") < F.col("ts"))
     last = arrived.groupBy("dataset_id", "ts", "since").agg(F.max(F.struct("ingested_ts", "event_id", "known")).alias("e"))
     until = F.coalesce(F.lead("since").over(Window.partitionBy("dataset_id", "ts").orderBy("since")), F.col("ts"))
-    held = last.withColumn("until", until).withColumn("origin_ts", F.explode(F.sequence(
-        "since", F.timestamp_add("HOUR", F.lit(-1), "until"), F.expr("interval 1 hour"))))
+    # The candidates meet their hour before they are spread, so that no join carries a row for every origin.
+    held = last.withColumn("until", until).join(grid, ["dataset_id", "ts"]).withColumn("origin_ts", F.explode(F.sequence(
+        "since", F.timestamp_add("HOUR", F.lit(-1), F.col("until")), F.expr("interval 1 hour"))))
     held = held.withColumn("horizon", F.timestamp_diff("HOUR", F.col("origin_ts"), F.col("ts")).cast("int"))
-    return held.join(grid, ["dataset_id", "ts"]).where(F.col("horizon") <= F.col("position")).select(
+    return held.where(F.col("horizon") <= F.col("position")).select(
         "dataset_id", "origin_ts", "horizon", "ts", F.col("e.known").alias("known_price"),
         F.col("e.ingested_ts").alias("arrived_ts"), "price")
 

@@ -53,20 +53,21 @@ def mean_versions(events: DataFrame, signals: Mapping[str, Column], known_from:
     An event counts from its ``known_from`` on, and each such moment of an hour starts a
     version. Running sums per timestamp give that timestamp's mean after each arrival;
     an arrival changes only its own timestamps' means, so running sums of those changes
-    give the hour's mean. No version is computed from all events again.
+    give the hour's mean. No version is computed from all events again. The events are
+    dealt by series and hour once, which serves every later step.
     """
-    ev = distinct_events(events).select("dataset_id", "ts", known_from.alias("known_from"),
-                                        *[nan_to_null(c).alias(s) for s, c in signals.items()])
-    arrivals = ev.groupBy("dataset_id", "ts", "known_from").agg(
+    ev = distinct_events(events).select("dataset_id", bucket_start("ts").alias("hour"), "ts", known_from.alias("known_from"),
+                                        *[nan_to_null(c).alias(s) for s, c in signals.items()]).repartition("dataset_id", "hour")
+    arrivals = ev.groupBy("dataset_id", "hour", "ts", "known_from").agg(
         F.count(F.lit(1)).alias("n_events"), *[F.count(s).alias(f"_n_{s}") for s in signals], *[F.sum(s).alias(s) for s in signals])
-    moment = Window.partitionBy("dataset_id", "ts").orderBy("known_from")
+    moment = Window.partitionBy("dataset_id", "hour", "ts").orderBy("known_from")
     means = arrivals.withColumns({s: F.sum(s).over(moment) / F.nullif(F.sum(f"_n_{s}").over(moment), F.lit(0)) for s in signals})
     changes = []
     for s in signals:
         before = F.lag(s).over(moment)
         changes += [(F.coalesce(s, F.lit(0.0)) - F.coalesce(before, F.lit(0.0))).alias(s),
                     (F.col(s).isNotNull().cast("int") - before.isNotNull().cast("int")).alias(f"_n_{s}")]
-    steps = means.select("dataset_id", bucket_start("ts").alias("hour"), "known_from", "n_events", *changes).groupBy(
+    steps = means.select("dataset_id", "hour", "known_from", "n_events", *changes).groupBy(
         "dataset_id", "hour", "known_from").agg(*[F.sum(c).alias(c) for s in signals for c in (s, f"_n_{s}")],
                                                 F.sum("n_events").alias("n_events"))
     hour = Window.partitionBy("dataset_id", "hour").orderBy("known_from")

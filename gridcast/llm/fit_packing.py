@@ -29,8 +29,8 @@ from gridcast.llm.ranking import numbered
 from gridcast.llm.token_blocks import materialised
 from gridcast.llm.words import slices, split_words
 
-#: Encoded words that a worker remembers.
-REMEMBERED = 1_500_000
+#: Encoded words that a worker remembers, some 150 bytes each.
+REMEMBERED = 800_000
 
 
 class WordEncoder:

@@ -44,13 +44,20 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
 
 
 def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
-    """Cut an array of texts into runs of about ``most_bytes``; a longer text is a run of its own."""
+    """Cut an array of texts into runs of about ``most_bytes``; a longer text is a run of its own.
+
+    Before each run and after the last, Arrow gives the memory that it holds unused back
+    to the system: else a worker keeps the most that any run needed, also while it idles.
+    """
     size = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
     start, held = 0, 0
     for i, s in enumerate(size.tolist()):
         if held and held + s > most_bytes:
+            pa.default_memory_pool().release_unused()
             yield start, i
             start, held = i, 0
         held += s
     if start < len(size):
+        pa.default_memory_pool().release_unused()
         yield start, len(size)
+    pa.default_memory_pool().release_unused()

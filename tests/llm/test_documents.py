@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.llm import words
 from gridcast.llm.budget_mixing import mix_sources
 from gridcast.llm.fit_packing import pack_documents
 from gridcast.llm.license_rules import KEYWORD, detect_licenses, signatures
@@ -149,6 +150,19 @@ def test_packed_pieces_give_back_every_token(corpus):
     assert len(sequences) <= total // 2048 + 2
 
 
+def test_unused_memory_is_given_back_around_every_run_of_texts(monkeypatch):
+    events = []
+
+    class Pool:
+        def release_unused(self):
+            events.append("release")
+
+    monkeypatch.setattr(words.pa, "default_memory_pool", Pool)
+    events.extend(words.slices(pa.array(["abc", "de", None, "fghij"]), 5))
+    assert [e for e in events if e != "release"] == [(0, 3), (3, 4)]
+    assert events.count("release") == 3
+
+
 def test_model_predicts_held_out_texts_better_than_single_words(spark):
     lines = ["the cat sat on the mat", "the dog sat on the rug", "a bird sang in the tree"]
     parts = [COUNTED, COUNTED, DELETED, HELD_OUT]

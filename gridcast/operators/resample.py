@@ -5,10 +5,10 @@ distinct timestamps in the bucket, of each timestamp's mean non-missing value.
 An event id counts once. Each series gets its own gap-free grid from its first
 to its last bucket; an empty bucket is NULL, never zero.
 
-Plan shape: the raw rows are shuffled once, hashed on the event id to drop
-repeats (skew-proof: a hot dataset spreads over every task). The per-timestamp
-and per-bucket means then run as partial and final aggregates, so only
-pre-aggregated rows cross the later shuffles. The grid is filled in from the
+Plan shape: the raw rows are shuffled once, dealt by series and bucket (a hot
+dataset spreads over every task). Repeats of an event meet there, so they are
+dropped and both means are taken without another shuffle. Only the means of the
+buckets cross the later ones. The grid is filled in from the
 occupied buckets themselves (each emits the empty steps up to the next one),
 so the events are scanned once and no join is needed.
 """
@@ -133,8 +133,12 @@ def resample_to_grid(
     ``position, n_rows`` when asked) and one column per signal.
     """
     exprs = _signal_exprs(signals)
-    per_ts = signal_avg(events, exprs, keys, time_col, count_col=None, dedupe=dedupe)
-    buckets = bucket_means(per_ts, list(exprs), keys, time_col, step_minutes, out_col)
+    place = [*keys, "_bucket"]
+    events = events.withColumn("_bucket", bucket_start(time_col, step_minutes))
+    if dedupe:
+        events = distinct_events(events, near=place, within=[*place, time_col])
+    per_ts = signal_avg(events, exprs, place, time_col, count_col=None, dedupe=False)
+    buckets = per_ts.groupBy(*place).agg(*[F.avg(s).alias(s) for s in exprs]).withColumnRenamed("_bucket", out_col)
     grid = fill_grid(buckets, list(exprs), keys, step_minutes, out_col, with_position)
     cols = [*keys, out_col, *(["position", "n_rows"] if with_position else []), *exprs]
     return grid.select(*cols)

@@ -56,6 +56,17 @@ def test_resample_mean_of_timestamp_means_with_empty_hour(spark):
     assert got == {H: 35.0, hours(1): None, hours(2): 7.0}
 
 
+def test_hourly_means_shuffle_the_events_once_in_as_many_parts_as_the_session_has(spark):
+    rows = [(i, "a", H + dt.timedelta(minutes=i), float(i)) for i in range(120)]
+    ev = spark.createDataFrame(rows + rows, "event_id long, dataset_id string, ts timestamp_ntz, price double")
+    hourly = resample_to_grid(ev, ["price"])
+    plan = hourly._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2, "one for the events, one for the hours of each series"
+    assert "REPARTITION_BY_NUM" in exchanges[1]
+    assert {r.hour: r.price for r in hourly.collect()} == {H: 29.5, hours(1): 89.5}
+
+
 def test_diffs_both_directions(spark):
     d = add_diffs(series(spark, [1, 4, None, 10, 15]), {"v": "d1"}, period=1)
     d = add_diffs(d, {"v": "dm1"}, period=-1)

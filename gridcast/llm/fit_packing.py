@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,10 +26,10 @@ from tokenizers import Tokenizer
 
 from gridcast.llm.ranking import numbered
 from gridcast.llm.token_blocks import materialised
-from gridcast.llm.words import slices, split_words
+from gridcast.llm.words import prepared, slices, split_words
 
-#: Encoded words that a worker remembers, some 150 bytes each.
-REMEMBERED = 800_000
+#: Encoded words that a worker remembers, some 200 bytes each.
+REMEMBERED = 400_000
 
 
 class WordEncoder:
@@ -55,10 +54,10 @@ class WordEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
-        """Encode the words that are not remembered yet."""
+        """Encode the words that are not remembered yet; if they are too many, only those in use are kept."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
+            self.known = {w: self.known[w] for w in words if w in self.known}
         plain = [w for w in new if w.isalpha()]
         other = [w for w in new if not w.isalpha()]
         for i in range(0, len(plain), 1000):
@@ -98,13 +97,9 @@ class WordEncoder:
         which[inner] = np.asarray(coded.indices)
         n = size[which]
         at = np.cumsum(n)
-        ids = flat[np.repeat(start[which] - at + n, n) + np.arange(at[-1] if len(at) else 0)]
-        return ids, np.diff(at[ends], prepend=0)
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+        place = np.repeat(start[which] - at + n, n)
+        place += np.arange(len(place))
+        return flat[place], np.diff(at[ends], prepend=0)
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> pd.DataFrame:
@@ -184,7 +179,7 @@ def pack_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity:
         definition = df.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition.value)
+        encode = prepared(WordEncoder, definition.value)
         for batch in batches:
             for i, j in slices(batch["text"], 4 << 20):
                 ids, n = encode(batch["text"].slice(i, j - i), end)
@@ -208,23 +203,21 @@ def pack_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity:
     counts = np.zeros(capacity + 1, np.int64)
     counts[lengths["length"]] = lengths["count"]
     plan = plan_sequences(counts, capacity).sort_values(["length", "first"])
+    # Only lengths and numbers go to Python: ids stay in Spark's rows, and the encoder's words are not needed any more.
     of_length = {int(n): (g["first"].to_numpy(), g["sequence"].to_numpy(), g["offset"].to_numpy())
                  for n, g in plan.groupby("length")}
 
-    placed = T.StructType([*schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    placed_arrow = to_arrow_schema(placed)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = np.asarray(batch["length"]), np.asarray(batch["_place"])
-            sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
-            for n in np.unique(length):
-                own = length == n
-                first, sequences, offsets = of_length[int(n)]
-                k = np.searchsorted(first, number[own], side="right") - 1
-                sequence[own], offset[own] = sequences[k] + number[own] - first[k], offsets[k]
-            columns = [batch[f.name] for f in schema]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(offset)], schema=placed_arrow)
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        prepared.cache_clear()
+        sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
+        for n in length.unique():
+            own = (length == n).to_numpy()
+            first, sequences, offsets = of_length[int(n)]
+            k = np.searchsorted(first, number[own], side="right") - 1
+            sequence[own], offset[own] = sequences[k] + number[own] - first[k], offsets[k]
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     by = ["ids_crc32", "start", *(f.name for f in rest if isinstance(f.dataType, (T.LongType, T.StringType)))]
-    return numbered(pieces, ["length"], by, int(counts.sum()), "_place").mapInArrow(place, placed)
+    rows = numbered(pieces, ["length"], by, int(counts.sum()), "_place")
+    return rows.withColumn("_at", place("length", "_place")).select(*(f"`{f.name}`" for f in schema), "_at.sequence_id", "_at.offset")

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridcast.llm.token_blocks import materialised
-from gridcast.llm.words import WORD, slices, split_words
+from gridcast.llm.words import WORD, prepared, slices, split_words
 
 #: Longest span of a shared subsequence of three letters, and the weight of each letter of span.
 SPAN, DECAY = 6, 0.6
@@ -177,7 +176,6 @@ class TermReader:
         return out, starts
 
 
-@lru_cache(maxsize=1)
 def _reader(terms: tuple[str, ...]) -> TermReader:
     return TermReader(Landmarks(list(terms)))
 
@@ -198,7 +196,7 @@ class ToxicityModel:
         If one passage of a toxic text is toxic and any of them may be it, the
         text's odds are the mean of its passages' odds, however many there are.
         """
-        x, starts = _reader(tuple(self.landmarks.terms)).features(texts, self.passage)
+        x, starts = prepared(_reader, tuple(self.landmarks.terms)).features(texts, self.passage)
         margin = x @ self.map @ self.weights[:-1] + self.weights[-1]
         odds = np.exp(np.clip(self.scale[0] * margin + self.scale[1], -30, 30))
         odds = np.add.reduceat(odds, starts) / np.diff(starts, append=len(odds))
@@ -288,7 +286,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", key: str
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j in slices(batch["_text"], 4 << 20):
-                x = _reader(tuple(landmarks.terms)).features(batch["_text"].slice(i, j - i), WHOLE)[0]
+                x = prepared(_reader, tuple(landmarks.terms)).features(batch["_text"].slice(i, j - i), WHOLE)[0]
                 yield pa.RecordBatch.from_arrays([batch["_label"].slice(i, j - i), pa.FixedSizeListArray.from_arrays(
                     pa.array(x.ravel()), len(names)).cast(pa.list_(pa.float32()))], names=["label", "x"])
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,16 @@ _AS_IS = bytes(_SPACES.get(c, c) for c in range(256))
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else _SPACES.get(c, c) for c in range(256))
 
 
+@lru_cache(maxsize=1)
+def prepared(make: Callable, what: Any) -> Any:
+    """``make(what)``, which a worker keeps until it needs another.
+
+    Workers outlive the job that they prepared a reader of texts for. With one for all
+    kinds of readers, the words that an earlier job remembered do not add to a later one's.
+    """
+    return make(what)
+
+
 def plain(texts: pa.Array, lower: bool = False) -> pa.Array:
     """The texts with every white-space character turned into a space, nulls into empty texts.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -12,9 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import words
+from gridcast.llm import fit_packing, words
 from gridcast.llm.budget_mixing import mix_sources
-from gridcast.llm.fit_packing import pack_documents
+from gridcast.llm.fit_packing import WordEncoder, pack_documents
 from gridcast.llm.license_rules import KEYWORD, detect_licenses, signatures
 from gridcast.llm.ngram_scoring import COUNTED, DELETED, HELD_OUT, score_texts
 from gridcast.llm.order_minhash import near_duplicates
@@ -150,6 +151,40 @@ def test_packed_pieces_give_back_every_token(corpus):
     assert len(sequences) <= total // 2048 + 2
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer definitions")
+def test_token_ids_stay_in_spark_while_pieces_are_placed(corpus, capsys):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pack_documents(corpus, path, keep_ids=True).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" not in plan
+    assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer definitions")
+def test_words_in_use_stay_remembered_when_others_are_forgotten(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    monkeypatch.setattr(fit_packing, "REMEMBERED", 3)
+    encoder.learn(["river", "stone", "cloud"])
+    river = encoder.known["river"]
+    encoder.learn(["river", "tree"])
+    assert set(encoder.known) == {"river", "tree"}
+    assert encoder.known["river"] is river
+
+
+def test_a_worker_keeps_one_prepared_reader():
+    class Reader:
+        def __init__(self, what):
+            self.what = what
+
+    first = words.prepared(Reader, "a")
+    assert words.prepared(Reader, "a") is first
+    gone = weakref.ref(first)
+    del first
+    assert words.prepared(list, "b") == ["b"]
+    assert gone() is None
+
+
 def test_unused_memory_is_given_back_around_every_run_of_texts(monkeypatch):
     events = []
 

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from gridcast.config import REGIONS
 from gridcast.functions.numeric import nan_to_null
+from gridcast.sources.tables import dealt
 
 #: Columns of the store's tables.
 TABLES = {
@@ -143,7 +144,8 @@ def publish_forecasts(
 ) -> DataFrame:
     """Send each region's forecast to its ``<target_prefix>_<R>`` dataset, if ``signal`` is registered there.
 
-    ``forecasts`` holds ``dataset_id, ts, prediction`` for source datasets.
+    ``forecasts`` holds ``dataset_id, ts, prediction`` for source datasets. One task
+    writes all records of a target, so their number of files does not grow with the tasks.
     Returns the appended records ``target_dataset_id, t, signal, value``.
     """
     from gridcast.operators.regional import named_datasets
@@ -155,8 +157,8 @@ def publish_forecasts(
     dst = dst.join(registered, "target_dataset_id", "left_semi")
     recs = forecasts.join(src, "dataset_id").join(dst, "region").select(
         "target_dataset_id", F.col("ts").alias("t"), F.lit(signal).alias("signal"), F.col("prediction").alias("value"))
-    append_new(recs.withColumn("dataset_id", F.col("target_dataset_id")), f"{store}/forecasts", FORECAST_KEY,
-               partition_by=["dataset_id"])
+    rows = dealt(recs.withColumn("dataset_id", F.col("target_dataset_id")), "dataset_id")
+    append_new(rows, f"{store}/forecasts", FORECAST_KEY, partition_by=["dataset_id"])
     return recs
 
 

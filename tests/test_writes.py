@@ -61,6 +61,21 @@ def test_publish_appends_only_valid_batches_and_reruns_append_nothing(spark, tmp
     assert rej == {2: ("unknown_signal", ["A", "c"]), 4: ("unknown_dataset", [])}
 
 
+def test_forecasts_of_a_target_are_written_by_one_task(spark, tmp_path):
+    datasets = spark.createDataFrame([(f"{k}_{r}", f"{k}_{r}") for k in ("electricity", "forecast") for r in ("NSW", "SA")],
+                                     "dataset_id string, name string")
+    registered = spark.createDataFrame([("forecast_NSW", "price"), ("forecast_SA", "price")], "dataset_id string, signal string")
+    rows = [(f"electricity_{r}", T0 + dt.timedelta(hours=h), float(h)) for h in range(24) for r in ("NSW", "SA")]
+    forecasts = spark.createDataFrame(rows, "dataset_id string, ts timestamp_ntz, prediction double").repartition(6)
+    store = tmp_path / "store"
+    for _ in range(2):
+        signal_store.publish_forecasts(forecasts, datasets, registered, str(store))
+        got = signal_store.read_store(spark, str(store), "forecasts").collect()
+        assert sorted((r.target_dataset_id, r.t, r.value) for r in got) == sorted(
+            (d.replace("electricity", "forecast"), t, v) for d, t, v in rows)
+    assert [len(list((store / "forecasts" / f"dataset_id=forecast_{r}").glob("*.parquet"))) for r in ("NSW", "SA")] == [1, 1]
+
+
 def test_model_table_replaces_a_key_on_second_save(spark, tmp_path):
     path = str(tmp_path / "models")
     m1 = spark.createDataFrame([("lin", "s", 1, 10, 1.0, None), ("lin", "s", 2, 10, 2.0, 0.5)],

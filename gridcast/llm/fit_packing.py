@@ -29,7 +29,7 @@ from gridcast.llm.token_blocks import materialised
 from gridcast.llm.words import prepared, slices, split_words
 
 #: Encoded words that a worker remembers, some 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class WordEncoder:
@@ -69,8 +69,9 @@ class WordEncoder:
                 self.known.update(zip(part, (data[a:b] for a, b in zip(at, at[1:]))))
             else:
                 other += part
-        if other:
-            self.known.update(zip(other, self._encode(other)))
+        for i in range(0, len(other), 1000):
+            part = other[i:i + 1000]
+            self.known.update(zip(part, self._encode(part)))
 
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and each text's number of ids with it."""
@@ -181,7 +182,7 @@ def pack_documents(df: DataFrame, tokenizer: str, text: str = "text", capacity:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = prepared(WordEncoder, definition.value)
         for batch in batches:
-            for i, j in slices(batch["text"], 4 << 20):
+            for i, j in slices(batch["text"], 2 << 20):
                 ids, n = encode(batch["text"].slice(i, j - i), end)
                 pieces = -(-n // capacity)
                 doc = np.repeat(np.arange(j - i), pieces)

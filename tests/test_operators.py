@@ -19,7 +19,10 @@ from gridcast.operators.regional import holiday_flags, invalid_holiday_rows, piv
 from gridcast.operators.resample import resample_to_grid
 from gridcast.operators.splits import chrono_split, horizon_pairs
 from gridcast.operators.windows import add_diffs, global_position, row_position, time_shift
+from gridcast.sources import tables
 from gridcast.sources.snapshots import read_snapshot, stitch_snapshots, write_snapshot
+from gridcast.sources.tables import distinct_events
+from gridcast.streaming.incremental import hourly_price
 
 H = dt.datetime(2025, 1, 1)
 
@@ -67,6 +70,16 @@ def test_hourly_means_shuffle_the_events_once_in_as_many_parts_as_the_session_ha
     assert {r.hour: r.price for r in hourly.collect()} == {H: 29.5, hours(1): 89.5}
 
 
+def test_more_events_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    rows = [(i, "a", H + dt.timedelta(minutes=i), float(i)) for i in range(240)]
+    ev = spark.createDataFrame(rows, "event_id long, dataset_id string, ts timestamp_ntz, price double")
+    for made in (resample_to_grid(ev, ["price"]), distinct_events(ev), hourly_price(ev)):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+        assert len(dealt) == 1 and ", 25)" in dealt[0], "240 events, 10 a task"
+
+
 def test_diffs_both_directions(spark):
     d = add_diffs(series(spark, [1, 4, None, 10, 15]), {"v": "d1"}, period=1)
     d = add_diffs(d, {"v": "dm1"}, period=-1)

@@ -28,8 +28,15 @@ from gridcast.llm.ranking import numbered
 from gridcast.llm.token_blocks import materialised
 from gridcast.llm.words import prepared, slices, split_words
 
-#: Encoded words that a worker remembers, some 200 bytes each.
-REMEMBERED = 250_000
+#: Encoded words that a worker remembers, some 40 bytes each.
+REMEMBERED = 500_000
+
+
+def runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of ``size`` entries from each ``start`` on, one run after the other."""
+    at = np.repeat(start - np.cumsum(size) + size, size)
+    at += np.arange(len(at))
+    return at
 
 
 class WordEncoder:
@@ -38,40 +45,63 @@ class WordEncoder:
     For tokenizers whose tokens never span white space. Sentence marks after a
     letter or digit are tokens of their own, so they are looked up separately.
     Words of letters only are encoded many at a time and told apart by the tokens
-    that end a word.
+    that end a word. The words are remembered in one Arrow array, beside an array of
+    all their ids; the first is the empty word.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.words = pa.array([""], pa.large_string())
+        self.ids, self.size = np.empty(0, np.uint32), np.zeros(1, np.int64)
         ending = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if ending:
             self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(ending)]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: list[str]) -> None:
-        """Encode the words that are not remembered yet; if they are too many, only those in use are kept."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        plain = [w for w in new if w.isalpha()]
-        other = [w for w in new if not w.isalpha()]
+    def _encoded(self, words: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """The words in parts, in any order, each with all its ids and each word's number of them."""
+        other = [w for w in words if not w.isalpha()]
+        plain = [w for w in words if w.isalpha()]
         for i in range(0, len(plain), 1000):
             part = plain[i:i + 1000]
             ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) == len(part) and cuts[-1] == len(ids):
-                data, at = ids.tobytes(), [0, *(cuts * 4).tolist()]
-                self.known.update(zip(part, (data[a:b] for a, b in zip(at, at[1:]))))
+                yield part, ids, np.diff(cuts, prepend=0)
             else:
                 other += part
         for i in range(0, len(other), 1000):
             part = other[i:i + 1000]
-            self.known.update(zip(part, self._encode(part)))
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            yield part, np.array([n for ids in coded for n in ids], np.uint32), np.array([len(ids) for ids in coded])
+
+    @property
+    def known(self) -> dict[str, int]:
+        """The remembered words and where they stand."""
+        return {w: i for i, w in enumerate(self.words.to_pylist()) if w}
+
+    def learn(self, words: list[str]) -> None:
+        """Encode the words that are not remembered yet."""
+        self.find(pa.array(words, pa.large_string()))
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Where the words stand among the remembered ones; new ones are encoded. If they are too many, only those in use are kept."""
+        at = np.asarray(pc.fill_null(pc.index_in(words, value_set=self.words), -1)).astype(np.int64)
+        new = at < 0
+        if new.any():
+            unknown = words.filter(pa.array(new))
+            distinct = unknown.unique()
+            if len(self.words) + len(distinct) > REMEMBERED:
+                kept = np.union1d(at[~new], [0])
+                at[~new] = np.searchsorted(kept, at[~new])
+                self.ids = self.ids[runs((np.cumsum(self.size) - self.size)[kept], self.size[kept])]
+                self.words, self.size = self.words.take(pa.array(kept)), self.size[kept]
+            parts, ids, sizes = zip(*self._encoded(distinct.to_pylist()))
+            added = pa.array([w for part in parts for w in part], pa.large_string())
+            at[new] = len(self.words) + np.asarray(pc.index_in(unknown, value_set=added))
+            self.words = pa.concat_arrays([self.words, added])
+            self.ids, self.size = np.concatenate([self.ids, *ids]), np.concatenate([self.size, *sizes])
+        return at
 
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and each text's number of ids with it."""
@@ -81,26 +111,24 @@ class WordEncoder:
         core = pc.utf8_rtrim(entry, ".,")
         cut = pc.and_(pc.utf8_is_alnum(pc.utf8_slice_codeunits(core, -1)), pc.invert(pc.match_substring(entry, "<|")))
         core = pc.if_else(cut, core, entry)
+        marked = pc.less(pc.binary_length(core), pc.binary_length(entry))
+        tails = pc.replace_substring_regex(entry.filter(marked), r"(?s)^.*[^.,]", "")
         small = pc.and_(pc.string_is_ascii(core), pc.invert(pc.match_substring(core, "<|")))
-        core = pc.if_else(small, pc.ascii_lower(core), core).to_pylist()
-        entry = entry.to_pylist()
-        tails = [e[len(c):] for e, c in zip(entry, core)]
-        self.learn(list({*core, *tails} - {""}))
-        known = self.known
-        coded_ids = [known[c] + known[t] if t else known[c] for c, t in zip(core, tails)]
-        size = np.array([len(b) // 4 for b in coded_ids] + [1])
-        flat = np.frombuffer(b"".join(coded_ids) + np.uint32(end).tobytes(), np.uint32)
-        start = np.cumsum(size) - size
+        core = pc.if_else(small, pc.ascii_lower(core), core)
+        found = self.find(pa.concat_arrays([core, tails]))
+        both = np.zeros((len(entry), 2), np.int64)
+        both[:, 0] = found[:len(entry)]
+        both[np.asarray(marked).astype(bool), 1] = found[len(entry):]
+        n = self.size[both.ravel()]
+        flat = np.append(self.ids[runs((np.cumsum(self.size) - self.size)[both.ravel()], n)], np.uint32(end))
+        size = np.append(n.reshape(-1, 2).sum(1), 1)
         ends = np.cumsum(lengths + 1) - 1
         which = np.full(len(words) + len(lengths), len(entry))
         inner = np.ones(len(which), bool)
         inner[ends] = False
         which[inner] = np.asarray(coded.indices)
         n = size[which]
-        at = np.cumsum(n)
-        place = np.repeat(start[which] - at + n, n)
-        place += np.arange(len(place))
-        return flat[place], np.diff(at[ends], prepend=0)
+        return flat[runs((np.cumsum(size) - size)[which], n)], np.diff(np.cumsum(n)[ends], prepend=0)
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> pd.DataFrame:

@@ -172,6 +172,20 @@ def test_words_in_use_stay_remembered_when_others_are_forgotten(monkeypatch):
     assert encoder.known["river"] is river
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer definitions")
+def test_ids_stay_right_while_the_encoder_forgets_and_known_words_are_not_encoded_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    monkeypatch.setattr(fit_packing, "REMEMBERED", 4)
+    asked, encoded = [], encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda words: asked.append(words) or encoded(words))
+    for text in ["River stone, cloud.", "a river... tree; x.,", None, "", "stone river \u00c9t\u00e9, 3.14,"]:
+        ids, n = encoder(pa.array([text], pa.string()), 0)
+        want = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids.tolist() == [*want, 0] and n.tolist() == [len(want) + 1]
+    assert sum(words.count("river") for words in asked) == 1
+
+
 def test_a_worker_keeps_one_prepared_reader():
     class Reader:
         def __init__(self, what):

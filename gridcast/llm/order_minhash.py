@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.components import smallest_reachable
 from gridcast.llm.token_blocks import materialised, mixed, window_hashes, word_hashes
-from gridcast.llm.words import slices, split_words
+from gridcast.llm.words import prepared, slices, split_words
 
 #: Sketches per text, and word runs per sketch.
 SKETCHES, RUNS = 12, 2
@@ -132,6 +132,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     df = df.drop("class_id", "kept")
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers idle during the joins that follow: what an earlier job prepared in them would take memory all the while.
+        prepared.cache_clear()
         for batch in batches:
             for i, j in slices(batch["text"], 6 << 20):
                 found, lengths = split_words(batch["text"].slice(i, j - i))
